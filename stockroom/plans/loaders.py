@@ -237,3 +237,122 @@ def load_macro(wh: Warehouse, as_of: dt.date, start: dt.date = MACRO_START) -> D
     assert_writable(staged, "economic_data", None)
     wh.commit_replace("economic_data", path)
     return staged
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The batch '20240628' is the latest landed batch of the shared test tables.
+def _json_double(field: str) -> str:
+    return f"CAST(json_extract_string(record, '$.{field}') AS DOUBLE)"
+
+
+def _json_bigint(field: str) -> str:
+    return f"CAST(round(CAST(json_extract_string(record, '$.{field}') AS DECIMAL(38,6))) AS BIGINT)"
+
+
+def _price_sql(first_load: bool) -> str:
+    from stockroom.functions.naming import camel_case
+    from stockroom.sources.landing import RESPONSE_STATUS_CTES
+
+    stored = "(SELECT * FROM fact_price_history WHERE false)" if first_load else "fact_price_history"
+    measures = ",\n       ".join(f"{_json_double(camel_case(m))} AS {m}" for m in schemas.PRICE_MEASURES)
+    return f"""WITH {RESPONSE_STATUS_CTES},
+recs AS (
+  SELECT symbol_id, key, seq, record, CAST(json_extract_string(record, '$.date') AS DATE) AS d
+  FROM current_rows
+  WHERE status = 'ok' AND endpoint = 'historical-price-full' AND batch_id = '20240628'
+    AND seq IS NOT NULL
+),
+firsts AS (
+  SELECT * FROM recs QUALIFY row_number() OVER (PARTITION BY symbol_id, key, d ORDER BY seq) = 1
+),
+wm AS (
+  SELECT s.id AS symbol_id, coalesce(max(p.date_actual), DATE '1900-01-01') AS w
+  FROM all_symbols s LEFT JOIN {stored} p ON p.symbol_id = s.id GROUP BY s.id
+),
+kept AS (
+  SELECT f.*, wm.w FROM firsts f JOIN wm USING (symbol_id)
+  WHERE wm.w < DATE '2024-06-28' AND f.d BETWEEN wm.w AND DATE '2024-06-28'
+),
+gated AS (
+  SELECT * FROM kept
+  WHERE symbol_id IN (SELECT symbol_id FROM kept GROUP BY symbol_id, w HAVING max(d) > w)
+),
+one AS (
+  SELECT * FROM gated QUALIFY row_number() OVER (PARTITION BY symbol_id, d ORDER BY key, seq) = 1
+)
+SELECT symbol_id, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_id, d AS date_actual,
+       {measures}
+FROM one o
+WHERE NOT EXISTS (SELECT 1 FROM {stored} p WHERE p.symbol_id = o.symbol_id
+                  AND p.date_id = CAST(strftime(o.d, '%Y%m%d') AS BIGINT))"""
+
+
+def _statement_sql(kind: schemas.StatementKind) -> str:
+    from pyspark.sql import types as T
+
+    from stockroom.functions.naming import camel_case
+    from stockroom.sources.landing import RESPONSE_STATUS_CTES
+
+    cols = []
+    for name, t in schemas.STATEMENT_HEADER[2:] + kind.measures + schemas.STATEMENT_TRAILER:
+        if name == "date_actual":
+            cols.append("d AS date_actual")
+        elif isinstance(t, T.LongType):
+            cols.append(f"{_json_bigint(camel_case(name))} AS {name}")
+        elif isinstance(t, T.DoubleType):
+            cols.append(f"{_json_double(camel_case(name))} AS {name}")
+        else:
+            cols.append(f"json_extract_string(record, '$.{camel_case(name)}') AS {name}")
+    body = ",\n       ".join(cols)
+    return f"""WITH {RESPONSE_STATUS_CTES},
+recs AS (
+  SELECT symbol_id, key, fetched_at, seq, record,
+         CAST(json_extract_string(record, '$.date') AS DATE) AS d,
+         json_extract_string(record, '$.link') AS link,
+         json_extract_string(record, '$.acceptedDate') AS acc,
+         json_extract_string(record, '$.finalLink') AS fl
+  FROM current_rows
+  WHERE status = 'ok' AND endpoint = '{kind.endpoint}' AND batch_id = '20240628'
+    AND seq IS NOT NULL
+),
+wm AS (
+  SELECT s.id AS symbol_id, max(f.date_actual) AS w
+  FROM all_symbols s LEFT JOIN {kind.table} f ON f.symbol_id = s.id GROUP BY s.id
+),
+tg AS (
+  SELECT symbol_id, w,
+         CASE WHEN w IS NULL THEN 400
+              WHEN year(w) = 2024 AND quarter(w) = 2 THEN NULL
+              ELSE greatest(1, CAST(floor((DATE '2024-06-28' - w) / 90) AS INTEGER)) END AS n
+  FROM wm
+),
+ranked AS (
+  SELECT r.*, tg.w, tg.n,
+         dense_rank() OVER (PARTITION BY r.symbol_id, r.key, r.fetched_at ORDER BY r.d DESC) AS rk
+  FROM recs r JOIN tg USING (symbol_id) WHERE tg.n IS NOT NULL
+),
+kept AS (SELECT * FROM ranked WHERE rk <= n),
+gated AS (
+  SELECT * FROM kept k
+  WHERE (SELECT max(d) FROM kept k2 WHERE k2.symbol_id = k.symbol_id AND k2.key = k.key
+         AND k2.fetched_at = k.fetched_at) IS DISTINCT FROM k.w
+),
+picked AS (
+  SELECT * FROM gated
+  QUALIFY row_number() OVER (PARTITION BY symbol_id, d
+    ORDER BY link DESC NULLS LAST, acc DESC NULLS LAST, fl DESC NULLS LAST, key DESC, record DESC) = 1
+)
+SELECT symbol_id, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_id,
+       {body}
+FROM picked p
+WHERE NOT EXISTS (SELECT 1 FROM {kind.table} f WHERE f.symbol_id = p.symbol_id
+                  AND f.date_id = CAST(strftime(p.d, '%Y%m%d') AS BIGINT))"""
+
+
+# Reference SQL for the price load and first load of the latest batch.
+LOAD_PRICE_HISTORY_SQL = _price_sql(first_load=False)
+FIRST_LOAD_PRICES_SQL = _price_sql(first_load=True)
+# Reference SQL for the three statement loads of the latest batch.
+LOAD_INCOME_STATEMENTS_SQL = _statement_sql(schemas.INCOME)
+LOAD_BALANCE_SHEETS_SQL = _statement_sql(schemas.BALANCE)
+LOAD_CASH_FLOW_STATEMENTS_SQL = _statement_sql(schemas.CASH_FLOW)

@@ -146,3 +146,57 @@ def batch_date(batch: Column | str) -> Column:
     """The as-of date of a batch: its id read as yyyymmdd."""
     c = F.lit(batch) if isinstance(batch, str) else batch
     return F.to_date(c, "yyyyMMdd")
+
+
+# Reference SQL (DuckDB) for the response classification, as CTEs named
+# ``response_status`` and ``current_rows`` (distinct record rows of current responses).
+RESPONSE_STATUS_CTES = """
+landed_distinct AS (SELECT DISTINCT * FROM landed_records),
+landed_json AS (
+  SELECT *, CASE WHEN json_valid(record) THEN CAST(record AS JSON) END AS j FROM landed_distinct
+),
+landed_flags AS (
+  SELECT *,
+    (error IS NOT NULL)
+    OR (seq IS NULL AND NOT coalesce(
+          (json_type(j) = 'ARRAY' AND json_array_length(j) = 0)
+          OR (json_type(j) = 'OBJECT' AND len(json_keys(j)) = 0)
+          OR (json_type(j) = 'OBJECT' AND json_type(j, '$.historical') = 'ARRAY'
+              AND json_array_length(j, '$.historical') = 0), false))
+    OR (seq IS NOT NULL AND NOT coalesce(json_type(j) = 'OBJECT', false))
+    OR (seq IS NOT NULL
+        AND endpoint IN ('historical-price-full', 'income-statement',
+                         'balance-sheet-statement', 'cash-flow-statement')
+        AND NOT coalesce(regexp_full_match(json_extract_string(j, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                         AND try_strptime(json_extract_string(j, '$.date'), '%Y-%m-%d') IS NOT NULL, false))
+    AS bad
+  FROM landed_json
+),
+attempt_flags AS (
+  SELECT batch_id, endpoint, key, symbol_id, fetched_at, bool_or(bad) AS bad,
+         count(DISTINCT seq) AS records, count(*) AS n_rows, count(seq) AS n_seq_rows
+  FROM landed_flags GROUP BY ALL
+),
+attempt_status AS (
+  SELECT *, CASE WHEN bad THEN 'failed' WHEN n_seq_rows = 0 AND n_rows = 1 THEN 'empty'
+                 ELSE 'ok' END AS status
+  FROM attempt_flags
+),
+response_status AS (
+  SELECT batch_id, endpoint, key, symbol_id, fetched_at, status,
+         CAST(records AS BIGINT) AS records, CAST(attempts AS BIGINT) AS attempts
+  FROM (
+    SELECT *, row_number() OVER w AS rn, count(*) OVER w AS attempts
+    FROM attempt_status
+    WINDOW w AS (PARTITION BY batch_id, endpoint, key, symbol_id ORDER BY fetched_at DESC
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+  ) WHERE rn = 1
+),
+current_rows AS (
+  SELECT l.*, s.status FROM landed_distinct l
+  JOIN response_status s
+    ON l.batch_id = s.batch_id AND l.endpoint = s.endpoint AND l.key = s.key
+   AND l.symbol_id IS NOT DISTINCT FROM s.symbol_id AND l.fetched_at = s.fetched_at
+)"""
+
+RESPONSE_STATUS_SQL = f"WITH {RESPONSE_STATUS_CTES}\nSELECT * FROM response_status"
