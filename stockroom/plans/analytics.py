@@ -89,3 +89,39 @@ def annual_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
 def ttm_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     figures, registry = _figures(spark, source_dir)
     return ratios.ttm_ratios(figures, registry)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Latest non-NULL value per catalogued metric, as of 2024-06-28.
+MACRO_LATEST_VALUES_SQL = f"""
+WITH e AS ({loaders.LOAD_MACRO_SERIES_SQL})
+SELECT metric, date, value FROM e WHERE value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY metric ORDER BY date DESC) = 1
+"""
+
+# Observations published in more than one vintage.
+MACRO_REVISIONS_SQL = """
+WITH v AS (
+  SELECT series_id, date, realtime_start, max(value) AS value
+  FROM macro_observations GROUP BY ALL
+)
+SELECT series_id, date, arg_min_null(value, realtime_start) AS first_value,
+       arg_max_null(value, realtime_start) AS latest_value, CAST(count(*) AS BIGINT) AS vintages
+FROM v GROUP BY series_id, date HAVING count(*) > 1
+"""
+
+# Span and completeness per macro series, counting each date's latest vintage.
+MACRO_SERIES_COVERAGE_SQL = """
+WITH v AS (
+  SELECT series_id, date, realtime_start, max(value) AS value
+  FROM macro_observations GROUP BY ALL
+), latest AS (
+  SELECT series_id, date, arg_max_null(value, realtime_start) AS value FROM v GROUP BY ALL
+)
+SELECT series_id, min(date) AS first_date, max(date) AS last_date,
+       CAST(count(*) AS BIGINT) AS observations,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS missing,
+       series_id IN ('AWHAEMAN', 'ICSA', 'DGORDER', 'ANDENO', 'PERMIT', 'WM2NS', 'T10Y2Y',
+                     'UMCSENT') AS catalogued
+FROM latest GROUP BY series_id
+"""

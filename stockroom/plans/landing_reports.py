@@ -88,7 +88,7 @@ def quarantine(landed: DataFrame, status: DataFrame) -> DataFrame:
     reason that applies: not_object, bad_date, no_symbol, other_symbol."""
     records = current_records(landed, status, [
         schemas.FEED_ENDPOINT, schemas.PROFILE_ENDPOINT, *schemas.DATED_ENDPOINTS
-    ], statuses=("ok", "empty", "failed"))
+    ], statuses=("ok", "empty", "failed"), every_version=True)
     ep = F.col("endpoint")
     rec = F.col("record")
     symbol = F.get_json_object(rec, "$.symbol")
@@ -387,3 +387,153 @@ def heavy_hitters(landed: DataFrame, share: float = 0.01) -> DataFrame:
 def heavy_hitter_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return heavy_hitters(open_warehouse(spark, source_dir).read("landed_records"))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+def _with_status(body: str) -> str:
+    from stockroom.sources.landing import RESPONSE_STATUS_CTES
+
+    return f"WITH {RESPONSE_STATUS_CTES},\n{body}"
+
+
+# Counts of current responses by status, retries, late landings and copies per batch and endpoint.
+BATCH_LANDING_SUMMARY_SQL = _with_status("""
+by_status AS (
+  SELECT batch_id, endpoint, count(*) AS responses,
+         count(*) FILTER (WHERE status = 'ok') AS ok,
+         count(*) FILTER (WHERE status = 'empty') AS empty,
+         count(*) FILTER (WHERE status = 'failed') AS failed,
+         sum(records) AS records,
+         count(*) FILTER (WHERE attempts > 1) AS retried,
+         count(*) FILTER (WHERE CAST(timezone('UTC', fetched_at) AS DATE)
+                                > strptime(batch_id, '%Y%m%d')::DATE) AS late
+  FROM response_status GROUP BY ALL
+), copies AS (
+  SELECT batch_id, endpoint, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM landed_records d
+         WHERE d.batch_id = l.batch_id AND d.endpoint = l.endpoint)) AS duplicate_rows
+  FROM landed_records l GROUP BY batch_id, endpoint
+)
+SELECT c.batch_id, c.endpoint,
+       CAST(coalesce(responses, 0) AS BIGINT) AS responses, CAST(coalesce(ok, 0) AS BIGINT) AS ok,
+       CAST(coalesce(empty, 0) AS BIGINT) AS empty, CAST(coalesce(failed, 0) AS BIGINT) AS failed,
+       CAST(coalesce(records, 0) AS BIGINT) AS records,
+       CAST(coalesce(retried, 0) AS BIGINT) AS retried, CAST(coalesce(late, 0) AS BIGINT) AS late,
+       CAST(duplicate_rows AS BIGINT) AS duplicate_rows
+FROM copies c LEFT JOIN by_status b USING (batch_id, endpoint)
+""")
+
+# Distinct rows of current responses.
+COMPACT_LANDED_RECORDS_SQL = _with_status("""
+keep AS (SELECT 1)
+SELECT batch_id, endpoint, key, symbol_id, seq, record, error, fetched_at FROM current_rows
+""")
+
+# Record rows of current responses that cannot be loaded, with the first reason that applies.
+QUARANTINE_BAD_RECORDS_SQL = _with_status("""
+r AS (
+  SELECT batch_id, endpoint, key, symbol_id, seq,
+         CASE WHEN json_valid(record) THEN CAST(record AS JSON) END AS j
+  FROM current_rows WHERE seq IS NOT NULL
+), reasons AS (
+  SELECT batch_id, endpoint, key, symbol_id, seq,
+    CASE
+      WHEN NOT coalesce(json_type(j) = 'OBJECT', false) THEN 'not_object'
+      WHEN endpoint IN ('historical-price-full', 'income-statement', 'balance-sheet-statement',
+                        'cash-flow-statement')
+           AND NOT coalesce(regexp_full_match(json_extract_string(j, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                            AND try_strptime(json_extract_string(j, '$.date'), '%Y-%m-%d') IS NOT NULL, false)
+        THEN 'bad_date'
+      WHEN endpoint IN ('sp500_constituent', 'profile') AND json_extract_string(j, '$.symbol') IS NULL
+        THEN 'no_symbol'
+      WHEN endpoint IN ('profile', 'income-statement', 'balance-sheet-statement', 'cash-flow-statement')
+           AND json_extract_string(j, '$.symbol') IS DISTINCT FROM key THEN 'other_symbol'
+    END AS reason
+  FROM r
+)
+SELECT DISTINCT * FROM reasons WHERE reason IS NOT NULL
+""")
+
+# Typed bars of every current ok price response, one per response and date.
+STAGE_PRICE_BARS_SQL = _with_status("""
+r AS (
+  SELECT batch_id, symbol_id, key, fetched_at, seq, record,
+         CAST(json_extract_string(record, '$.date') AS DATE) AS d
+  FROM current_rows
+  WHERE status = 'ok' AND endpoint = 'historical-price-full' AND seq IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY batch_id, key, symbol_id, fetched_at, d ORDER BY seq) = 1
+)
+SELECT batch_id, symbol_id, key AS symbol, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_id,
+       d AS date_actual,
+       CAST(json_extract_string(record, '$.open') AS DOUBLE) AS open,
+       CAST(json_extract_string(record, '$.high') AS DOUBLE) AS high,
+       CAST(json_extract_string(record, '$.low') AS DOUBLE) AS low,
+       CAST(json_extract_string(record, '$.close') AS DOUBLE) AS close,
+       CAST(json_extract_string(record, '$.adjClose') AS DOUBLE) AS adj_close,
+       CAST(json_extract_string(record, '$.volume') AS DOUBLE) AS volume,
+       CAST(json_extract_string(record, '$.unadjustedVolume') AS DOUBLE) AS unadjusted_volume,
+       CAST(json_extract_string(record, '$.change') AS DOUBLE) AS change,
+       CAST(json_extract_string(record, '$.changePercent') AS DOUBLE) AS change_percent,
+       CAST(json_extract_string(record, '$.vwap') AS DOUBLE) AS vwap,
+       CAST(json_extract_string(record, '$.changeOverTime') AS DOUBLE) AS change_over_time,
+       json_extract_string(record, '$.label') AS label
+FROM r
+""")
+
+# Bars of current ok price responses dated before the stored watermark of their symbol.
+LATE_PRICE_RECORDS_SQL = _with_status("""
+r AS (
+  SELECT DISTINCT batch_id, symbol_id, CAST(json_extract_string(record, '$.date') AS DATE) AS date_actual
+  FROM current_rows
+  WHERE status = 'ok' AND endpoint = 'historical-price-full' AND seq IS NOT NULL
+), w AS (SELECT symbol_id, max(date_actual) AS w FROM fact_price_history GROUP BY symbol_id)
+SELECT r.batch_id, r.symbol_id, r.date_actual, coalesce(w.w, DATE '1900-01-01') AS watermark
+FROM r LEFT JOIN w ON r.symbol_id = w.symbol_id
+WHERE r.date_actual < coalesce(w.w, DATE '1900-01-01')
+""")
+
+# Symbols entering or leaving the constituent feed between consecutive ok feeds.
+FEED_CHANGES_SQL = _with_status("""
+ok AS (
+  SELECT DISTINCT batch_id FROM response_status
+  WHERE endpoint = 'sp500_constituent' AND status = 'ok'
+), pairs AS (
+  SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev FROM ok
+), m AS (
+  SELECT DISTINCT batch_id, symbol FROM (
+    SELECT batch_id, CASE WHEN json_valid(record) THEN json_extract_string(record, '$.symbol') END AS symbol
+    FROM current_rows WHERE status = 'ok' AND endpoint = 'sp500_constituent' AND seq IS NOT NULL
+  ) WHERE symbol IS NOT NULL
+)
+SELECT p.batch_id, n.symbol, 'added' AS change FROM pairs p JOIN m n ON n.batch_id = p.batch_id
+WHERE p.prev IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM m o WHERE o.batch_id = p.prev AND o.symbol = n.symbol)
+UNION ALL
+SELECT p.batch_id, o.symbol, 'removed' FROM pairs p JOIN m o ON o.batch_id = p.prev
+WHERE NOT EXISTS (SELECT 1 FROM m n WHERE n.batch_id = p.batch_id AND n.symbol = o.symbol)
+""")
+
+# Statement periods delivered in more than one version, with the version kept.
+RESTATED_FILINGS_SQL = _with_status("""
+v AS (
+  SELECT DISTINCT endpoint, symbol_id, CAST(json_extract_string(record, '$.date') AS DATE) AS date_actual,
+         json_extract_string(record, '$.link') AS link,
+         json_extract_string(record, '$.acceptedDate') AS accepted_date
+  FROM current_rows
+  WHERE status = 'ok' AND seq IS NOT NULL
+    AND endpoint IN ('income-statement', 'balance-sheet-statement', 'cash-flow-statement')
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY endpoint, symbol_id, date_actual) AS versions,
+         row_number() OVER (PARTITION BY endpoint, symbol_id, date_actual
+                            ORDER BY link DESC NULLS LAST, accepted_date DESC NULLS LAST) AS rn
+  FROM v
+)
+SELECT endpoint, symbol_id, date_actual, CAST(versions AS BIGINT) AS versions,
+       link AS kept_link, accepted_date AS kept_accepted_date
+FROM ranked WHERE rn = 1 AND versions > 1
+""")
+
+# Keys holding more than 1% of all landed rows, with exact row counts.
+HEAVY_HITTER_KEYS_SQL = """
+SELECT key, CAST(count(*) AS BIGINT) AS approx_rows FROM landed_records GROUP BY key
+HAVING count(*) > 0.01 * (SELECT count(*) FROM landed_records)
+"""

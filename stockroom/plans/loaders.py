@@ -356,3 +356,92 @@ FIRST_LOAD_PRICES_SQL = _price_sql(first_load=True)
 LOAD_INCOME_STATEMENTS_SQL = _statement_sql(schemas.INCOME)
 LOAD_BALANCE_SHEETS_SQL = _statement_sql(schemas.BALANCE)
 LOAD_CASH_FLOW_STATEMENTS_SQL = _statement_sql(schemas.CASH_FLOW)
+
+
+def _profile_sql() -> str:
+    from pyspark.sql import types as T
+
+    from stockroom.functions.naming import camel_case
+    from stockroom.sources.landing import RESPONSE_STATUS_CTES
+
+    cols = []
+    for name, t in schemas.PROFILE_FIELDS:
+        field = camel_case(name)
+        if isinstance(t, T.LongType):
+            new = _json_bigint(field)
+        elif isinstance(t, T.DoubleType):
+            new = _json_double(field)
+        elif isinstance(t, T.BooleanType):
+            new = f"CAST(json_extract_string(record, '$.{field}') AS BOOLEAN)"
+        else:
+            new = f"json_extract_string(record, '$.{field}')"
+        cols.append(
+            f"CASE WHEN status = 'ok' AND json_extract_string(record, '$.symbol') = j.symbol "
+            f"THEN {new} WHEN status IS NULL OR status = 'failed' THEN p.{name} END AS {name}"
+        )
+    body = ",\n       ".join(cols)
+    return f"""WITH {RESPONSE_STATUS_CTES},
+resp AS (
+  SELECT symbol_id, arg_min(key, key) AS key, arg_min(fetched_at, key) AS fetched_at,
+         arg_min(status, key) AS status
+  FROM response_status
+  WHERE endpoint = 'profile' AND batch_id = '20240628' AND symbol_id IS NOT NULL
+  GROUP BY symbol_id
+),
+firsts AS (
+  SELECT symbol_id, key, fetched_at, arg_min(record, seq) AS record
+  FROM current_rows
+  WHERE status = 'ok' AND endpoint = 'profile' AND batch_id = '20240628' AND seq IS NOT NULL
+  GROUP BY ALL
+),
+j AS (
+  SELECT s.id, s.symbol, r.status, f.record
+  FROM all_symbols s
+  LEFT JOIN resp r ON r.symbol_id = s.id
+  LEFT JOIN firsts f ON f.symbol_id = s.id AND f.key = r.key AND f.fetched_at = r.fetched_at
+)
+SELECT j.id, j.symbol,
+       {body}
+FROM j LEFT JOIN dim_stock_profile p ON p.id = j.id"""
+
+
+def _register_sql() -> str:
+    from stockroom.sources.landing import RESPONSE_STATUS_CTES
+
+    return f"""WITH {RESPONSE_STATUS_CTES},
+feed AS (
+  SELECT seq, json_extract_string(record, '$.symbol') AS symbol FROM current_rows
+  WHERE status = 'ok' AND endpoint = 'sp500_constituent' AND batch_id = '20240628'
+    AND seq IS NOT NULL
+),
+firsts AS (SELECT symbol, min(seq) AS pos FROM feed WHERE symbol IS NOT NULL GROUP BY symbol),
+fresh AS (
+  SELECT * FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM all_symbols s WHERE s.symbol = f.symbol)
+)
+SELECT CAST((SELECT coalesce(max(id), 0) FROM all_symbols) + row_number() OVER (ORDER BY pos)
+            AS BIGINT) AS id,
+       symbol, TIMESTAMP '2024-06-28 00:00:00' AS load_date
+FROM fresh"""
+
+
+# Reference SQL for the profile refresh and symbol registration of the latest batch.
+REFRESH_PROFILES_SQL = _profile_sql()
+REGISTER_NEW_SYMBOLS_SQL = _register_sql()
+
+# Reference SQL for the economic_data rebuild at 2024-06-28.
+LOAD_MACRO_SERIES_SQL = """
+WITH catalog(metric, series_id) AS (VALUES
+  ('man_hours', 'AWHAEMAN'), ('initail_claims', 'ICSA'),
+  ('new_manufacturing_orders', 'DGORDER'), ('new_orders_capgoods', 'ANDENO'),
+  ('residential_permits', 'PERMIT'), ('money_supply', 'WM2NS'),
+  ('int_rate_spread', 'T10Y2Y'), ('cons_sentiment', 'UMCSENT')),
+obs AS (
+  SELECT DISTINCT c.metric, o.date, o.value, o.realtime_start
+  FROM macro_observations o JOIN catalog c USING (series_id)
+  WHERE o.realtime_start <= DATE '2024-06-28'
+    AND o.date BETWEEN DATE '2010-01-01' AND DATE '2024-06-28'
+)
+SELECT metric, date, value FROM obs
+QUALIFY row_number() OVER (PARTITION BY metric, date
+                           ORDER BY realtime_start DESC, value DESC NULLS LAST) = 1
+"""

@@ -107,21 +107,26 @@ def response_status(landed: DataFrame) -> DataFrame:
 
 
 def current_records(landed: DataFrame, status: DataFrame, endpoints: list[str] | str,
-                    statuses: tuple[str, ...] = ("ok",), batch: str | None = None) -> DataFrame:
+                    statuses: tuple[str, ...] = ("ok",), batch: str | None = None,
+                    every_version: bool = False) -> DataFrame:
     """Record rows (non-NULL seq) of current responses with one of ``statuses``.
 
     One row per (response, seq): ``batch_id, endpoint, key, symbol_id,
-    fetched_at, seq, record``. Filters on endpoint and batch reach the scan.
+    fetched_at, seq, record`` - or, with ``every_version``, one per distinct
+    record text at a position. Filters on endpoint and batch reach the scan.
     """
     if isinstance(endpoints, str):
         endpoints = [endpoints]
     cond = F.col("endpoint").isin(*endpoints) & F.col("seq").isNotNull()
     if batch is not None:
         cond = cond & (F.col("batch_id") == F.lit(batch))
-    rows = (
-        landed.filter(cond)
-        .groupBy(*ATTEMPT_KEY, "seq").agg(F.min("record").alias("record"))
-    )
+    if every_version:
+        rows = landed.filter(cond).select(*ATTEMPT_KEY, "seq", "record").distinct()
+    else:
+        rows = (
+            landed.filter(cond)
+            .groupBy(*ATTEMPT_KEY, "seq").agg(F.min("record").alias("record"))
+        )
     wanted = status.filter(F.col("endpoint").isin(*endpoints) & F.col("status").isin(*statuses))
     if batch is not None:
         wanted = wanted.filter(F.col("batch_id") == F.lit(batch))
