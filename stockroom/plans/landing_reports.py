@@ -537,3 +537,50 @@ HEAVY_HITTER_KEYS_SQL = """
 SELECT key, CAST(count(*) AS BIGINT) AS approx_rows FROM landed_records GROUP BY key
 HAVING count(*) > 0.01 * (SELECT count(*) FROM landed_records)
 """
+
+_FIELD_KINDS = """
+fields AS (
+  SELECT r.batch_id, r.endpoint, r.key, r.symbol_id, r.fetched_at, r.seq, k.field,
+         CASE WHEN json_type(r.j, '$."' || k.field || '"') = 'UBIGINT'
+                   AND TRY_CAST(json_extract_string(r.j, '$."' || k.field || '"') AS BIGINT) IS NOT NULL
+              THEN 'BIGINT' ELSE json_type(r.j, '$."' || k.field || '"') END AS t
+  FROM (SELECT *, CAST(record AS JSON) AS j FROM current_rows
+        WHERE status = 'ok' AND seq IS NOT NULL AND {endpoints}) r,
+       LATERAL (SELECT unnest(json_keys(r.j)) AS field) k
+), recs AS (
+  SELECT endpoint, count(*) AS n_records FROM (
+    SELECT DISTINCT batch_id, endpoint, key, symbol_id, fetched_at, seq FROM current_rows
+    WHERE status = 'ok' AND seq IS NOT NULL AND {endpoints}) GROUP BY endpoint
+), per AS (
+  SELECT endpoint, field,
+         count(*) FILTER (WHERE t = 'BIGINT') AS n_int,
+         count(*) FILTER (WHERE t IN ('UBIGINT', 'HUGEINT', 'DOUBLE')) AS n_num,
+         count(*) FILTER (WHERE t = 'BOOLEAN') AS n_bool,
+         count(*) FILTER (WHERE t <> 'NULL') AS n_values
+  FROM fields GROUP BY ALL
+)"""
+
+_INFERRED = """
+SELECT {endpoint_col}lower(regexp_replace(field, '([A-Z])', '_\\1', 'g')) AS raw_name,
+       CASE WHEN n_values = 0 THEN 'text' WHEN n_int = n_values THEN 'bigint'
+            WHEN n_int + n_num = n_values THEN 'double precision'
+            WHEN n_bool = n_values THEN 'boolean' ELSE 'text' END AS sql_type,
+       n_values < n_records AS nullable
+FROM per JOIN recs USING (endpoint)"""
+
+
+def _inferred_sql(endpoints: list[str], with_endpoint: bool) -> str:
+    cond = "endpoint IN (" + ", ".join(f"'{e}'" for e in endpoints) + ")"
+    cols = "endpoint, " if with_endpoint else ""
+    body = _FIELD_KINDS.format(endpoints=cond).lstrip() + ",\ninferred AS (" + \
+        _INFERRED.format(endpoint_col=cols) + ")\n"
+    out = "endpoint, " if with_endpoint else ""
+    # A leading capital gets no '_' by the naming rule; trim the one the regex adds.
+    return _with_status(body + f"SELECT {out}ltrim(raw_name, '_') AS column_name, sql_type, nullable "
+                               "FROM inferred")
+
+
+# Inferred profile columns from all current ok profile records.
+INFER_PROFILE_SCHEMA_SQL = _inferred_sql([schemas.PROFILE_ENDPOINT], False)
+# Inferred statement columns per statement endpoint.
+INFER_STATEMENT_SCHEMAS_SQL = _inferred_sql(STATEMENT_ENDPOINTS, True)

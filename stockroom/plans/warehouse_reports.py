@@ -470,3 +470,182 @@ def initialize(wh: Warehouse) -> DataFrame:
 
 def initialize_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return initialize(open_warehouse(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+# Repeated or NULL primary-key values per stored table.
+DUPLICATE_KEY_REPORT_SQL = _union(
+    [f"""SELECT '{t}' AS table_name, coalesce(CAST(id AS VARCHAR), 'null') AS key_value,
+       CAST(count(*) AS BIGINT) AS rows
+FROM {t} GROUP BY id HAVING count(*) > 1 OR id IS NULL""" for t in ("all_symbols", "dim_stock_profile")]
+    + [f"""SELECT '{t}', coalesce(CAST(symbol_id AS VARCHAR), 'null') || '|' ||
+       coalesce(CAST(date_id AS VARCHAR), 'null'), CAST(count(*) AS BIGINT)
+FROM {t} GROUP BY symbol_id, date_id
+HAVING count(*) > 1 OR symbol_id IS NULL OR date_id IS NULL""" for t in schemas.FACT_TABLES]
+)
+
+# Fact rows per unregistered symbol id.
+ORPHAN_FACTS_SQL = _union([
+    f"""SELECT '{t}' AS table_name, symbol_id, CAST(count(*) AS BIGINT) AS rows FROM {t}
+WHERE symbol_id IS NOT NULL AND symbol_id NOT IN (SELECT id FROM all_symbols WHERE id IS NOT NULL)
+GROUP BY symbol_id""" for t in schemas.FACT_TABLES
+])
+
+
+def _integrity(t: str) -> str:
+    keys = schemas.KEYS[t]
+    null_cond = " OR ".join(f"{k} IS NULL" for k in keys)
+    key_list = ", ".join(keys)
+    ref = schemas.SYMBOL_REF.get(t)
+    orphan = "0" if ref is None else (
+        f"(SELECT count(*) FROM {t} WHERE {ref} IS NOT NULL AND {ref} NOT IN "
+        f"(SELECT id FROM all_symbols WHERE id IS NOT NULL))")
+    return f"""SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT)
+         AS repeated_rows,
+       CAST((SELECT count(*) FROM (SELECT {key_list} FROM {t} WHERE NOT ({null_cond})
+             GROUP BY {key_list} HAVING count(*) > 1)) AS BIGINT) AS duplicate_keys,
+       CAST((SELECT count(*) FROM {t} WHERE {null_cond}) AS BIGINT) AS null_keys,
+       CAST({orphan} AS BIGINT) AS orphan_rows"""
+
+
+# One health line per stored table.
+INTEGRITY_SUMMARY_SQL = _union([_integrity(t) for t in STORED])
+
+# Symbols registered under more than one id.
+REGISTRY_DUPLICATES_SQL = """
+SELECT symbol, list(DISTINCT id ORDER BY id) AS ids, min(load_date) AS first_load
+FROM all_symbols GROUP BY symbol HAVING count(*) > 1
+"""
+
+# Statement periods stored in some statement tables but not all three.
+STATEMENT_KIND_ALIGNMENT_SQL = """
+WITH k AS (
+  SELECT symbol_id, date_id, 'i' AS t FROM fact_income_statement
+  UNION ALL SELECT symbol_id, date_id, 'b' FROM fact_balance_sheet
+  UNION ALL SELECT symbol_id, date_id, 'c' FROM fact_cash_flow_statement
+)
+SELECT symbol_id, date_id, bool_or(t = 'i') AS in_income, bool_or(t = 'b') AS in_balance,
+       bool_or(t = 'c') AS in_cash_flow
+FROM k GROUP BY symbol_id, date_id
+HAVING NOT (bool_or(t = 'i') AND bool_or(t = 'b') AND bool_or(t = 'c'))
+"""
+
+# Weekdays missing strictly inside each symbol's stored price span.
+PRICE_GAPS_SQL = """
+WITH span AS (
+  SELECT symbol_id, min(date_actual) AS f, max(date_actual) AS l FROM fact_price_history
+  GROUP BY symbol_id
+), days AS (
+  SELECT symbol_id, CAST(unnest(generate_series(f + 1, l - 1, INTERVAL 1 DAY)) AS DATE) AS date_actual
+  FROM span WHERE l - f > 1
+)
+SELECT symbol_id, date_actual FROM days
+WHERE isodow(date_actual) <= 5
+  AND NOT EXISTS (SELECT 1 FROM fact_price_history p
+                  WHERE p.symbol_id = days.symbol_id AND p.date_actual = days.date_actual)
+"""
+
+# Registry, stored profile names and the latest stored close per id.
+SYMBOL_OVERVIEW_SQL = """
+WITH last AS (
+  SELECT symbol_id, max(date_actual) AS last_date FROM fact_price_history GROUP BY symbol_id
+), close AS (
+  SELECT p.symbol_id, l.last_date, max(p.close) AS last_close
+  FROM fact_price_history p JOIN last l ON p.symbol_id = l.symbol_id AND p.date_actual = l.last_date
+  GROUP BY ALL
+)
+SELECT s.id, s.symbol, d.company_name, d.sector, d.industry, c.last_date, c.last_close
+FROM all_symbols s LEFT JOIN dim_stock_profile d ON d.id = s.id
+LEFT JOIN close c ON c.symbol_id = s.id
+"""
+
+# Calendar year and quarter of 2024-06-28.
+CURRENT_PERIOD_SQL = """
+SELECT DATE '2024-06-28' AS as_of, CAST(2024 AS INTEGER) AS year_actual,
+       CAST(2 AS INTEGER) AS quarter_actual
+"""
+
+# Statement plan restricted to the twelve smallest registered ids.
+TRIAL_STATEMENT_PLAN_SQL = f"""
+WITH p AS ({planning.PLAN_STATEMENT_REQUESTS_SQL})
+SELECT * FROM p WHERE symbol_id IN (SELECT id FROM all_symbols ORDER BY id LIMIT 12)
+"""
+
+
+def _status_sql(body: str) -> str:
+    from stockroom.sources.landing import RESPONSE_STATUS_CTES
+
+    return f"WITH {RESPONSE_STATUS_CTES},\n{body}"
+
+
+# Planned requests of the latest batch whose current response failed or never landed.
+REFETCH_LIST_SQL = _status_sql(f"""
+planned AS (
+  SELECT 'historical-price-full' AS endpoint, symbol_id, symbol
+  FROM ({planning.PLAN_PRICE_REQUESTS_SQL})
+  UNION ALL
+  SELECT endpoint, symbol_id, symbol FROM ({planning.PLAN_STATEMENT_REQUESTS_SQL})
+), st AS (
+  SELECT endpoint, symbol_id, arg_min(status, key) AS status FROM response_status
+  WHERE batch_id = '20240628' AND symbol_id IS NOT NULL GROUP BY ALL
+)
+SELECT p.endpoint, p.symbol_id, p.symbol, coalesce(st.status, 'missing') AS status
+FROM planned p LEFT JOIN st USING (endpoint, symbol_id)
+WHERE coalesce(st.status, 'missing') IN ('failed', 'missing')
+""")
+
+# Registered ids missing from the latest batch's ok constituent feed.
+DROPPED_CONSTITUENTS_SQL = _status_sql("""
+ok AS (
+  SELECT 1 FROM response_status
+  WHERE endpoint = 'sp500_constituent' AND batch_id = '20240628' AND status = 'ok'
+), m AS (
+  SELECT DISTINCT CASE WHEN json_valid(record) THEN json_extract_string(record, '$.symbol') END AS symbol
+  FROM current_rows
+  WHERE endpoint = 'sp500_constituent' AND batch_id = '20240628' AND status = 'ok'
+    AND seq IS NOT NULL
+)
+SELECT id, symbol FROM all_symbols s
+WHERE EXISTS (SELECT 1 FROM ok)
+  AND NOT EXISTS (SELECT 1 FROM m WHERE m.symbol = s.symbol)
+""")
+
+# One freshness line per registered id at the latest batch.
+SYMBOL_FRESHNESS_BOARD_SQL = _status_sql("""
+m AS (
+  SELECT DISTINCT CASE WHEN json_valid(record) THEN json_extract_string(record, '$.symbol') END AS symbol
+  FROM current_rows
+  WHERE endpoint = 'sp500_constituent' AND batch_id = '20240628' AND status = 'ok'
+    AND seq IS NOT NULL
+), p AS (SELECT symbol_id, max(date_actual) AS d FROM fact_price_history GROUP BY 1),
+i AS (SELECT symbol_id, max(date_actual) AS d FROM fact_income_statement GROUP BY 1),
+b AS (SELECT symbol_id, max(date_actual) AS d FROM fact_balance_sheet GROUP BY 1),
+c AS (SELECT symbol_id, max(date_actual) AS d FROM fact_cash_flow_statement GROUP BY 1)
+SELECT s.id AS symbol_id, s.symbol, p.d AS last_price_date, i.d AS last_income_date,
+       b.d AS last_balance_date, c.d AS last_cash_flow_date,
+       EXISTS (SELECT 1 FROM dim_stock_profile d WHERE d.id = s.id AND d.company_name IS NOT NULL)
+         AS has_profile,
+       EXISTS (SELECT 1 FROM m WHERE m.symbol = s.symbol) AS in_feed,
+       CAST(DATE '2024-06-28' - p.d AS INTEGER) AS days_since_price
+FROM all_symbols s
+LEFT JOIN p ON p.symbol_id = s.id LEFT JOIN i ON i.symbol_id = s.id
+LEFT JOIN b ON b.symbol_id = s.id LEFT JOIN c ON c.symbol_id = s.id
+""")
+
+# Fact date keys: NULL keys, and keys in the calendar's range that name no real day.
+CALENDAR_FACT_KEYS_SQL = """
+WITH k AS (
+  SELECT date_id FROM fact_price_history UNION ALL SELECT date_id FROM fact_income_statement
+  UNION ALL SELECT date_id FROM fact_balance_sheet UNION ALL SELECT date_id FROM fact_cash_flow_statement
+)
+SELECT 'fact_date_id' AS column_name,
+       CAST(count(*) FILTER (WHERE date_id IS NULL) AS BIGINT) AS nulls,
+       CAST(count(*) FILTER (WHERE date_id BETWEEN 19700101 AND 20491231
+            AND try_strptime(CAST(date_id AS VARCHAR), '%Y%m%d') IS NULL) AS BIGINT) AS too_long
+FROM k
+"""
