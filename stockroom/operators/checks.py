@@ -67,21 +67,30 @@ class IntegrityError(ValueError):
     """Raised when rows about to be written violate a key or a reference."""
 
 
+def violations(delta: DataFrame, table: str, registry: DataFrame | None) -> DataFrame:
+    """Rows about to be written that repeat a key, have a NULL key part, or name an
+    unregistered symbol: ``problem, detail``."""
+    keys = schemas.KEYS[table]
+    out = duplicate_keys(delta, keys).select(
+        F.lit("repeated or NULL key").alias("problem"),
+        F.concat(F.col("key_value"), F.lit(" x"), F.col("rows").cast("string")).alias("detail"))
+    ref = schemas.SYMBOL_REF.get(table)
+    if ref is not None and registry is not None:
+        out = out.unionByName(orphans(delta, registry, ref).select(
+            F.lit("unregistered symbol_id").alias("problem"),
+            F.col("symbol_id").cast("string").alias("detail")))
+    return out
+
+
 def assert_writable(delta: DataFrame, table: str, registry: DataFrame | None) -> None:
     """Refuse a write whose rows repeat a key or name an unregistered symbol.
 
-    The delta is small next to the table, so both checks run on it alone; the
-    appended keys were already checked against the stored ones by the loader.
+    Runs on the staged delta alone, in one job: appended keys were already
+    excluded from the stored ones by the loader.
     """
-    keys = schemas.KEYS[table]
-    dups = duplicate_keys(delta, keys).limit(5).collect()
-    if dups:
-        raise IntegrityError(f"{table}: repeated or NULL keys {[(r.key_value, r.rows) for r in dups]}")
-    ref = schemas.SYMBOL_REF.get(table)
-    if ref is not None and registry is not None:
-        bad = orphans(delta, registry, ref).limit(5).collect()
-        if bad:
-            raise IntegrityError(f"{table}: unregistered symbol ids {[r.symbol_id for r in bad]}")
+    bad = violations(delta, table, registry).limit(10).collect()
+    if bad:
+        raise IntegrityError(f"{table}: {[(r.problem, r.detail) for r in bad]}")
 
 
 def integrity_row(table: str, df: DataFrame, registry: DataFrame) -> DataFrame:

@@ -140,49 +140,33 @@ def rerun_adds_nothing(spark: SparkSession, source_dir: str, batch: str | None =
 
 
 # ---------------------------------------------------------------- replays
-PROGRESS = "load_progress"
-PROGRESS_SCHEMA = "job string, batch_id string"
-
-
-def _applied(wh: Warehouse, job: str) -> set[str]:
-    wh.tables.setdefault(PROGRESS, _progress_schema(wh))
-    rows = wh.read(PROGRESS).filter(F.col("job") == job).select("batch_id").collect()
-    return {r.batch_id for r in rows}
-
-
-def _progress_schema(wh: Warehouse):
-    return wh.spark.createDataFrame([], PROGRESS_SCHEMA).schema
-
-
-def _mark(wh: Warehouse, job: str, batch: str) -> None:
-    wh.append(PROGRESS, wh.spark.createDataFrame([(job, batch)], PROGRESS_SCHEMA))
-
-
 def replay_prices(wh: Warehouse) -> DataFrame:
     """Apply the price load once per landed batch in ascending order; each run sees
-    what earlier runs appended. Applied batches are recorded in ``load_progress``,
-    so a restart resumes after the last one and a replayed batch adds nothing."""
-    done = _applied(wh, "prices")
+    what earlier runs appended. Each applied batch is marked in the warehouse, so a
+    restart resumes after the last one and a replayed batch adds nothing."""
+    done = wh.marked("replay_prices")
     out = []
     for b in batches(wh):
         if b in done:
             continue
         out.append(loaders.load_prices(wh, b, batch_date(b)))
-        _mark(wh, "prices", b)
+        wh.mark("replay_prices", b)
     return _union(wh, out, schemas.FACT_PRICE_HISTORY)
 
 
 def replay_statements(wh: Warehouse) -> DataFrame:
-    """Apply the three statement loads once per landed batch in ascending order."""
+    """Apply the three statement loads once per landed batch in ascending order, each
+    kind committed on its own; a batch is marked once all three are done (a kind
+    rerun after a stop adds nothing)."""
+    done = wh.marked("replay_statements")
     out = []
-    for kind in schemas.STATEMENT_KINDS:
-        done = _applied(wh, kind.table)
-        for b in batches(wh):
-            if b in done:
-                continue
+    for b in batches(wh):
+        if b in done:
+            continue
+        for kind in schemas.STATEMENT_KINDS:
             rows = loaders.load_statements(wh, kind, b, batch_date(b))
             out.append(loaders.appended_statement_keys(kind, rows))
-            _mark(wh, kind.table, b)
+        wh.mark("replay_statements", b)
     schema = "table_name string, symbol_id bigint, date_id bigint, date_actual date, " \
              "link string, accepted_date string"
     return _union(wh, out, schema)

@@ -56,8 +56,10 @@ def record_rows(landed: DataFrame) -> DataFrame:
     """One row per (response, seq) with the record text and its row-level failure flag.
 
     Identical copies collapse here, map-side. For unparsed rows (NULL seq) the
-    smallest and greatest body are kept, so a response with two different
-    bodies is not mistaken for a single one.
+    smallest and greatest hash of the body are kept, so a response with two
+    different bodies is not mistaken for a single one. Only fixed-width values
+    are aggregated, so Spark can use hash aggregation rather than sorting the
+    landing table.
     """
     dated = F.col("endpoint").isin(*schemas.DATED_ENDPOINTS)
     seq_null = F.col("seq").isNull()
@@ -67,11 +69,11 @@ def record_rows(landed: DataFrame) -> DataFrame:
         | (~seq_null & ~is_json_object(F.col("record")))
         | (~seq_null & dated & record_date(F.col("record")).isNull())
     )
+    body = F.when(seq_null, F.xxhash64(F.col("record")))
     return landed.groupBy(*ATTEMPT_KEY, "seq").agg(
-        F.min("record").alias("record"),
-        F.max("record").alias("record_max"),
+        F.min(body).alias("body_min"),
+        F.max(body).alias("body_max"),
         F.max(bad).alias("bad"),
-        F.count(F.lit(1)).alias("landed_rows"),
     )
 
 
@@ -81,8 +83,8 @@ def attempt_status(rows: DataFrame) -> DataFrame:
         F.max("bad").alias("bad"),
         F.count("seq").alias("records"),
         F.max(F.col("seq").isNull()).alias("has_body"),
-        F.min(F.when(F.col("seq").isNull(), F.col("record"))).alias("body_min"),
-        F.max(F.when(F.col("seq").isNull(), F.col("record_max"))).alias("body_max"),
+        F.min("body_min").alias("body_min"),
+        F.max("body_max").alias("body_max"),
     )
     status = (
         F.when(F.col("bad"), F.lit("failed"))
@@ -111,22 +113,19 @@ def current_records(landed: DataFrame, status: DataFrame, endpoints: list[str] |
                     every_version: bool = False) -> DataFrame:
     """Record rows (non-NULL seq) of current responses with one of ``statuses``.
 
-    One row per (response, seq): ``batch_id, endpoint, key, symbol_id,
-    fetched_at, seq, record`` - or, with ``every_version``, one per distinct
-    record text at a position. Filters on endpoint and batch reach the scan.
+    One row per distinct (response, seq, record): ``batch_id, endpoint, key,
+    symbol_id, fetched_at, seq, record``; copies collapse in a hash aggregate.
+    Rows without a record are dropped unless ``every_version`` is set (they can
+    only occur in failed responses). Filters on endpoint and batch reach the scan.
     """
     if isinstance(endpoints, str):
         endpoints = [endpoints]
     cond = F.col("endpoint").isin(*endpoints) & F.col("seq").isNotNull()
     if batch is not None:
         cond = cond & (F.col("batch_id") == F.lit(batch))
-    if every_version:
-        rows = landed.filter(cond).select(*ATTEMPT_KEY, "seq", "record").distinct()
-    else:
-        rows = (
-            landed.filter(cond)
-            .groupBy(*ATTEMPT_KEY, "seq").agg(F.min("record").alias("record"))
-        )
+    rows = landed.filter(cond).select(*ATTEMPT_KEY, "seq", "record").distinct()
+    if not every_version:
+        rows = rows.filter(F.col("record").isNotNull())
     wanted = status.filter(F.col("endpoint").isin(*endpoints) & F.col("status").isin(*statuses))
     if batch is not None:
         wanted = wanted.filter(F.col("batch_id") == F.lit(batch))

@@ -147,6 +147,16 @@ class Warehouse:
     def schema(self, name: str) -> T.StructType:
         return self.tables[name]
 
+    # -- progress marks ---------------------------------------------------------
+    def mark(self, job: str, item: str) -> None:
+        """Record that ``job`` finished ``item`` (one small file; no Spark job)."""
+        path = f"{self.root}/_progress/{job}/{item}"
+        if not self.fs.exists(path):
+            self.fs.create_text(path, "")
+
+    def marked(self, job: str) -> set[str]:
+        return set(self.fs.list_names(f"{self.root}/_progress/{job}"))
+
     # -- reads ----------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """The table as of now, with its declared schema; a missing table reads as empty."""

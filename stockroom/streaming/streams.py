@@ -12,10 +12,10 @@ rewinds the fact tables to their commits from before that batch and re-applies
 from there; rewinding is a commit naming earlier segments, so it moves no data.
 The end state therefore equals applying every batch once, in order.
 
-Progress (the applied batches with the table versions before each, and the
-micro-batch ids already handled) is itself a warehouse table, and Spark's
-checkpoint records the stream offsets, so a restart neither loses nor repeats
-rows.
+Progress (the applied batches with the table versions before each) is a
+warehouse table, handled micro-batch ids are marked in the warehouse, and
+Spark's checkpoint records the stream offsets, so a restart neither loses nor
+repeats rows.
 
 Live status counts. Per micro-batch, the per-(response, seq) flags of the new
 rows are appended to a state table; only the (batch, endpoint) groups the
@@ -65,17 +65,13 @@ class OrderedBatchLoader:
         self.progress = f"{name}_progress"
         self.epochs = f"{name}_epochs"
         _declare(wh, self.progress, "batch_id string, versions string")
-        _declare(wh, self.epochs, "epoch bigint")
         if not wh.exists("landed_records") or wh.version("landed_records") == 0:
             wh.create_empty("landed_records")
         self.start_versions = {t: wh.segments(t) for t in tables}
 
-    def _applied_epochs(self) -> set[int]:
-        return {r.epoch for r in self.wh.read(self.epochs).collect()}
-
     def handle(self, rows: DataFrame, epoch_id: int) -> None:
         wh = self.wh
-        if epoch_id in self._applied_epochs():
+        if str(epoch_id) in wh.marked(self.epochs):
             return
         touched = sorted(r.batch_id for r in rows.select("batch_id").distinct().collect())
         if touched:
@@ -96,7 +92,7 @@ class OrderedBatchLoader:
                 self.apply(wh, b)
                 applied.append((b, before))
             wh.replace(self.progress, wh.spark.createDataFrame(applied, wh.tables[self.progress]))
-        wh.append(self.epochs, wh.spark.createDataFrame([(epoch_id,)], wh.tables[self.epochs]))
+        wh.mark(self.epochs, str(epoch_id))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         query = (stream.writeStream.foreachBatch(self.handle)
@@ -153,22 +149,19 @@ class StatusCounter:
         self.wh = wh
         _declare(wh, COUNTS, "batch_id string, endpoint string, responses bigint, ok bigint, "
                              "empty bigint, failed bigint")
-        _declare(wh, "status_epochs", "epoch bigint")
 
     def handle(self, rows: DataFrame, epoch_id: int) -> None:
         wh = self.wh
-        if epoch_id in {r.epoch for r in wh.read("status_epochs").collect()}:
+        if str(epoch_id) in wh.marked("status_epochs"):
             return
-        flags = record_rows(rows).withColumn(
-            "record", F.when(F.col("seq").isNull(), F.col("record"))
-        ).withColumn("record_max", F.when(F.col("seq").isNull(), F.col("record_max")))
+        flags = record_rows(rows)
         if STATE not in wh.tables:
             wh.tables[STATE] = flags.schema
         wh.append(STATE, flags)
         touched = rows.select("batch_id", "endpoint").distinct()
         state = wh.read(STATE).join(touched, ["batch_id", "endpoint"], "left_semi")
         merged = state.groupBy(*REQUEST_KEY, "fetched_at", "seq").agg(
-            F.min("record").alias("record"), F.max("record_max").alias("record_max"),
+            F.min("body_min").alias("body_min"), F.max("body_max").alias("body_max"),
             F.max("bad").alias("bad"),
         )
         attempts = attempt_status(merged)
@@ -177,7 +170,7 @@ class StatusCounter:
         fresh = counts_by_status(current)
         kept = wh.read(COUNTS).join(touched, ["batch_id", "endpoint"], "left_anti")
         wh.replace(COUNTS, kept.unionByName(fresh))
-        wh.append("status_epochs", wh.spark.createDataFrame([(epoch_id,)], "epoch bigint"))
+        wh.mark("status_epochs", str(epoch_id))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         query = (stream.writeStream.foreachBatch(self.handle)
