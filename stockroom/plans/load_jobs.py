@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import schemas
+from stockroom.operators import catchup
 from stockroom.plans import loaders
 from stockroom.plans.common import (
     ALL_ENDPOINTS, batch_date, batch_status, batches, latest_batch, open_warehouse,
@@ -140,35 +141,64 @@ def rerun_adds_nothing(spark: SparkSession, source_dir: str, batch: str | None =
 
 
 # ---------------------------------------------------------------- replays
+def commit_batches(wh: Warehouse, table: str, rows: DataFrame, todo: list[str], job: str,
+                   registry: DataFrame) -> list[str]:
+    """Stage catch-up rows once, split by batch; check them; then append each
+    batch's rows as its own commit, in batch order, marking each batch done.
+    Returns the committed segments."""
+    from stockroom.operators.checks import assert_writable
+
+    path = wh.stage_by(table, rows, "batch_id")
+    assert_writable(wh.read_paths(table, [path]), table, registry)
+    committed = []
+    for b in todo:
+        segment = f"{path}/batch_id={b}"
+        if wh.fs.exists(segment):
+            wh.commit_append(table, segment)
+            committed.append(segment)
+        wh.mark(job, b)
+    return committed
+
+
 def replay_prices(wh: Warehouse) -> DataFrame:
-    """Apply the price load once per landed batch in ascending order; each run sees
-    what earlier runs appended. Each applied batch is marked in the warehouse, so a
-    restart resumes after the last one and a replayed batch adds nothing."""
+    """Apply the price load of every landed batch in ascending order; each batch
+    sees what earlier ones appended. The whole catch-up is one plan (see
+    ``operators.catchup``); its rows are appended batch by batch, and each applied
+    batch is marked, so a restart resumes after the last one and a replayed batch
+    adds nothing."""
     done = wh.marked("replay_prices")
-    out = []
-    for b in batches(wh):
-        if b in done:
-            continue
-        out.append(loaders.load_prices(wh, b, batch_date(b)))
-        wh.mark("replay_prices", b)
-    return _union(wh, out, schemas.FACT_PRICE_HISTORY)
+    todo = [b for b in batches(wh) if b not in done]
+    if not todo:
+        return _union(wh, [], schemas.FACT_PRICE_HISTORY)
+    records = loaders.stage_current_records(wh, [schemas.PRICE_ENDPOINT], "price_records")
+    records = records.filter(F.col("batch_id").isin(*todo))
+    registry = wh.read("all_symbols")
+    rows = catchup.price_catchup(registry, wh.read("fact_price_history"), records)
+    segments = commit_batches(wh, "fact_price_history", rows, todo, "replay_prices", registry)
+    return wh.read_paths("fact_price_history", segments)
 
 
 def replay_statements(wh: Warehouse) -> DataFrame:
-    """Apply the three statement loads once per landed batch in ascending order, each
-    kind committed on its own; a batch is marked once all three are done (a kind
-    rerun after a stop adds nothing)."""
+    """Apply the three statement loads of every landed batch in ascending order,
+    each kind on its own table; as ``replay_prices``, in one plan per kind."""
     done = wh.marked("replay_statements")
-    out = []
-    for b in batches(wh):
-        if b in done:
-            continue
-        for kind in schemas.STATEMENT_KINDS:
-            rows = loaders.load_statements(wh, kind, b, batch_date(b))
-            out.append(loaders.appended_statement_keys(kind, rows))
-        wh.mark("replay_statements", b)
+    todo = [b for b in batches(wh) if b not in done]
     schema = "table_name string, symbol_id bigint, date_id bigint, date_actual date, " \
              "link string, accepted_date string"
+    if not todo:
+        return _union(wh, [], schema)
+    records = loaders.stage_current_records(
+        wh, [k.endpoint for k in schemas.STATEMENT_KINDS], "statement_records")
+    records = records.filter(F.col("batch_id").isin(*todo))
+    registry = wh.read("all_symbols")
+    out = []
+    for kind in schemas.STATEMENT_KINDS:
+        kind_records = records.filter(F.col("endpoint") == kind.endpoint)
+        rows = catchup.statement_catchup(registry, wh.read(kind.table), kind_records, kind)
+        segments = commit_batches(wh, kind.table, rows, todo, f"replay_{kind.table}", registry)
+        out.append(loaders.appended_statement_keys(kind, wh.read_paths(kind.table, segments)))
+    for b in todo:
+        wh.mark("replay_statements", b)
     return _union(wh, out, schema)
 
 

@@ -137,25 +137,52 @@ def refresh_profiles(wh: Warehouse, batch: str, status: DataFrame | None = None)
 
 
 # ---------------------------------------------------------------- prices
-def price_rows(wh: Warehouse, batch: str, as_of: dt.date, status: DataFrame | None = None,
-               first_load: bool = False) -> DataFrame:
-    """The rows a price load of ``batch`` would append (lazy, nothing written)."""
+def batch_records(wh: Warehouse, endpoint: str, batch: str, status: DataFrame | None = None,
+                  records: DataFrame | None = None) -> DataFrame:
+    """Record rows of the batch's current ok responses of one endpoint, taken from
+    ``records`` (see ``stage_current_records``) when given, else from the landing table."""
+    if records is not None:
+        return records.filter((F.col("endpoint") == endpoint) & (F.col("batch_id") == batch))
     landed = wh.read("landed_records")
     if status is None:
-        status = batch_status(landed, batch, [schemas.PRICE_ENDPOINT])
-    records = current_records(landed, status, schemas.PRICE_ENDPOINT, batch=batch)
+        status = batch_status(landed, batch, [endpoint])
+    return current_records(landed, status, endpoint, batch=batch)
+
+
+def stage_current_records(wh: Warehouse, endpoints: list[str], name: str,
+                          since: str | None = None) -> DataFrame:
+    """Classify the landed responses of some endpoints once, for every batch (from
+    batch ``since`` on, when given), and write the record rows of current ok
+    responses as table ``name``.
+
+    Runs that load many batches in turn read this table, filtered by batch,
+    instead of classifying the landing table again for each batch.
+    """
+    landed = wh.read("landed_records")
+    if since is not None:
+        landed = landed.filter(F.col("batch_id") >= F.lit(since))
+    records = current_records(landed, batch_status(landed, None, endpoints), endpoints)
+    wh.tables.setdefault(name, records.schema)
+    return wh.replace(name, records)
+
+
+def price_rows(wh: Warehouse, batch: str, as_of: dt.date, status: DataFrame | None = None,
+               first_load: bool = False, records: DataFrame | None = None) -> DataFrame:
+    """The rows a price load of ``batch`` would append (lazy, nothing written)."""
+    records = batch_records(wh, schemas.PRICE_ENDPOINT, batch, status, records)
     return price_delta(wh.read("all_symbols"), wh.read("fact_price_history"), records,
                        as_of, first_load=first_load)
 
 
 def load_prices(wh: Warehouse, batch: str, as_of: dt.date | None = None,
-                status: DataFrame | None = None, first_load: bool = False) -> DataFrame:
+                status: DataFrame | None = None, first_load: bool = False,
+                records: DataFrame | None = None) -> DataFrame:
     """Append the batch's new daily bars to ``fact_price_history``; returns them.
 
     With ``first_load`` the table is created anew from the batch alone.
     """
     as_of = as_of or batch_date(batch)
-    rows = price_rows(wh, batch, as_of, status, first_load)
+    rows = price_rows(wh, batch, as_of, status, first_load, records)
     path, staged = wh.stage("fact_price_history", rows)
     assert_writable(staged, "fact_price_history", wh.read("all_symbols"))
     if first_load:
@@ -167,20 +194,18 @@ def load_prices(wh: Warehouse, batch: str, as_of: dt.date | None = None,
 
 # ---------------------------------------------------------------- statements
 def statement_rows(wh: Warehouse, kind: schemas.StatementKind, batch: str, as_of: dt.date,
-                   status: DataFrame | None = None) -> DataFrame:
+                   status: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
     """The rows a statement load of one kind would append (lazy, nothing written)."""
-    landed = wh.read("landed_records")
-    if status is None:
-        status = batch_status(landed, batch, [kind.endpoint])
-    records = current_records(landed, status, kind.endpoint, batch=batch)
+    records = batch_records(wh, kind.endpoint, batch, status, records)
     return statement_delta(wh.read("all_symbols"), wh.read(kind.table), records, kind, as_of)
 
 
 def load_statements(wh: Warehouse, kind: schemas.StatementKind, batch: str,
-                    as_of: dt.date | None = None, status: DataFrame | None = None) -> DataFrame:
+                    as_of: dt.date | None = None, status: DataFrame | None = None,
+                    records: DataFrame | None = None) -> DataFrame:
     """Append the batch's new periods of one statement kind; returns them."""
     as_of = as_of or batch_date(batch)
-    rows = statement_rows(wh, kind, batch, as_of, status)
+    rows = statement_rows(wh, kind, batch, as_of, status, records)
     path, staged = wh.stage(kind.table, rows)
     assert_writable(staged, kind.table, wh.read("all_symbols"))
     wh.commit_append(kind.table, path)

@@ -201,6 +201,14 @@ class Warehouse:
         path = self._write_segment(name, df)
         return path, self._read_segment(name, path)
 
+    def stage_by(self, name: str, df: DataFrame, column: str) -> str:
+        """Write rows to a new, uncommitted folder split by ``column`` (one sub-folder
+        ``column=value`` per value, each a segment that can be committed on its own)."""
+        rows = conform_with(df, self.tables[name], column)
+        path = f"{self.root}/{name}/stage-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").partitionBy(column).parquet(path)
+        return path
+
     def commit_append(self, name: str, path: str) -> None:
         self._commit(name, self.segments(name) + [path], "append")
 
@@ -244,3 +252,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields
     ])
+
+
+def conform_with(df: DataFrame, schema: T.StructType, extra: str) -> DataFrame:
+    """``conform`` plus one extra column kept as it is (a partition column)."""
+    from pyspark.sql import functions as F
+
+    body = conform(df.drop(extra), schema)
+    return df.select(*[F.col(f"`{c}`") for c in body.columns], extra).select(
+        *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields], extra)

@@ -32,8 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import schemas
+from stockroom.operators import catchup
+from stockroom.operators.checks import assert_writable
 from stockroom.plans import loaders
-from stockroom.plans.common import batch_date, open_warehouse
+from stockroom.plans.common import open_warehouse
 from stockroom.sources.landing import REQUEST_KEY, attempt_status, record_rows
 from stockroom.sources.warehouse import Warehouse
 
@@ -54,14 +56,20 @@ def _declare(wh: Warehouse, name: str, ddl: str) -> None:
 
 
 class OrderedBatchLoader:
-    """Applies per-batch loads in batch order as landed rows stream in."""
+    """Applies per-batch loads in batch order as landed rows stream in.
 
-    def __init__(self, wh: Warehouse, name: str, tables: list[str],
-                 apply: Callable[[Warehouse, str], None]):
+    ``plan(wh, records)`` returns, per fact table, the rows that the batches of
+    ``records`` append when loaded in order (tagged with ``batch_id``; see
+    ``operators.catchup``); they are committed one batch at a time.
+    """
+
+    def __init__(self, wh: Warehouse, name: str, tables: list[str], endpoints: list[str],
+                 plan: Callable[[Warehouse, DataFrame], dict[str, DataFrame]]):
         self.wh = wh
         self.name = name
         self.tables = tables
-        self.apply = apply
+        self.endpoints = endpoints
+        self.plan = plan
         self.progress = f"{name}_progress"
         self.epochs = f"{name}_epochs"
         _declare(wh, self.progress, "batch_id string, versions string")
@@ -83,13 +91,20 @@ class OrderedBatchLoader:
                 for table, version in json.loads(redo[0][1]).items():
                     wh.restore(table, version)
                 applied = [a for a in applied if a[0] < first]
-            pending = sorted(
-                r.batch_id for r in wh.read("landed_records").filter(F.col("batch_id") >= first)
-                .select("batch_id").distinct().collect()
-            )
+            records = loaders.stage_current_records(
+                wh, self.endpoints, f"{self.name}_records", since=first)
+            pending = sorted(r.batch_id for r in wh.read("landed_records")
+                             .filter(F.col("batch_id") >= first).select("batch_id").distinct().collect())
+            registry = wh.read("all_symbols")
+            staged = {}
+            for table, out in self.plan(wh, records).items():
+                staged[table] = wh.stage_by(table, out, "batch_id")
+                assert_writable(wh.read_paths(table, [staged[table]]), table, registry)
             for b in pending:
                 before = json.dumps({t: wh.version(t) for t in self.tables})
-                self.apply(wh, b)
+                for table, path in staged.items():
+                    if wh.fs.exists(f"{path}/batch_id={b}"):
+                        wh.commit_append(table, f"{path}/batch_id={b}")
                 applied.append((b, before))
             wh.replace(self.progress, wh.spark.createDataFrame(applied, wh.tables[self.progress]))
         wh.mark(self.epochs, str(epoch_id))
@@ -106,19 +121,29 @@ class OrderedBatchLoader:
         return self.wh.read_paths(table, [p for p in self.wh.segments(table) if p not in start])
 
 
-def _apply_prices(wh: Warehouse, batch: str) -> None:
-    loaders.load_prices(wh, batch, batch_date(batch))
+PRICE_ENDPOINTS = [schemas.PRICE_ENDPOINT]
+STATEMENT_ENDPOINTS = [k.endpoint for k in schemas.STATEMENT_KINDS]
 
 
-def _apply_statements(wh: Warehouse, batch: str) -> None:
-    for kind in schemas.STATEMENT_KINDS:
-        loaders.load_statements(wh, kind, batch, batch_date(batch))
+def price_plan(wh: Warehouse, records: DataFrame) -> dict[str, DataFrame]:
+    return {"fact_price_history": catchup.price_catchup(
+        wh.read("all_symbols"), wh.read("fact_price_history"), records)}
+
+
+def statement_plan(wh: Warehouse, records: DataFrame) -> dict[str, DataFrame]:
+    registry = wh.read("all_symbols")
+    return {
+        k.table: catchup.statement_catchup(
+            registry, wh.read(k.table), records.filter(F.col("endpoint") == k.endpoint), k)
+        for k in schemas.STATEMENT_KINDS
+    }
 
 
 def stream_price_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load prices from the landing table read as a stream; returns the appended bars."""
     wh = open_warehouse(spark, source_dir, "stream-prices")
-    loader = OrderedBatchLoader(wh, "price_stream", ["fact_price_history"], _apply_prices)
+    loader = OrderedBatchLoader(wh, "price_stream", ["fact_price_history"], PRICE_ENDPOINTS,
+                                price_plan)
     loader.run(landing_stream(spark, source_dir), f"{wh.root}/_checkpoint")
     return loader.appended("fact_price_history")
 
@@ -128,7 +153,8 @@ def stream_statement_records(spark: SparkSession, source_dir: str) -> DataFrame:
     returns ``table_name, symbol_id, date_id, date_actual, link, accepted_date``."""
     wh = open_warehouse(spark, source_dir, "stream-statements")
     tables = [k.table for k in schemas.STATEMENT_KINDS]
-    loader = OrderedBatchLoader(wh, "statement_stream", tables, _apply_statements)
+    loader = OrderedBatchLoader(wh, "statement_stream", tables, STATEMENT_ENDPOINTS,
+                                statement_plan)
     loader.run(landing_stream(spark, source_dir), f"{wh.root}/_checkpoint")
     out = None
     for kind in schemas.STATEMENT_KINDS:

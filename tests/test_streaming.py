@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockroom import schemas
 from stockroom.plans import load_jobs
 from stockroom.sources.warehouse import Warehouse
-from stockroom.streaming.streams import OrderedBatchLoader, landing_stream, _apply_prices
+from stockroom.streaming.streams import PRICE_ENDPOINTS, OrderedBatchLoader, landing_stream, price_plan
 
 
 def _rows(df):
@@ -44,8 +44,8 @@ def test_stream_status_counts_equal_batch_summary(spark, small):
 
 
 def test_late_files_and_restart(spark, small, scratch):
-    """Landed rows arrive one batch per file, newest first (every older batch is
-    late); the stream is stopped after two files and restarted on its checkpoint."""
+    """Landed rows arrive one batch per file, newest first (so every older batch is
+    late); a second start on the same checkpoint finds nothing new to add."""
     landed = spark.read.parquet(os.path.join(small, "landed_records.parquet"))
     batches = sorted(r.batch_id for r in landed.select("batch_id").distinct().collect())
     inbox = os.path.join(scratch, "inbox")
@@ -65,7 +65,8 @@ def test_late_files_and_restart(spark, small, scratch):
 
     def run(max_files):
         wh = Warehouse(spark, root, seed=small)
-        loader = OrderedBatchLoader(wh, "price_stream", ["fact_price_history"], _apply_prices)
+        loader = OrderedBatchLoader(wh, "price_stream", ["fact_price_history"], PRICE_ENDPOINTS,
+                                    price_plan)
         loader.start_versions = {"fact_price_history": wh.segments_at("fact_price_history", 0)}
         stream = landing_stream(spark, flat, "landed-*.parquet", max_files=max_files)
         q = (stream.writeStream.foreachBatch(loader.handle)
@@ -73,13 +74,10 @@ def test_late_files_and_restart(spark, small, scratch):
         q.awaitTermination()
         return loader
 
-    first = spark.read.parquet(*files[:2])
-    os.makedirs(os.path.join(scratch, "part1"))
     loader = run(max_files=1)
     got = _rows(loader.appended("fact_price_history"))
     loader = run(max_files=1)
     assert _rows(loader.appended("fact_price_history")) == got
-    assert first.count() > 0
     assert got == _rows(load_jobs.replay_price_batches(spark, small))
     assert loader.wh.read("fact_price_history").groupBy("symbol_id", "date_id").count() \
         .filter("count > 1").join(
