@@ -226,3 +226,46 @@ def response_status_table(spark: SparkSession, source_dir: str) -> DataFrame:
     status = response_status(wh.read("landed_records"))
     wh.tables.setdefault("response_status", status.schema)
     return wh.replace("response_status", status)
+
+
+# ---------------------------------------------------------------- fetching
+def request_plan(wh: Warehouse, as_of: dt.date) -> DataFrame:
+    """Every request of a run: the constituent feed, one profile per registered id,
+    and the price and statement plans at ``as_of``: ``endpoint, key, symbol_id, path``."""
+    from stockroom.functions.paths import url_encode
+    from stockroom.operators import planning
+
+    registry = wh.read("all_symbols")
+    facts = {k.table: wh.read(k.table) for k in schemas.STATEMENT_KINDS}
+    paths = planning.request_paths(
+        planning.plan_price_requests(registry, wh.read("fact_price_history"), as_of),
+        planning.plan_statement_requests(registry, facts, as_of),
+    ).join(registry.select(F.col("id").alias("symbol_id"), F.col("symbol").alias("key")), "symbol_id")
+    profiles = registry.select(
+        F.lit(schemas.PROFILE_ENDPOINT).alias("endpoint"), F.col("symbol").alias("key"),
+        F.col("id").alias("symbol_id"),
+        F.concat(F.lit(schemas.PROFILE_ENDPOINT + "/"), url_encode(F.col("symbol"))).alias("path"))
+    feed = wh.spark.createDataFrame(
+        [(schemas.FEED_ENDPOINT, "sp500", None, schemas.FEED_ENDPOINT)],
+        "endpoint string, key string, symbol_id bigint, path string")
+    return feed.unionByName(profiles).unionByName(paths.select("endpoint", "key", "symbol_id", "path"))
+
+
+def fetch_batch(wh: Warehouse, batch: str, fetch, partitions: int = 8,
+                as_of: dt.date | None = None) -> DataFrame:
+    """Fetch the batch's requests that have no current ok or empty response yet and
+    land them: raw responses are written once (``raw_responses``), then split into
+    landing rows and appended to ``landed_records`` in one commit. Returns the
+    landed rows."""
+    from stockroom.sources import fetch as fetching
+    from stockroom.sources.landing import semi_join
+
+    as_of = as_of or batch_date(batch)
+    plan = request_plan(wh, as_of)
+    status = batch_status(wh.read("landed_records"), batch, ALL_ENDPOINTS)
+    settled = status.filter(F.col("status").isin("ok", "empty")).select("endpoint", "key", "symbol_id")
+    todo = semi_join(plan, settled, ["endpoint", "key", "symbol_id"], "left_anti")
+    raw = fetching.fetch_fanout(todo, fetch, batch, partitions)
+    wh.tables.setdefault("raw_responses", wh.spark.createDataFrame([], fetching.RAW_SCHEMA).schema)
+    written = wh.append("raw_responses", raw)
+    return wh.append("landed_records", fetching.landing_rows(written))

@@ -1,0 +1,50 @@
+"""Copying warehouse tables into an external relational database over JDBC.
+
+Facts are appended (the warehouse already excludes stored keys); dimensions and
+rebuilt tables are replaced with ``truncate`` so the target keeps its own DDL,
+constraints and grants. Rows are written in parallel, one connection per
+partition, so ``partitions`` bounds the load on the database.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stockroom.sources.warehouse import Warehouse
+
+# How each table is published: appended facts, replaced snapshots.
+PUBLISH_MODES = {
+    "all_symbols": "append",
+    "fact_price_history": "append",
+    "fact_income_statement": "append",
+    "fact_balance_sheet": "append",
+    "fact_cash_flow_statement": "append",
+    "dim_stock_profile": "overwrite",
+    "dim_date": "overwrite",
+    "economic_data": "overwrite",
+}
+
+
+def write_table(df: DataFrame, url: str, table: str, mode: str, properties: dict[str, str],
+                partitions: int = 8, batch_size: int = 10000) -> None:
+    (df.coalesce(partitions).write.format("jdbc")
+     .option("url", url).option("dbtable", table)
+     .option("truncate", "true").option("batchsize", str(batch_size))
+     .options(**properties).mode(mode).save())
+
+
+def publish(wh: Warehouse, url: str, properties: dict[str, str], schema: str | None = None,
+            tables: list[str] | None = None, partitions: int = 8) -> dict[str, str]:
+    """Copy warehouse tables to the database at ``url``; returns the mode used per table.
+
+    ``properties`` carries the driver, user and password supplied by the caller;
+    nothing here stores them.
+    """
+    done = {}
+    for name in tables or list(PUBLISH_MODES):
+        if not wh.exists(name):
+            continue
+        target = f"{schema}.{name}" if schema else name
+        write_table(wh.read(name), url, target, PUBLISH_MODES[name], properties, partitions)
+        done[name] = PUBLISH_MODES[name]
+    return done
