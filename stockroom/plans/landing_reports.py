@@ -456,33 +456,33 @@ SELECT DISTINCT * FROM reasons WHERE reason IS NOT NULL
 # Typed bars of every current ok price response, one per response and date.
 STAGE_PRICE_BARS_SQL = _with_status("""
 r AS (
-  SELECT batch_id, symbol_id, key, fetched_at, seq, record,
-         CAST(json_extract_string(record, '$.date') AS DATE) AS d
+  SELECT batch_id, symbol_id, key, fetched_at, seq, record, jrecord,
+         TRY_CAST(json_extract_string(jrecord, '$.date') AS DATE) AS d
   FROM current_rows
   WHERE status = 'ok' AND endpoint = 'historical-price-full' AND seq IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY batch_id, key, symbol_id, fetched_at, d ORDER BY seq) = 1
 )
 SELECT batch_id, symbol_id, key AS symbol, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_id,
        d AS date_actual,
-       CAST(json_extract_string(record, '$.open') AS DOUBLE) AS open,
-       CAST(json_extract_string(record, '$.high') AS DOUBLE) AS high,
-       CAST(json_extract_string(record, '$.low') AS DOUBLE) AS low,
-       CAST(json_extract_string(record, '$.close') AS DOUBLE) AS close,
-       CAST(json_extract_string(record, '$.adjClose') AS DOUBLE) AS adj_close,
-       CAST(json_extract_string(record, '$.volume') AS DOUBLE) AS volume,
-       CAST(json_extract_string(record, '$.unadjustedVolume') AS DOUBLE) AS unadjusted_volume,
-       CAST(json_extract_string(record, '$.change') AS DOUBLE) AS change,
-       CAST(json_extract_string(record, '$.changePercent') AS DOUBLE) AS change_percent,
-       CAST(json_extract_string(record, '$.vwap') AS DOUBLE) AS vwap,
-       CAST(json_extract_string(record, '$.changeOverTime') AS DOUBLE) AS change_over_time,
-       json_extract_string(record, '$.label') AS label
+       TRY_CAST(json_extract_string(jrecord, '$.open') AS DOUBLE) AS open,
+       TRY_CAST(json_extract_string(jrecord, '$.high') AS DOUBLE) AS high,
+       TRY_CAST(json_extract_string(jrecord, '$.low') AS DOUBLE) AS low,
+       TRY_CAST(json_extract_string(jrecord, '$.close') AS DOUBLE) AS close,
+       TRY_CAST(json_extract_string(jrecord, '$.adjClose') AS DOUBLE) AS adj_close,
+       TRY_CAST(json_extract_string(jrecord, '$.volume') AS DOUBLE) AS volume,
+       TRY_CAST(json_extract_string(jrecord, '$.unadjustedVolume') AS DOUBLE) AS unadjusted_volume,
+       TRY_CAST(json_extract_string(jrecord, '$.change') AS DOUBLE) AS change,
+       TRY_CAST(json_extract_string(jrecord, '$.changePercent') AS DOUBLE) AS change_percent,
+       TRY_CAST(json_extract_string(jrecord, '$.vwap') AS DOUBLE) AS vwap,
+       TRY_CAST(json_extract_string(jrecord, '$.changeOverTime') AS DOUBLE) AS change_over_time,
+       json_extract_string(jrecord, '$.label') AS label
 FROM r
 """)
 
 # Bars of current ok price responses dated before the stored watermark of their symbol.
 LATE_PRICE_RECORDS_SQL = _with_status("""
 r AS (
-  SELECT DISTINCT batch_id, symbol_id, CAST(json_extract_string(record, '$.date') AS DATE) AS date_actual
+  SELECT DISTINCT batch_id, symbol_id, TRY_CAST(json_extract_string(jrecord, '$.date') AS DATE) AS date_actual
   FROM current_rows
   WHERE status = 'ok' AND endpoint = 'historical-price-full' AND seq IS NOT NULL
 ), w AS (SELECT symbol_id, max(date_actual) AS w FROM fact_price_history GROUP BY symbol_id)
@@ -500,7 +500,7 @@ ok AS (
   SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev FROM ok
 ), m AS (
   SELECT DISTINCT batch_id, symbol FROM (
-    SELECT batch_id, CASE WHEN json_valid(record) THEN json_extract_string(record, '$.symbol') END AS symbol
+    SELECT batch_id, CASE WHEN json_valid(record) THEN json_extract_string(jrecord, '$.symbol') END AS symbol
     FROM current_rows WHERE status = 'ok' AND endpoint = 'sp500_constituent' AND seq IS NOT NULL
   ) WHERE symbol IS NOT NULL
 )
@@ -515,9 +515,9 @@ WHERE NOT EXISTS (SELECT 1 FROM m n WHERE n.batch_id = p.batch_id AND n.symbol =
 # Statement periods delivered in more than one version, with the version kept.
 RESTATED_FILINGS_SQL = _with_status("""
 v AS (
-  SELECT DISTINCT endpoint, symbol_id, CAST(json_extract_string(record, '$.date') AS DATE) AS date_actual,
-         json_extract_string(record, '$.link') AS link,
-         json_extract_string(record, '$.acceptedDate') AS accepted_date
+  SELECT DISTINCT endpoint, symbol_id, TRY_CAST(json_extract_string(jrecord, '$.date') AS DATE) AS date_actual,
+         json_extract_string(jrecord, '$.link') AS link,
+         json_extract_string(jrecord, '$.acceptedDate') AS accepted_date
   FROM current_rows
   WHERE status = 'ok' AND seq IS NOT NULL
     AND endpoint IN ('income-statement', 'balance-sheet-statement', 'cash-flow-statement')

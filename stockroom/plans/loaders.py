@@ -267,11 +267,11 @@ def load_macro(wh: Warehouse, as_of: dt.date, start: dt.date = MACRO_START) -> D
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The batch '20240628' is the latest landed batch of the shared test tables.
 def _json_double(field: str) -> str:
-    return f"CAST(json_extract_string(record, '$.{field}') AS DOUBLE)"
+    return f"TRY_CAST(json_extract_string(jrecord, '$.{field}') AS DOUBLE)"
 
 
 def _json_bigint(field: str) -> str:
-    return f"CAST(round(CAST(json_extract_string(record, '$.{field}') AS DECIMAL(38,6))) AS BIGINT)"
+    return f"TRY_CAST(round(TRY_CAST(json_extract_string(jrecord, '$.{field}') AS DECIMAL(38,6))) AS BIGINT)"
 
 
 def _price_sql(first_load: bool) -> str:
@@ -282,7 +282,7 @@ def _price_sql(first_load: bool) -> str:
     measures = ",\n       ".join(f"{_json_double(camel_case(m))} AS {m}" for m in schemas.PRICE_MEASURES)
     return f"""WITH {RESPONSE_STATUS_CTES},
 recs AS (
-  SELECT symbol_id, key, seq, record, CAST(json_extract_string(record, '$.date') AS DATE) AS d
+  SELECT symbol_id, key, seq, record, jrecord, TRY_CAST(json_extract_string(jrecord, '$.date') AS DATE) AS d
   FROM current_rows
   WHERE status = 'ok' AND endpoint = 'historical-price-full' AND batch_id = '20240628'
     AND seq IS NOT NULL
@@ -327,15 +327,15 @@ def _statement_sql(kind: schemas.StatementKind) -> str:
         elif isinstance(t, T.DoubleType):
             cols.append(f"{_json_double(camel_case(name))} AS {name}")
         else:
-            cols.append(f"json_extract_string(record, '$.{camel_case(name)}') AS {name}")
+            cols.append(f"json_extract_string(jrecord, '$.{camel_case(name)}') AS {name}")
     body = ",\n       ".join(cols)
     return f"""WITH {RESPONSE_STATUS_CTES},
 recs AS (
-  SELECT symbol_id, key, fetched_at, seq, record,
-         CAST(json_extract_string(record, '$.date') AS DATE) AS d,
-         json_extract_string(record, '$.link') AS link,
-         json_extract_string(record, '$.acceptedDate') AS acc,
-         json_extract_string(record, '$.finalLink') AS fl
+  SELECT symbol_id, key, fetched_at, seq, record, jrecord,
+         TRY_CAST(json_extract_string(jrecord, '$.date') AS DATE) AS d,
+         json_extract_string(jrecord, '$.link') AS link,
+         json_extract_string(jrecord, '$.acceptedDate') AS acc,
+         json_extract_string(jrecord, '$.finalLink') AS fl
   FROM current_rows
   WHERE status = 'ok' AND endpoint = '{kind.endpoint}' AND batch_id = '20240628'
     AND seq IS NOT NULL
@@ -397,11 +397,11 @@ def _profile_sql() -> str:
         elif isinstance(t, T.DoubleType):
             new = _json_double(field)
         elif isinstance(t, T.BooleanType):
-            new = f"CAST(json_extract_string(record, '$.{field}') AS BOOLEAN)"
+            new = f"CAST(json_extract_string(jrecord, '$.{field}') AS BOOLEAN)"
         else:
-            new = f"json_extract_string(record, '$.{field}')"
+            new = f"json_extract_string(jrecord, '$.{field}')"
         cols.append(
-            f"CASE WHEN status = 'ok' AND json_extract_string(record, '$.symbol') = j.symbol "
+            f"CASE WHEN status = 'ok' AND json_extract_string(jrecord, '$.symbol') = j.symbol "
             f"THEN {new} WHEN status IS NULL OR status = 'failed' THEN p.{name} END AS {name}"
         )
     body = ",\n       ".join(cols)
@@ -414,13 +414,13 @@ resp AS (
   GROUP BY symbol_id
 ),
 firsts AS (
-  SELECT symbol_id, key, fetched_at, arg_min(record, seq) AS record
+  SELECT symbol_id, key, fetched_at, arg_min(jrecord, seq) AS jrecord
   FROM current_rows
   WHERE status = 'ok' AND endpoint = 'profile' AND batch_id = '20240628' AND seq IS NOT NULL
   GROUP BY ALL
 ),
 j AS (
-  SELECT s.id, s.symbol, r.status, f.record
+  SELECT s.id, s.symbol, r.status, f.jrecord
   FROM all_symbols s
   LEFT JOIN resp r ON r.symbol_id = s.id
   LEFT JOIN firsts f ON f.symbol_id = s.id AND f.key = r.key AND f.fetched_at = r.fetched_at
@@ -435,7 +435,7 @@ def _register_sql() -> str:
 
     return f"""WITH {RESPONSE_STATUS_CTES},
 feed AS (
-  SELECT seq, json_extract_string(record, '$.symbol') AS symbol FROM current_rows
+  SELECT seq, json_extract_string(jrecord, '$.symbol') AS symbol FROM current_rows
   WHERE status = 'ok' AND endpoint = 'sp500_constituent' AND batch_id = '20240628'
     AND seq IS NOT NULL
 ),

@@ -605,7 +605,7 @@ ok AS (
   SELECT 1 FROM response_status
   WHERE endpoint = 'sp500_constituent' AND batch_id = '20240628' AND status = 'ok'
 ), m AS (
-  SELECT DISTINCT CASE WHEN json_valid(record) THEN json_extract_string(record, '$.symbol') END AS symbol
+  SELECT DISTINCT CASE WHEN json_valid(record) THEN json_extract_string(jrecord, '$.symbol') END AS symbol
   FROM current_rows
   WHERE endpoint = 'sp500_constituent' AND batch_id = '20240628' AND status = 'ok'
     AND seq IS NOT NULL
@@ -618,7 +618,7 @@ WHERE EXISTS (SELECT 1 FROM ok)
 # One freshness line per registered id at the latest batch.
 SYMBOL_FRESHNESS_BOARD_SQL = _status_sql("""
 m AS (
-  SELECT DISTINCT CASE WHEN json_valid(record) THEN json_extract_string(record, '$.symbol') END AS symbol
+  SELECT DISTINCT CASE WHEN json_valid(record) THEN json_extract_string(jrecord, '$.symbol') END AS symbol
   FROM current_rows
   WHERE endpoint = 'sp500_constituent' AND batch_id = '20240628' AND status = 'ok'
     AND seq IS NOT NULL

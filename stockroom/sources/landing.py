@@ -197,7 +197,8 @@ response_status AS (
   ) WHERE rn = 1
 ),
 current_rows AS (
-  SELECT l.*, s.status FROM landed_distinct l
+  SELECT l.*, s.status, CASE WHEN json_valid(l.record) THEN l.record END AS jrecord
+  FROM landed_distinct l
   JOIN response_status s
     ON l.batch_id = s.batch_id AND l.endpoint = s.endpoint AND l.key = s.key
    AND l.symbol_id IS NOT DISTINCT FROM s.symbol_id AND l.fetched_at = s.fetched_at
