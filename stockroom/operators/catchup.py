@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stockroom import schemas
 from stockroom.functions.dates import DEFAULT_WATERMARK, periods_between, same_quarter
-from stockroom.operators.incremental import exclude_stored, response_bars
+from stockroom.operators.incremental import bars_by_symbol, exclude_stored
 from stockroom.operators.planning import FIRST_LOAD_PERIODS
 from stockroom.sources.landing import batch_date
 from stockroom.sources.payloads import parse_statements, statement_head
@@ -50,9 +50,8 @@ def price_catchup(registry: DataFrame, prices: DataFrame, records: DataFrame) ->
     """
     ids = registry.select(F.col("id").alias("symbol_id")).distinct()
     w0 = prices.groupBy("symbol_id").agg(F.max("date_actual").alias("w0"))
-    bars = response_bars(records).join(ids, "symbol_id").withColumn(
-        "as_of", batch_date(F.col("batch_id"))
-    ).filter(F.col("date_actual") <= F.col("as_of"))
+    bars = bars_by_symbol(records.join(ids, "symbol_id"), ["batch_id", "symbol_id"]).filter(
+        F.col("date_actual") <= batch_date(F.col("batch_id")))
     newest = bars.groupBy("symbol_id", "batch_id").agg(F.max("date_actual").alias("m"))
     earlier = Window.partitionBy("symbol_id").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -64,11 +63,7 @@ def price_catchup(registry: DataFrame, prices: DataFrame, records: DataFrame) ->
     kept = bars.join(marks, ["symbol_id", "batch_id"]).filter(
         F.col("date_actual") >= F.col("watermark"))
     measures = schemas.PRICE_MEASURES
-    per_batch = kept.groupBy("batch_id", "symbol_id", "date_id", "date_actual").agg(
-        F.min_by(F.struct(*measures), F.struct("key", "seq")).alias("v")
-    ).select("batch_id", "symbol_id", "date_id", "date_actual",
-             *[F.col(f"v.{m}").alias(m) for m in measures])
-    fresh = exclude_stored(per_batch, prices, KEY)
+    fresh = exclude_stored(kept.drop("watermark"), prices, KEY)
     return _first_batch_wins(fresh, KEY, ["date_actual", *measures])
 
 

@@ -17,7 +17,7 @@ def _rows(dfs):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_price_catchup_equals_sequential_loads(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     wh = open_warehouse(spark, path)
@@ -25,7 +25,7 @@ def test_price_catchup_equals_sequential_loads(spark, data_root, folder):
     assert _rows([load_jobs.replay_price_batches(spark, path)]) == _rows(sequential)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_statement_catchup_equals_sequential_loads(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     wh = open_warehouse(spark, path)
