@@ -21,6 +21,7 @@ from stockroom.sources.payloads import first_per_date, parse_bars, parse_stateme
 from stockroom.sources.warehouse import Warehouse
 
 RESPONSE = ATTEMPT_KEY
+STATEMENT_ENDPOINTS = [k.endpoint for k in schemas.STATEMENT_KINDS]
 
 
 def _landed(wh: Warehouse) -> DataFrame:
@@ -223,28 +224,43 @@ def infer_schema(records: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def infer_profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = open_warehouse(spark, source_dir)
-    landed = _landed(wh)
-    records = current_records(landed, response_status(landed), schemas.PROFILE_ENDPOINT)
-    return infer_schema(records, ["endpoint"]).drop("endpoint")
+TABLE_OF_ENDPOINT = {
+    schemas.PROFILE_ENDPOINT: "dim_stock_profile",
+    **{k.endpoint: k.table for k in schemas.STATEMENT_KINDS},
+}
 
 
-def infer_statement_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+def table_definitions(columns: DataFrame) -> DataFrame:
+    """One ``CREATE TABLE`` text per endpoint from inferred column rows
+    (``endpoint, column_name, sql_type, nullable``); columns in name order."""
+    table = F.coalesce(*[F.when(F.col("endpoint") == e, F.lit(t)) for e, t in TABLE_OF_ENDPOINT.items()])
+    line = F.concat(F.lit("  "), F.col("column_name"), F.lit(" "), F.col("sql_type"),
+                    F.when(~F.col("nullable"), F.lit(" NOT NULL")).otherwise(F.lit("")))
+    per = columns.select("endpoint", table.alias("table_name"), F.struct("column_name", line.alias("line")).alias("c"))
+    return per.groupBy("endpoint", "table_name").agg(F.sort_array(F.collect_list("c")).alias("cs")).select(
+        "endpoint", "table_name",
+        F.concat(F.lit("CREATE TABLE "), F.col("table_name"), F.lit(" (\n"),
+                 F.array_join(F.transform("cs", lambda c: c["line"]), ",\n"), F.lit("\n)")).alias("ddl"),
+    )
+
+
+def _inferred(spark: SparkSession, source_dir: str, endpoints: list[str]) -> DataFrame:
+    """Inferred columns of some endpoints; their table definitions are written to
+    ``inferred_table_definitions``."""
     wh = open_warehouse(spark, source_dir)
     landed = _landed(wh)
-    records = current_records(landed, response_status(landed),
-                              [k.endpoint for k in schemas.STATEMENT_KINDS])
-    return infer_schema(records, ["endpoint"])
+    columns = _keep(wh, "inferred_columns",
+                    infer_schema(current_records(landed, response_status(landed), endpoints), ["endpoint"]))
+    _keep(wh, "inferred_table_definitions", table_definitions(columns))
+    return columns
 
 
-def table_definition(table: str, columns: DataFrame) -> str:
-    """``CREATE TABLE`` text from inferred column rows (a few dozen rows, collected)."""
-    rows = columns.select("column_name", "sql_type", "nullable").collect()
-    body = ",\n".join(
-        f"  {r.column_name} {r.sql_type}{'' if r.nullable else ' NOT NULL'}" for r in rows
-    )
-    return f"CREATE TABLE {table} (\n{body}\n)"
+def infer_profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _inferred(spark, source_dir, [schemas.PROFILE_ENDPOINT]).drop("endpoint")
+
+
+def infer_statement_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _inferred(spark, source_dir, STATEMENT_ENDPOINTS)
 
 
 # ---------------------------------------------------------------- late bars
@@ -302,7 +318,6 @@ def feed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- restatements
-STATEMENT_ENDPOINTS = [k.endpoint for k in schemas.STATEMENT_KINDS]
 
 
 def restatements(landed: DataFrame, status: DataFrame) -> DataFrame:

@@ -229,18 +229,40 @@ def response_status_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- fetching
+PRICE_PLAN = "price_request_plan"
+STATEMENT_PLAN = "statement_request_plan"
+
+
+def write_plans(wh: Warehouse, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Plan the run's price and statement requests and write both plans as tables
+    (``price_request_plan``, ``statement_request_plan``) for the fetch job."""
+    from stockroom.operators import planning
+
+    registry = wh.read("all_symbols")
+    facts = {k.table: wh.read(k.table) for k in schemas.STATEMENT_KINDS}
+    prices = planning.plan_price_requests(registry, wh.read("fact_price_history"), as_of)
+    statements = planning.plan_statement_requests(registry, facts, as_of)
+    written = []
+    for name, plan in [(PRICE_PLAN, prices), (STATEMENT_PLAN, statements)]:
+        wh.tables.setdefault(name, plan.schema)
+        written.append(wh.replace(name, plan))
+    return written[0], written[1]
+
+
 def request_plan(wh: Warehouse, as_of: dt.date) -> DataFrame:
     """Every request of a run: the constituent feed, one profile per registered id,
-    and the price and statement plans at ``as_of``: ``endpoint, key, symbol_id, path``."""
+    and the written price and statement plans (planned now when absent):
+    ``endpoint, key, symbol_id, path``."""
     from stockroom.functions.paths import url_encode
     from stockroom.operators import planning
 
     registry = wh.read("all_symbols")
-    facts = {k.table: wh.read(k.table) for k in schemas.STATEMENT_KINDS}
-    paths = planning.request_paths(
-        planning.plan_price_requests(registry, wh.read("fact_price_history"), as_of),
-        planning.plan_statement_requests(registry, facts, as_of),
-    ).join(registry.select(F.col("id").alias("symbol_id"), F.col("symbol").alias("key")), "symbol_id")
+    if wh.exists(PRICE_PLAN) and wh.exists(STATEMENT_PLAN) and PRICE_PLAN in wh.tables:
+        prices, statements = wh.read(PRICE_PLAN), wh.read(STATEMENT_PLAN)
+    else:
+        prices, statements = write_plans(wh, as_of)
+    paths = planning.request_paths(prices, statements).join(
+        registry.select(F.col("id").alias("symbol_id"), F.col("symbol").alias("key")), "symbol_id")
     profiles = registry.select(
         F.lit(schemas.PROFILE_ENDPOINT).alias("endpoint"), F.col("symbol").alias("key"),
         F.col("id").alias("symbol_id"),

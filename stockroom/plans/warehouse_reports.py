@@ -54,22 +54,21 @@ def statement_plan(wh: Warehouse, as_of: dt.date) -> DataFrame:
     return planning.plan_statement_requests(wh.read("all_symbols"), _facts(wh), as_of)
 
 
-def _write_plan(wh: Warehouse, name: str, plan: DataFrame) -> DataFrame:
-    wh.tables.setdefault(name, plan.schema)
-    return wh.replace(name, plan)
-
-
 def plan_price_requests(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Write the price request plan as ``price_request_plan`` for the fetch job."""
+    """Write the run's request plans (read by the fetch job); returns the price plan."""
+    from stockroom.plans.load_jobs import write_plans
+
     wh = open_warehouse(spark, source_dir)
-    return _write_plan(wh, "price_request_plan", price_plan(wh, as_of_or_latest(wh, as_of)))
+    return write_plans(wh, as_of_or_latest(wh, as_of))[0]
 
 
 def plan_statement_requests(spark: SparkSession, source_dir: str,
                             as_of: dt.date | None = None) -> DataFrame:
-    """Write the statement request plan as ``statement_request_plan`` for the fetch job."""
+    """Write the run's request plans (read by the fetch job); returns the statement plan."""
+    from stockroom.plans.load_jobs import write_plans
+
     wh = open_warehouse(spark, source_dir)
-    return _write_plan(wh, "statement_request_plan", statement_plan(wh, as_of_or_latest(wh, as_of)))
+    return write_plans(wh, as_of_or_latest(wh, as_of))[1]
 
 
 # Registered ids a trial run of the statement planner is restricted to.
