@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from stockroom import schemas
 from stockroom.functions.dates import CALENDAR_DAYS, CALENDAR_START, calendar_columns
 from stockroom.operators.checks import IntegrityError, assert_writable, column_rules
-from stockroom.operators.incremental import price_delta, statement_delta
+from stockroom.operators.incremental import (
+    bars_by_symbol, price_delta, statement_delta, statement_heads,
+)
 from stockroom.operators.registry import new_symbols
 from stockroom.plans.common import batch_date, batch_status
 from stockroom.sources.landing import current_records
@@ -166,11 +168,20 @@ def stage_current_records(wh: Warehouse, endpoints: list[str], name: str,
     return wh.replace(name, records)
 
 
+def _scratch(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
+    """Write an intermediate result once and read it back (cuts the lineage, so the
+    plans after it do not parse the landing table again)."""
+    wh.tables[name] = df.schema
+    return wh.replace(name, df)
+
+
 def price_rows(wh: Warehouse, batch: str, as_of: dt.date, status: DataFrame | None = None,
                first_load: bool = False, records: DataFrame | None = None) -> DataFrame:
-    """The rows a price load of ``batch`` would append (lazy, nothing written)."""
+    """The rows a price load of ``batch`` would append (lazy after the batch's typed
+    bars are staged as ``batch_price_bars``)."""
     records = batch_records(wh, schemas.PRICE_ENDPOINT, batch, status, records)
-    return price_delta(wh.read("all_symbols"), wh.read("fact_price_history"), records,
+    bars = _scratch(wh, "batch_price_bars", bars_by_symbol(records, ["symbol_id"]))
+    return price_delta(wh.read("all_symbols"), wh.read("fact_price_history"), bars,
                        as_of, first_load=first_load)
 
 
@@ -195,9 +206,11 @@ def load_prices(wh: Warehouse, batch: str, as_of: dt.date | None = None,
 # ---------------------------------------------------------------- statements
 def statement_rows(wh: Warehouse, kind: schemas.StatementKind, batch: str, as_of: dt.date,
                    status: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
-    """The rows a statement load of one kind would append (lazy, nothing written)."""
+    """The rows a statement load of one kind would append (lazy after the batch's
+    statement headers are staged as ``batch_statement_heads``)."""
     records = batch_records(wh, kind.endpoint, batch, status, records)
-    return statement_delta(wh.read("all_symbols"), wh.read(kind.table), records, kind, as_of)
+    heads = _scratch(wh, "batch_statement_heads", statement_heads(records))
+    return statement_delta(wh.read("all_symbols"), wh.read(kind.table), heads, kind, as_of)
 
 
 def load_statements(wh: Warehouse, kind: schemas.StatementKind, batch: str,

@@ -30,12 +30,15 @@ def test_no_python_udf_or_cartesian(spark, small, job):
 
 def test_loader_filters_reach_the_scan(spark, small):
     from stockroom.plans.common import open_warehouse
-    from stockroom.plans.loaders import price_rows
-    import datetime as dt
+    from stockroom.plans.loaders import batch_records
+    from stockroom import schemas
 
     wh = open_warehouse(spark, small)
-    plan = _plan(price_rows(wh, "20240628", dt.date(2024, 6, 28)))
-    assert "PushedFilters: [IsNotNull(seq), In(endpoint" in plan or "EqualTo(batch_id,20240628)" in plan
+    df = batch_records(wh, schemas.PRICE_ENDPOINT, "20240628")
+    plan = _plan(df)
+    assert "PushedFilters: [IsNotNull(endpoint), IsNotNull(batch_id), EqualTo(endpoint," in plan
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "= 20240628)" in optimized
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
 
 
