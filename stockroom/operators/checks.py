@@ -93,6 +93,37 @@ def assert_writable(delta: DataFrame, table: str, registry: DataFrame | None) ->
         raise IntegrityError(f"{table}: {[(r.problem, r.detail) for r in bad]}")
 
 
+def guarded(delta: DataFrame, table: str, registry: DataFrame | None) -> DataFrame:
+    """The delta with its write checks inside the plan: writing it fails, before
+    anything is committed, if a key repeats, has a NULL part, or names an
+    unregistered symbol. Saves a separate checking job per write.
+
+    Each key group of a delta holds one row unless it is broken, so the window
+    count below never gathers a large group.
+    """
+    from pyspark.sql import Window
+
+    keys = schemas.KEYS[table]
+    cols = delta.columns
+    bad = None
+    for k in keys:
+        t = F.col(k).isNull()
+        bad = t if bad is None else bad | t
+    checked = delta.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    bad = bad | (F.col("__n") > 1)
+    ref = schemas.SYMBOL_REF.get(table)
+    message = F.concat(F.lit(f"{table}: repeated or NULL key "), key_text(keys))
+    if ref is not None and registry is not None:
+        ids = registry.select(F.col("id").alias(ref)).distinct().withColumn("__known", F.lit(True))
+        checked = checked.join(ids, ref, "left")
+        orphan = F.col(ref).isNotNull() & F.col("__known").isNull()
+        message = F.when(orphan, F.concat(F.lit(f"{table}: unregistered symbol_id "),
+                                           F.col(ref).cast("string"))).otherwise(message)
+        bad = bad | orphan
+    ok = F.when(bad, F.raise_error(message)).otherwise(F.lit(True))
+    return checked.filter(ok).select(*cols)
+
+
 def integrity_row(table: str, df: DataFrame, registry: DataFrame) -> DataFrame:
     """One health line: rows, repeated rows, duplicate and NULL keys, orphan rows.
 

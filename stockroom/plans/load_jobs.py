@@ -143,13 +143,12 @@ def rerun_adds_nothing(spark: SparkSession, source_dir: str, batch: str | None =
 # ---------------------------------------------------------------- replays
 def commit_batches(wh: Warehouse, table: str, rows: DataFrame, todo: list[str], job: str,
                    registry: DataFrame) -> list[str]:
-    """Stage catch-up rows once, split by batch; check them; then append each
-    batch's rows as its own commit, in batch order, marking each batch done.
+    """Stage catch-up rows once, split by batch and checked inside the write; then
+    append each batch's rows as its own commit, in batch order, marking each batch done.
     Returns the committed segments."""
-    from stockroom.operators.checks import assert_writable
+    from stockroom.operators.checks import guarded
 
-    path = wh.stage_by(table, rows, "batch_id")
-    assert_writable(wh.read_paths(table, [path]), table, registry)
+    path = wh.stage_by(table, guarded(rows, table, registry), "batch_id")
     committed = []
     for b in todo:
         segment = f"{path}/batch_id={b}"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockroom import schemas
 from stockroom.functions.dates import CALENDAR_DAYS, CALENDAR_START, calendar_columns
-from stockroom.operators.checks import IntegrityError, assert_writable, column_rules
+from stockroom.operators.checks import IntegrityError, column_rules
 from stockroom.operators.incremental import (
     bars_by_symbol, price_delta, statement_delta, statement_heads,
 )
@@ -71,8 +71,7 @@ def register_symbols(wh: Warehouse, batch: str, run_time: dt.datetime | None = N
     records = current_records(landed, status, schemas.FEED_ENDPOINT, batch=batch)
     feed = parse_constituents(records).select("seq", "symbol")
     registry = wh.read("all_symbols")
-    path, staged = wh.stage("all_symbols", new_symbols(feed, registry, run_time))
-    assert_writable(staged, "all_symbols", None)
+    path, staged = wh.stage_checked("all_symbols", new_symbols(feed, registry, run_time), None)
     wh.commit_append("all_symbols", path)
     return staged
 
@@ -127,8 +126,7 @@ def refresh_profiles(wh: Warehouse, batch: str, status: DataFrame | None = None)
     registry = wh.read("all_symbols")
     responses = profile_responses(landed, status, batch)
     snapshot = refreshed_profiles(registry, wh.read("dim_stock_profile"), responses)
-    path, staged = wh.stage("dim_stock_profile", snapshot)
-    assert_writable(staged, "dim_stock_profile", registry)
+    path, staged = wh.stage_checked("dim_stock_profile", snapshot, registry)
     wh.commit_replace("dim_stock_profile", path)
     report = registry.select("id", "symbol").join(
         responses.select(F.col("symbol_id").alias("id"), "status"), "id", "left"
@@ -194,8 +192,7 @@ def load_prices(wh: Warehouse, batch: str, as_of: dt.date | None = None,
     """
     as_of = as_of or batch_date(batch)
     rows = price_rows(wh, batch, as_of, status, first_load, records)
-    path, staged = wh.stage("fact_price_history", rows)
-    assert_writable(staged, "fact_price_history", wh.read("all_symbols"))
+    path, staged = wh.stage_checked("fact_price_history", rows, wh.read("all_symbols"))
     if first_load:
         wh.commit_replace("fact_price_history", path)
     else:
@@ -219,8 +216,7 @@ def load_statements(wh: Warehouse, kind: schemas.StatementKind, batch: str,
     """Append the batch's new periods of one statement kind; returns them."""
     as_of = as_of or batch_date(batch)
     rows = statement_rows(wh, kind, batch, as_of, status, records)
-    path, staged = wh.stage(kind.table, rows)
-    assert_writable(staged, kind.table, wh.read("all_symbols"))
+    path, staged = wh.stage_checked(kind.table, rows, wh.read("all_symbols"))
     wh.commit_append(kind.table, path)
     return staged
 
@@ -271,8 +267,7 @@ def macro_rows(observations: DataFrame, catalog: DataFrame, as_of: dt.date,
 def load_macro(wh: Warehouse, as_of: dt.date, start: dt.date = MACRO_START) -> DataFrame:
     """Rebuild ``economic_data`` as a whole; returns the new table."""
     rows = macro_rows(wh.read("macro_observations"), macro_catalog(wh.spark), as_of, start)
-    path, staged = wh.stage("economic_data", rows)
-    assert_writable(staged, "economic_data", None)
+    path, staged = wh.stage_checked("economic_data", rows, None)
     wh.commit_replace("economic_data", path)
     return staged
 

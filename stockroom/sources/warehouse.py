@@ -192,6 +192,19 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
+    def stage_checked(self, name: str, df: DataFrame, registry: DataFrame | None) -> tuple[str, DataFrame]:
+        """``stage`` with the table's key and reference checks run inside the write;
+        a violation fails the write with ``IntegrityError`` and nothing is committed."""
+        from stockroom.operators.checks import IntegrityError, guarded
+
+        try:
+            return self.stage(name, guarded(df, name, registry))
+        except Exception as ex:
+            text = str(ex)
+            if f"{name}: repeated or NULL key" in text or f"{name}: unregistered symbol_id" in text:
+                raise IntegrityError(text.splitlines()[0][:500]) from None
+            raise
+
     def stage(self, name: str, df: DataFrame) -> tuple[str, DataFrame]:
         """Write rows to a new, uncommitted segment; returns its path and its rows.
 

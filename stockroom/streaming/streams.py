@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from stockroom import schemas
 from stockroom.operators import catchup
-from stockroom.operators.checks import assert_writable
+from stockroom.operators.checks import guarded
 from stockroom.plans import loaders
 from stockroom.plans.common import open_warehouse
 from stockroom.sources.landing import REQUEST_KEY, attempt_status, record_rows
@@ -98,8 +98,7 @@ class OrderedBatchLoader:
             registry = wh.read("all_symbols")
             staged = {}
             for table, out in self.plan(wh, records).items():
-                staged[table] = wh.stage_by(table, out, "batch_id")
-                assert_writable(wh.read_paths(table, [staged[table]]), table, registry)
+                staged[table] = wh.stage_by(table, guarded(out, table, registry), "batch_id")
             for b in pending:
                 before = json.dumps({t: wh.version(t) for t in self.tables})
                 for table, path in staged.items():

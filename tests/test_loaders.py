@@ -260,3 +260,18 @@ def test_rerun_adds_nothing(spark, scratch):
     assert got["load_price_history"] == (1, 0)
     assert got["load_income_statements"] == (1, 0)
     assert all(second == 0 for _, second in got.values())
+
+
+def test_checked_write_refuses_and_commits_nothing(spark, scratch):
+    t = dt.datetime(2020, 1, 1)
+    wh = make_warehouse(spark, scratch, all_symbols=[(1, "AAA", t)],
+                        fact_price_history=[stored_bar(1, dt.date(2023, 5, 1))])
+    before = wh.version("fact_price_history")
+    orphan = spark.createDataFrame([stored_bar(5, dt.date(2023, 5, 2))], schemas.FACT_PRICE_HISTORY)
+    with pytest.raises(IntegrityError):
+        wh.stage_checked("fact_price_history", orphan, wh.read("all_symbols"))
+    twice = spark.createDataFrame([stored_bar(1, dt.date(2023, 5, 2))] * 2, schemas.FACT_PRICE_HISTORY)
+    with pytest.raises(IntegrityError):
+        wh.stage_checked("fact_price_history", twice, wh.read("all_symbols"))
+    assert wh.version("fact_price_history") == before
+    assert wh.read("fact_price_history").count() == 1
