@@ -116,28 +116,34 @@ def run_daily_batch(spark: SparkSession, source_dir: str, batch: str | None = No
     return daily_run(wh, _batch(wh, batch))
 
 
-def rerun_check(wh: Warehouse, batch: str) -> DataFrame:
-    """Run each appending loader twice on one batch: rows of the first and second runs."""
+def rerun_check(open_fresh, batch: str) -> DataFrame:
+    """Run each appending loader twice on one batch, each loader on its own fresh
+    warehouse over the given tables: rows of the first run and of the second."""
     as_of = batch_date(batch)
     steps = [
-        ("register_new_symbols", lambda: loaders.register_symbols(wh, batch)),
-        ("load_price_history", lambda: loaders.load_prices(wh, batch, as_of)),
-        ("load_income_statements", lambda: loaders.load_statements(wh, schemas.INCOME, batch, as_of)),
-        ("load_balance_sheets", lambda: loaders.load_statements(wh, schemas.BALANCE, batch, as_of)),
+        ("register_new_symbols", lambda wh: loaders.register_symbols(wh, batch)),
+        ("load_price_history", lambda wh: loaders.load_prices(wh, batch, as_of)),
+        ("load_income_statements", lambda wh: loaders.load_statements(wh, schemas.INCOME, batch, as_of)),
+        ("load_balance_sheets", lambda wh: loaders.load_statements(wh, schemas.BALANCE, batch, as_of)),
         ("load_cash_flow_statements",
-         lambda: loaders.load_statements(wh, schemas.CASH_FLOW, batch, as_of)),
+         lambda wh: loaders.load_statements(wh, schemas.CASH_FLOW, batch, as_of)),
     ]
     out = []
+    spark = None
     for name, step in steps:
-        first = step().count()
-        second = step().count()
+        wh = open_fresh()
+        spark = wh.spark
+        first = step(wh).count()
+        second = step(wh).count()
         out.append((name, first, second))
-    return wh.spark.createDataFrame(out, "loader string, first_run bigint, second_run bigint")
+    return spark.createDataFrame(out, "loader string, first_run bigint, second_run bigint")
 
 
 def rerun_adds_nothing(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
-    wh = open_warehouse(spark, source_dir)
-    return rerun_check(wh, _batch(wh, batch))
+    def fresh() -> Warehouse:
+        return open_warehouse(spark, source_dir, "rerun")
+
+    return rerun_check(fresh, batch or latest_batch(fresh()))
 
 
 # ---------------------------------------------------------------- replays

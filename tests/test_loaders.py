@@ -254,8 +254,13 @@ def test_rerun_adds_nothing(spark, scratch):
     rows = (_feed("AAA", "NEW")
             + landed(B, "historical-price-full", "AAA", 1, records=[bar("2023-05-12")])
             + landed(B, "income-statement", "AAA", 1, records=[filing("2022-12-31", "AAA", "x")]))
-    wh = make_warehouse(spark, scratch, all_symbols=[(1, "AAA", t)], landed_records=rows)
-    got = {r.loader: (r.first_run, r.second_run) for r in rerun_check(wh, B).collect()}
+    counter = iter(range(100))
+
+    def fresh():
+        return make_warehouse(spark, f"{scratch}/wh{next(counter)}",
+                              all_symbols=[(1, "AAA", t)], landed_records=rows)
+
+    got = {r.loader: (r.first_run, r.second_run) for r in rerun_check(fresh, B).collect()}
     assert got["register_new_symbols"] == (1, 0)
     assert got["load_price_history"] == (1, 0)
     assert got["load_income_statements"] == (1, 0)
