@@ -599,3 +599,66 @@ def _inferred_sql(endpoints: list[str], with_endpoint: bool) -> str:
 INFER_PROFILE_SCHEMA_SQL = _inferred_sql([schemas.PROFILE_ENDPOINT], False)
 # Inferred statement columns per statement endpoint.
 INFER_STATEMENT_SCHEMAS_SQL = _inferred_sql(STATEMENT_ENDPOINTS, True)
+
+
+def _conflicts_sql() -> str:
+    from pyspark.sql import types as T
+
+    from stockroom.functions.naming import camel_case
+
+    parts = []
+    for kind in schemas.STATEMENT_KINDS:
+        conv = []
+        diff = []
+        for name, t in kind.measures:
+            field = camel_case(name)
+            if isinstance(t, T.LongType):
+                conv.append(f"TRY_CAST(round(TRY_CAST(json_extract_string(jrecord, '$.{field}') "
+                            f"AS DECIMAL(38,6))) AS BIGINT) AS {name}")
+            else:
+                conv.append(f"TRY_CAST(json_extract_string(jrecord, '$.{field}') AS DOUBLE) AS {name}")
+            diff.append(f"CAST(r.{name} IS DISTINCT FROM s.{name} AS INTEGER)")
+        parts.append(f"""SELECT '{kind.table}' AS table_name, r.symbol_id, r.date_id, r.accepted_date,
+       CAST(max({' + '.join(diff)}) AS INTEGER) AS differing
+FROM (
+  SELECT symbol_id,
+         CAST(strftime(TRY_CAST(json_extract_string(jrecord, '$.date') AS DATE), '%Y%m%d') AS BIGINT)
+           AS date_id,
+         json_extract_string(jrecord, '$.acceptedDate') AS accepted_date,
+         {', '.join(conv)}
+  FROM (SELECT DISTINCT symbol_id, jrecord FROM current_rows
+        WHERE status = 'ok' AND seq IS NOT NULL AND endpoint = '{kind.endpoint}')
+) r
+JOIN (SELECT DISTINCT symbol_id, date_id, {', '.join(kind.measure_names)} FROM {kind.table}) s
+  ON r.symbol_id = s.symbol_id AND r.date_id = s.date_id
+GROUP BY ALL HAVING max({' + '.join(diff)}) > 0""")
+    return _with_status("keep AS (SELECT 1)\n" + "\nUNION ALL\n".join(parts))
+
+
+# Landed versions of stored periods whose measures differ from the stored row.
+STORED_RESTATEMENT_CONFLICTS_SQL = _conflicts_sql()
+
+
+def _drift_sql() -> str:
+    known = ", ".join(f"('{e}', '{c}')" for e, cols in ENDPOINT_COLUMNS.items() for c in cols)
+    return _with_status(f"""
+known(endpoint, stored_name) AS (VALUES {known}),
+fields AS (
+  SELECT DISTINCT r.batch_id, r.endpoint, r.key, r.symbol_id, r.fetched_at, r.seq, k.field
+  FROM (SELECT *, CAST(jrecord AS JSON) AS j FROM current_rows
+        WHERE status = 'ok' AND seq IS NOT NULL) r,
+       LATERAL (SELECT unnest(json_keys(r.j)) AS field) k
+), counted AS (
+  SELECT endpoint, field, ltrim(lower(regexp_replace(field, '([A-Z])', '_\\1', 'g')), '_') AS stored_name,
+         count(*) AS records
+  FROM fields GROUP BY ALL
+)
+SELECT c.endpoint, c.field, c.stored_name,
+       EXISTS (SELECT 1 FROM known k WHERE k.endpoint = c.endpoint AND k.stored_name = c.stored_name)
+         AS in_schema,
+       CAST(c.records AS BIGINT) AS records
+FROM counted c""")
+
+
+# Provider fields per endpoint against the stored columns.
+SCHEMA_DRIFT_REPORT_SQL = _drift_sql()

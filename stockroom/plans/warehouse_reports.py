@@ -648,3 +648,25 @@ SELECT 'fact_date_id' AS column_name,
             AND try_strptime(CAST(date_id AS VARCHAR), '%Y%m%d') IS NULL) AS BIGINT) AS too_long
 FROM k
 """
+
+
+def _calendar_rule_sql() -> str:
+    from stockroom.plans.loaders import BUILD_CALENDAR_SQL
+
+    rows = []
+    for f in schemas.DIM_DATE.fields:
+        n = f.name
+        long_ = schemas.DIM_DATE_LABEL_LENGTHS.get(n)
+        too_long = f"count(*) FILTER (WHERE length({n}) > {long_})" if long_ else "0"
+        rows.append(f"SELECT '{n}' AS column_name, CAST(count(*) FILTER (WHERE {n} IS NULL) AS BIGINT) "
+                    f"AS nulls, CAST({too_long} AS BIGINT) AS too_long FROM calendar")
+    body = "\nUNION ALL\n".join(rows)
+    return (f"WITH calendar AS ({BUILD_CALENDAR_SQL})\n{body}\n"
+            f"UNION ALL\nSELECT * FROM ({CALENDAR_FACT_KEYS_SQL})")
+
+
+# Column rules of an independently built calendar plus the fact date-key row.
+CALENDAR_RULE_CHECK_SQL = _calendar_rule_sql()
+
+# Distinct stored price rows.
+DEDUPE_STORED_PRICES_SQL = "SELECT DISTINCT * FROM fact_price_history"

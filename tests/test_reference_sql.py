@@ -66,6 +66,17 @@ CASES = {
                              warehouse_reports.DROPPED_CONSTITUENTS_SQL),
     "symbol_freshness_board": (warehouse_reports.symbol_freshness_board,
                                warehouse_reports.SYMBOL_FRESHNESS_BOARD_SQL),
+    "load_financial_statements": (load_jobs.load_financial_statements,
+                                  loaders.LOAD_FINANCIAL_STATEMENTS_SQL),
+    "build_calendar": (load_jobs.build_calendar, loaders.BUILD_CALENDAR_SQL),
+    "calendar_rule_check": (warehouse_reports.calendar_rule_check,
+                            warehouse_reports.CALENDAR_RULE_CHECK_SQL),
+    "dedupe_stored_prices": (warehouse_reports.dedupe_stored_prices,
+                             warehouse_reports.DEDUPE_STORED_PRICES_SQL),
+    "stored_restatement_conflicts": (landing_reports.stored_restatement_conflicts,
+                                     landing_reports.STORED_RESTATEMENT_CONFLICTS_SQL),
+    "schema_drift_report": (landing_reports.schema_drift_report,
+                            landing_reports.SCHEMA_DRIFT_REPORT_SQL),
 }
 
 
