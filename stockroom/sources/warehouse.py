@@ -177,7 +177,7 @@ class Warehouse:
         if schema is not None:
             df = conform(df, schema)
         path = f"{self.root}/{name}/seg-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        _clustered(df, name).write.mode("errorifexists").parquet(path)
         return path
 
     def _commit(self, name: str, segments: list[str], op: str) -> int:
@@ -219,7 +219,7 @@ class Warehouse:
         ``column=value`` per value, each a segment that can be committed on its own)."""
         rows = conform_with(df, self.tables[name], column)
         path = f"{self.root}/{name}/stage-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").partitionBy(column).parquet(path)
+        _clustered(rows, name).write.mode("errorifexists").partitionBy(column).parquet(path)
         return path
 
     def commit_append(self, name: str, path: str) -> None:
@@ -249,6 +249,13 @@ class Warehouse:
         return self.replace(name, self.spark.createDataFrame([], self.tables[name]))
 
 
+def _clustered(df: DataFrame, name: str) -> DataFrame:
+    """Sort each written file by the table's key (no shuffle), so Parquet min/max
+    statistics let later filters on symbol and date skip row groups."""
+    keys = schemas.KEYS.get(name)
+    return df.sortWithinPartitions(*keys) if keys else df
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Match columns by name and cast to the declared types; missing columns become NULL.
 
