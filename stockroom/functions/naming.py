@@ -41,3 +41,26 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
             raise ValueError(f"columns {seen[n]!r} and {old!r} both become {n!r}")
         seen[n] = old
     return df.toDF(*new)
+
+
+def flatten_records(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Turn nested struct columns into top-level columns named ``parent_child``;
+    arrays and maps stay whole. Refuses names that collide."""
+    from pyspark.sql import types as T
+
+    cols: list = []
+
+    def walk(prefix: list[str], dtype: T.StructType) -> None:
+        for f in dtype.fields:
+            path = prefix + [f.name]
+            if isinstance(f.dataType, T.StructType):
+                walk(path, f.dataType)
+            else:
+                ref = F.col(".".join(f"`{p}`" for p in path))
+                cols.append(ref.alias(sep.join(path)))
+
+    walk([], df.schema)
+    out = df.select(*cols)
+    if len(set(out.columns)) != len(out.columns):
+        raise ValueError(f"flattened names collide: {out.columns}")
+    return out

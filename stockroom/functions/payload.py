@@ -43,3 +43,8 @@ def whole_number(value: Column) -> Column:
     not fit a bigint become NULL instead of failing the whole job.
     """
     return F.round(value, 0).try_cast("bigint")
+
+
+def payload_size(body: Column) -> Column:
+    """Number of elements of a JSON array body, or of keys of a JSON object body."""
+    return F.coalesce(F.json_array_length(body), F.size(F.json_object_keys(body)))

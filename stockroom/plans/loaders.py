@@ -21,7 +21,7 @@ from stockroom.operators.incremental import (
 from stockroom.operators.registry import new_symbols
 from stockroom.plans.common import batch_date, batch_status
 from stockroom.sources.landing import current_records
-from stockroom.sources.payloads import parse_constituents, parse_profiles
+from stockroom.sources.payloads import drop_empty_profiles, parse_constituents, parse_profiles
 from stockroom.sources.warehouse import Warehouse
 
 
@@ -90,7 +90,7 @@ def profile_responses(landed: DataFrame, status: DataFrame, batch: str) -> DataF
     first = records.groupBy("symbol_id", "key", "fetched_at").agg(
         F.min_by("record", "seq").alias("record")
     )
-    parsed = parse_profiles(first)
+    parsed = drop_empty_profiles(parse_profiles(first))
     return responses.join(parsed, ["symbol_id", "key", "fetched_at"], "left")
 
 

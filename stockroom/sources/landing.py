@@ -33,15 +33,6 @@ ATTEMPT_KEY = REQUEST_KEY + ["fetched_at"]
 STATUSES = ("ok", "empty", "failed")
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Join condition equating ``cols`` with NULL equal to NULL (the feed has no symbol_id)."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def semi_join(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "left_semi") -> DataFrame:
     """Semi or anti join on ``cols`` with NULL-safe equality."""
     k = keys.select(*[F.col(c).alias(f"__k_{c}") for c in cols])
@@ -145,14 +136,6 @@ def current_records(landed: DataFrame, status: DataFrame, endpoints: list[str] |
     return semi_join(rows, wanted.select(*ATTEMPT_KEY), ATTEMPT_KEY)
 
 
-def current_responses(status: DataFrame, endpoint: str, batch: str | None = None) -> DataFrame:
-    """Current responses of one endpoint (optionally one batch) with their status."""
-    out = status.filter(F.col("endpoint") == F.lit(endpoint))
-    if batch is not None:
-        out = out.filter(F.col("batch_id") == F.lit(batch))
-    return out
-
-
 def compact(landed: DataFrame, status: DataFrame) -> DataFrame:
     """Distinct landed rows that belong to a current response; all columns unchanged."""
     cols = [f.name for f in schemas.LANDED_RECORDS.fields]

@@ -119,10 +119,6 @@ def parse_statements(records: DataFrame, kind: schemas.StatementKind) -> DataFra
     return parsed.select(*keep, d.alias("date_actual"), date_key(d).alias("date_id"), *typed)
 
 
-def stored_measures(kind: schemas.StatementKind) -> list[str]:
-    return kind.measure_names
-
-
 # ---------------------------------------------------------------- profiles
 PROFILE_JSON = _json_schema([("symbol", T.StringType())] + schemas.PROFILE_FIELDS)
 
@@ -137,6 +133,11 @@ def parse_profiles(records: DataFrame) -> DataFrame:
     )
 
 
+def drop_empty_profiles(profiles: DataFrame) -> DataFrame:
+    """Profile rows whose record names no symbol carry nothing to store."""
+    return profiles.filter(F.col("rec_symbol").isNotNull())
+
+
 # ---------------------------------------------------------------- feed
 def parse_constituents(records: DataFrame) -> DataFrame:
     """Constituent feed records to their ``symbol`` (exact text, possibly NULL)."""

@@ -171,6 +171,13 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def sql(self, query: str, tables: list[str] | None = None) -> DataFrame:
+        """Run Spark SQL over warehouse tables, each registered as a temporary view
+        under its own name (all known tables when ``tables`` is not given)."""
+        for name in tables or [t for t in self.tables if self.exists(t)]:
+            self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     # -- writes ---------------------------------------------------------------
     def _write_segment(self, name: str, df: DataFrame) -> str:
         schema = self.tables.get(name)

@@ -168,3 +168,34 @@ def test_json_shapes(spark):
     got = [(r[0], r[1]) for r in df.select(is_empty_body(F.col("r")), is_json_object(F.col("r"))).collect()]
     assert got == [(True, False), (True, True), (True, True), (False, True), (False, False),
                    (False, True), (False, False), (False, False)]
+
+
+def test_flatten_records(spark):
+    from stockroom.functions.naming import flatten_records
+
+    df = spark.createDataFrame(
+        [(1, (2, (3, "x")), [1, 2])],
+        "id int, a struct<b:int, c:struct<d:int, e:string>>, arr array<int>")
+    out = flatten_records(df)
+    assert out.columns == ["id", "a_b", "a_c_d", "a_c_e", "arr"]
+    assert tuple(out.first()) == (1, 2, 3, "x", [1, 2])
+
+
+def test_payload_size(spark):
+    from stockroom.functions.payload import payload_size
+
+    df = spark.createDataFrame([("[1,2,3]",), ('{"a":1,"b":2}',), ("[]",), ("x",)], "b string")
+    assert [r[0] for r in df.select(payload_size(F.col("b"))).collect()] == [3, 2, 0, None]
+
+
+def test_warehouse_sql(spark, scratch):
+    import datetime as dt
+
+    from stockroom.sources.warehouse import Warehouse
+    from stockroom import schemas
+
+    wh = Warehouse(spark, scratch)
+    wh.append("all_symbols", spark.createDataFrame(
+        [(1, "AAA", dt.datetime(2020, 1, 1)), (2, "BBB", dt.datetime(2020, 1, 1))], schemas.ALL_SYMBOLS))
+    got = wh.sql("SELECT max(id) AS m FROM all_symbols", ["all_symbols"]).first().m
+    assert got == 2
