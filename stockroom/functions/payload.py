@@ -16,11 +16,6 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def field_names(text: Column) -> Column:
-    """Top-level field names of a JSON object (NULL for anything else)."""
-    return F.json_object_keys(text)
-
-
 def is_empty_body(text: Column) -> Column:
     """An empty provider answer: ``[]``, ``{}`` or an object whose ``historical`` array is empty."""
     empty_array = F.json_array_length(text) == 0

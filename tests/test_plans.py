@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from stockroom.plans import landing_reports, load_jobs, warehouse_reports
+from stockroom.plans import landing_reports, warehouse_reports
 
 
 def _plan(df):
