@@ -48,3 +48,16 @@ def publish(wh: Warehouse, url: str, properties: dict[str, str], schema: str | N
         write_table(wh.read(name), url, target, PUBLISH_MODES[name], properties, partitions)
         done[name] = PUBLISH_MODES[name]
     return done
+
+
+def read_table(spark, url: str, table: str, properties: dict[str, str],
+               partition_column: str | None = None, lower: int | None = None,
+               upper: int | None = None, partitions: int = 8) -> DataFrame:
+    """Read a database table over JDBC; with a numeric ``partition_column`` and its
+    bounds the read is split into ``partitions`` parallel range queries."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**properties)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower)).option("upperBound", str(upper))
+                  .option("numPartitions", str(partitions)))
+    return reader.load()
