@@ -249,6 +249,14 @@ class Warehouse:
         self._commit(name, [path], "replace")
         return self._read_segment(name, path)
 
+    def compact(self, name: str, files: int | None = None) -> DataFrame:
+        """Rewrite a table that has grown many small appended segments as one segment
+        (optionally ``files`` files), in one atomic replace; rows are unchanged."""
+        df = self.read(name)
+        if files:
+            df = df.repartition(files, *schemas.KEYS.get(name, []))
+        return self.replace(name, df)
+
     def create_empty(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Drop any content and create the table empty with its declared schema."""
         if schema is not None:
