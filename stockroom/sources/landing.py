@@ -127,13 +127,14 @@ def current_records(landed: DataFrame, status: DataFrame, endpoints: list[str] |
     cond = F.col("endpoint").isin(*endpoints) & F.col("seq").isNotNull()
     if batch is not None:
         cond = cond & (F.col("batch_id") == F.lit(batch))
-    rows = spread(landed.filter(cond)).select(*ATTEMPT_KEY, "seq", "record").distinct()
-    if not every_version:
-        rows = rows.filter(F.col("record").isNotNull())
     wanted = status.filter(F.col("endpoint").isin(*endpoints) & F.col("status").isin(*statuses))
     if batch is not None:
         wanted = wanted.filter(F.col("batch_id") == F.lit(batch))
-    return semi_join(rows, wanted.select(*ATTEMPT_KEY), ATTEMPT_KEY)
+    rows = spread(landed.filter(cond)).select(*ATTEMPT_KEY, "seq", "record")
+    rows = semi_join(rows, wanted.select(*ATTEMPT_KEY), ATTEMPT_KEY).distinct()
+    if not every_version:
+        rows = rows.filter(F.col("record").isNotNull())
+    return rows
 
 
 def compact(landed: DataFrame, status: DataFrame) -> DataFrame:
