@@ -100,14 +100,22 @@ def attempt_status(rows: DataFrame) -> DataFrame:
 
 
 def response_status(landed: DataFrame) -> DataFrame:
-    """One row per request: its current response, status, record count and number of attempts."""
+    """One row per request: its current response, status, record count and number of attempts.
+
+    The status travels as a small integer through the per-request aggregation, so
+    every aggregate is fixed-width and Spark can hash-aggregate.
+    """
     attempts = attempt_status(record_rows(landed))
-    current = attempts.groupBy(*REQUEST_KEY).agg(
-        F.max_by(F.struct("fetched_at", "status", "records"), "fetched_at").alias("c"),
+    code = F.when(F.col("status") == "ok", 0).when(F.col("status") == "empty", 1).otherwise(2)
+    current = attempts.withColumn("code", code).groupBy(*REQUEST_KEY).agg(
+        F.max("fetched_at").alias("fetched_at"),
+        F.max_by("code", "fetched_at").alias("code"),
+        F.max_by("records", "fetched_at").alias("records"),
         F.count(F.lit(1)).alias("attempts"),
     )
+    status = F.element_at(F.array(*[F.lit(x) for x in STATUSES]), F.col("code") + 1)
     return current.select(
-        *REQUEST_KEY, "c.fetched_at", "c.status", "c.records",
+        *REQUEST_KEY, "fetched_at", status.alias("status"), F.col("records").cast("bigint"),
         F.col("attempts").cast("bigint").alias("attempts"),
     )
 
