@@ -33,6 +33,7 @@ def date_key(d: Column) -> Column:
 
 
 def iso_date(d: Column) -> Column:
+    """A date as ``yyyy-mm-dd`` text."""
     return F.date_format(d, "yyyy-MM-dd")
 
 
@@ -47,6 +48,7 @@ def periods_between(d: Column, as_of: Column) -> Column:
 
 
 def in_calendar(d: Column) -> Column:
+    """True for dates inside the date dimension's range."""
     return d.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
 
 

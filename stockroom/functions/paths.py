@@ -26,6 +26,7 @@ def url_encode(text: Column) -> Column:
 
 
 def price_request_path(symbol: Column, date_from: Column, date_to: Column) -> Column:
+    """Path of a price request: symbol and inclusive date range."""
     return F.concat(
         F.lit("historical-price-full/"), url_encode(symbol),
         F.lit("?from="), iso_date(date_from), F.lit("&to="), iso_date(date_to),
@@ -33,6 +34,7 @@ def price_request_path(symbol: Column, date_from: Column, date_to: Column) -> Co
 
 
 def statement_request_path(endpoint: Column, symbol: Column, n_periods: Column) -> Column:
+    """Path of a statement request: symbol and number of quarterly periods."""
     return F.concat(
         endpoint, F.lit("/"), url_encode(symbol),
         F.lit("?period=quarter&limit="), n_periods.cast("string"),

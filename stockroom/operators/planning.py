@@ -58,6 +58,7 @@ def plan_statement_kind(registry: DataFrame, facts: DataFrame, kind: schemas.Sta
 
 def plan_statement_requests(registry: DataFrame, facts: dict[str, DataFrame],
                             as_of: dt.date) -> DataFrame:
+    """Statement requests of all three kinds at ``as_of``."""
     out = None
     for kind in schemas.STATEMENT_KINDS:
         part = plan_statement_kind(registry, facts[kind.table], kind, as_of)

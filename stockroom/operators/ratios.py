@@ -56,6 +56,7 @@ def quarter_figures(income: DataFrame, balance: DataFrame, cash_flow: DataFrame)
 
 
 def ratio_columns() -> list[Column]:
+    """The ratio expressions, over columns named as in ``FLOWS`` and ``LEVELS``."""
     c = F.col
     return [
         ratio(c("gross_profit"), c("revenue")).alias("gross_margin"),

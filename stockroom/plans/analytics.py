@@ -22,6 +22,7 @@ def latest_values(economic: DataFrame) -> DataFrame:
 
 
 def macro_latest_values(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Latest non-NULL value of each catalogued macro metric as of a date."""
     wh = open_warehouse(spark, source_dir)
     as_of = as_of_or_latest(wh, as_of)
     rows = loaders.macro_rows(wh.read("macro_observations"), loaders.macro_catalog(spark), as_of)
@@ -47,6 +48,7 @@ def revisions(observations: DataFrame) -> DataFrame:
 
 
 def macro_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Macro observations revised after first publication, with first and latest values."""
     return revisions(open_warehouse(spark, source_dir).read("macro_observations"))
 
 
@@ -64,6 +66,7 @@ def coverage(observations: DataFrame) -> DataFrame:
 
 
 def macro_series_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Span and completeness of each macro series, counting each date's latest vintage."""
     return coverage(open_warehouse(spark, source_dir).read("macro_observations"))
 
 
@@ -77,16 +80,19 @@ def _figures(spark: SparkSession, source_dir: str):
 
 
 def quarterly_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Financial ratios per symbol and fiscal quarter from the stored statements."""
     figures, registry = _figures(spark, source_dir)
     return ratios.quarterly_ratios(figures, registry)
 
 
 def annual_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Financial ratios per symbol and fiscal year (flows of four quarters, levels at year end)."""
     figures, registry = _figures(spark, source_dir)
     return ratios.annual_ratios(figures, registry)
 
 
 def ttm_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing-twelve-month financial ratios per symbol and period end."""
     figures, registry = _figures(spark, source_dir)
     return ratios.ttm_ratios(figures, registry)
 

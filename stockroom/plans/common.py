@@ -50,6 +50,7 @@ def batch_status(landed: DataFrame, batch: str | None, endpoints: list[str]) ->
 
 
 def as_of_or_latest(wh: Warehouse, as_of: dt.date | None) -> dt.date:
+    """The given as-of date, or the date of the latest landed batch."""
     return as_of if as_of is not None else batch_date(latest_batch(wh))
 
 

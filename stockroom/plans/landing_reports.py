@@ -42,6 +42,7 @@ def compact_landing(wh: Warehouse) -> DataFrame:
 
 
 def compact_landed_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the landing table with the distinct rows of current responses."""
     return compact_landing(open_warehouse(spark, source_dir))
 
 
@@ -78,6 +79,7 @@ def landing_summary(landed: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def batch_landing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch and endpoint: responses by status, records, retries, late landings and copies."""
     wh = open_warehouse(spark, source_dir)
     landed = _landed(wh)
     return landing_summary(landed, response_status(landed))
@@ -108,6 +110,7 @@ def quarantine(landed: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed records that cannot be loaded, each with a reason, written to their own table."""
     wh = open_warehouse(spark, source_dir)
     landed = _landed(wh)
     return _keep(wh, "quarantined_records", quarantine(landed, response_status(landed)))
@@ -125,6 +128,7 @@ def staged_bars(landed: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def stage_price_bars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed bars of every current ok price response, written as a staging table."""
     wh = open_warehouse(spark, source_dir)
     landed = _landed(wh)
     return _keep(wh, "staged_price_bars", staged_bars(landed, response_status(landed)))
@@ -182,6 +186,7 @@ def drift(landed: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provider field names per endpoint against the stored columns."""
     wh = open_warehouse(spark, source_dir)
     landed = _landed(wh)
     return drift(landed, response_status(landed))
@@ -256,10 +261,12 @@ def _inferred(spark: SparkSession, source_dir: str, endpoints: list[str]) -> Dat
 
 
 def infer_profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column definitions inferred from every current ok profile record."""
     return _inferred(spark, source_dir, [schemas.PROFILE_ENDPOINT]).drop("endpoint")
 
 
 def infer_statement_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column definitions per statement kind inferred from every current ok statement record."""
     return _inferred(spark, source_dir, STATEMENT_ENDPOINTS)
 
 
@@ -276,6 +283,7 @@ def late_bars(landed: DataFrame, status: DataFrame, prices: DataFrame) -> DataFr
 
 
 def late_price_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed bars older than their symbol's stored watermark (corrections the loader ignores)."""
     wh = open_warehouse(spark, source_dir)
     landed = _landed(wh)
     return late_bars(landed, response_status(landed), wh.read("fact_price_history"))
@@ -312,6 +320,7 @@ def membership_changes(landed: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def feed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Symbols entering or leaving the constituent feed between consecutive ok feeds."""
     wh = open_warehouse(spark, source_dir)
     landed = _landed(wh)
     return membership_changes(landed, response_status(landed))
@@ -335,6 +344,7 @@ def restatements(landed: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def restated_filings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement periods landed in more than one version, with the version the loaders keep."""
     wh = open_warehouse(spark, source_dir)
     landed = _landed(wh)
     return restatements(landed, response_status(landed))
@@ -366,6 +376,7 @@ def restatement_conflicts(landed: DataFrame, status: DataFrame,
 
 
 def stored_restatement_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed versions of stored periods whose figures differ from the stored row."""
     wh = open_warehouse(spark, source_dir)
     landed = _landed(wh)
     stored = {k.table: wh.read(k.table) for k in schemas.STATEMENT_KINDS}
@@ -383,6 +394,7 @@ def distinct_requests(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def distinct_keys_per_endpoint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch and endpoint: rows and an estimate of distinct requests."""
     return distinct_requests(open_warehouse(spark, source_dir).read("landed_records"))
 
 
@@ -400,6 +412,7 @@ def heavy_hitters(landed: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def heavy_hitter_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Request keys holding more than 1% of the landing table, with their row counts."""
     return heavy_hitters(open_warehouse(spark, source_dir).read("landed_records"))
 
 

@@ -29,49 +29,64 @@ def _batch(wh: Warehouse, batch: str | None) -> str:
 
 def register_new_symbols(spark: SparkSession, source_dir: str, batch: str | None = None,
                          run_time: dt.datetime | None = None) -> DataFrame:
+    """Register the batch's new index constituents under consecutive ids in feed order; returns the
+    added registry rows."""
     wh = open_warehouse(spark, source_dir)
     return loaders.register_symbols(wh, _batch(wh, batch), run_time)
 
 
 def refresh_profiles(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Replace the profile snapshot from the batch's profile responses, keeping stored rows where
+    the fetch failed; returns the new snapshot."""
     wh = open_warehouse(spark, source_dir)
     return loaders.refresh_profiles(wh, _batch(wh, batch))
 
 
 def load_price_history(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Append the batch's new daily bars, per symbol from its stored watermark to the batch date;
+    returns the appended bars."""
     wh = open_warehouse(spark, source_dir)
     return loaders.load_prices(wh, _batch(wh, batch))
 
 
 def first_load_prices(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Bootstrap the price history from one batch into an empty table (every id asked from
+    1900-01-01); returns the rows written."""
     wh = open_warehouse(spark, source_dir)
     return loaders.load_prices(wh, _batch(wh, batch), first_load=True)
 
 
 def load_income_statements(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Append the batch's new quarterly income statements; returns the appended rows."""
     wh = open_warehouse(spark, source_dir)
     return loaders.load_statements(wh, schemas.INCOME, _batch(wh, batch))
 
 
 def load_balance_sheets(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Append the batch's new quarterly balance sheets; returns the appended rows."""
     wh = open_warehouse(spark, source_dir)
     return loaders.load_statements(wh, schemas.BALANCE, _batch(wh, batch))
 
 
 def load_cash_flow_statements(spark: SparkSession, source_dir: str,
                               batch: str | None = None) -> DataFrame:
+    """Append the batch's new quarterly cash-flow statements; returns the appended rows."""
     wh = open_warehouse(spark, source_dir)
     return loaders.load_statements(wh, schemas.CASH_FLOW, _batch(wh, batch))
 
 
 def load_financial_statements(spark: SparkSession, source_dir: str,
                               batch: str | None = None) -> DataFrame:
+    """Load the three statement kinds of one batch, each committed before the next; returns the
+    appended keys of all three."""
     wh = open_warehouse(spark, source_dir)
     return loaders.load_all_statements(wh, _batch(wh, batch))
 
 
 def load_macro_series(spark: SparkSession, source_dir: str,
                       as_of: dt.date | None = None) -> DataFrame:
+    """Rebuild economic_data from the catalogued macro series as known at the as-of date; returns
+    the new table."""
     wh = open_warehouse(spark, source_dir)
     as_of = as_of or batch_date(latest_batch(wh))
     return loaders.load_macro(wh, as_of)
@@ -112,6 +127,7 @@ def daily_run(wh: Warehouse, batch: str, run_time: dt.datetime | None = None) ->
 
 
 def run_daily_batch(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Run the whole daily load for one batch and report rows written per table."""
     wh = open_warehouse(spark, source_dir)
     return daily_run(wh, _batch(wh, batch))
 
@@ -140,6 +156,8 @@ def rerun_check(open_fresh, batch: str) -> DataFrame:
 
 
 def rerun_adds_nothing(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Idempotence check: each appending loader run twice on one batch, the second run adding
+    nothing."""
     def fresh() -> Warehouse:
         return open_warehouse(spark, source_dir, "rerun")
 
@@ -217,10 +235,13 @@ def _union(wh: Warehouse, parts: list[DataFrame], schema) -> DataFrame:
 
 
 def replay_price_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catch up on every landed batch in order for prices; returns every appended bar."""
     return replay_prices(open_warehouse(spark, source_dir))
 
 
 def replay_statement_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catch up on every landed batch in order for the three statement kinds; returns the appended
+    keys."""
     return replay_statements(open_warehouse(spark, source_dir))
 
 

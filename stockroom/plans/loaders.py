@@ -222,6 +222,7 @@ def load_statements(wh: Warehouse, kind: schemas.StatementKind, batch: str,
 
 
 def appended_statement_keys(kind: schemas.StatementKind, rows: DataFrame) -> DataFrame:
+    """Key, date, link and acceptance time of appended statement rows, tagged with their table."""
     return rows.select(
         F.lit(kind.table).alias("table_name"), "symbol_id", "date_id", "date_actual",
         "link", "accepted_date",
@@ -244,6 +245,7 @@ MACRO_START = dt.date(2010, 1, 1)
 
 
 def macro_catalog(spark) -> DataFrame:
+    """The eight catalogued macro series as a small DataFrame."""
     return spark.createDataFrame(schemas.MACRO_CATALOG, "metric string, series_id string")
 
 

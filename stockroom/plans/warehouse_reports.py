@@ -25,21 +25,27 @@ def _facts(wh: Warehouse) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- watermarks
 def statement_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per registered symbol, its latest stored income-statement period and that period's calendar
+    year and quarter."""
     wh = open_warehouse(spark, source_dir)
     return watermarks.statement_freshness(wh.read("all_symbols"), wh.read("fact_income_statement"))
 
 
 def statement_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per registered id and statement table, the newest stored period end and the greatest date
+    key."""
     wh = open_warehouse(spark, source_dir)
     return watermarks.statement_watermarks(wh.read("all_symbols"), _facts(wh))
 
 
 def price_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per registered id, the newest stored price date (1900-01-01 when nothing is stored)."""
     wh = open_warehouse(spark, source_dir)
     return watermarks.price_watermarks(wh.read("all_symbols"), wh.read("fact_price_history"))
 
 
 def current_period(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Calendar year and quarter of the as-of date (the latest batch's date by default)."""
     wh = open_warehouse(spark, source_dir)
     as_of = as_of_or_latest(wh, as_of)
     return watermarks.current_period(spark.createDataFrame([(as_of,)], "as_of date"))
@@ -47,10 +53,12 @@ def current_period(spark: SparkSession, source_dir: str, as_of: dt.date | None =
 
 # ---------------------------------------------------------------- plans
 def price_plan(wh: Warehouse, as_of: dt.date) -> DataFrame:
+    """The price request plan at ``as_of`` from the warehouse's current tables."""
     return planning.plan_price_requests(wh.read("all_symbols"), wh.read("fact_price_history"), as_of)
 
 
 def statement_plan(wh: Warehouse, as_of: dt.date) -> DataFrame:
+    """The statement request plan at ``as_of`` from the warehouse's current tables."""
     return planning.plan_statement_requests(wh.read("all_symbols"), _facts(wh), as_of)
 
 
@@ -76,6 +84,7 @@ TRIAL_IDS = 12
 
 
 def trial_statement_plan(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The statement request plan restricted to the twelve smallest registered ids (a trial run)."""
     wh = open_warehouse(spark, source_dir)
     as_of = as_of_or_latest(wh, as_of)
     trial = planning.smallest_ids(wh.read("all_symbols"), TRIAL_IDS)
@@ -83,6 +92,7 @@ def trial_statement_plan(spark: SparkSession, source_dir: str, as_of: dt.date |
 
 
 def request_paths(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Provider request paths of both request plans, without credentials."""
     wh = open_warehouse(spark, source_dir)
     as_of = as_of_or_latest(wh, as_of)
     return planning.request_paths(price_plan(wh, as_of), statement_plan(wh, as_of))
@@ -104,6 +114,7 @@ def refetch(wh: Warehouse, batch: str) -> DataFrame:
 
 
 def refetch_list(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Planned requests of the latest batch that failed or never landed, to fetch again."""
     wh = open_warehouse(spark, source_dir)
     return refetch(wh, batch or latest_batch(wh))
 
@@ -210,6 +221,7 @@ def overview(registry: DataFrame, profiles: DataFrame, prices: DataFrame) -> Dat
 
 
 def symbol_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One browsing line per registered id: names from the profile and the latest stored close."""
     wh = open_warehouse(spark, source_dir)
     return overview(wh.read("all_symbols"), wh.read("dim_stock_profile"), wh.read("fact_price_history"))
 
@@ -223,6 +235,7 @@ def feed_symbols(wh: Warehouse, batch: str) -> DataFrame:
 
 
 def freshness_board(wh: Warehouse, batch: str) -> DataFrame:
+    """One status line per registered id for a batch (see ``symbol_freshness_board``)."""
     as_of = batch_date(batch)
     registry = wh.read("all_symbols")
 
@@ -248,6 +261,8 @@ def freshness_board(wh: Warehouse, batch: str) -> DataFrame:
 
 
 def symbol_freshness_board(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Per registered id: newest stored dates per table, profile presence, feed membership and
+    price lag."""
     wh = open_warehouse(spark, source_dir)
     return freshness_board(wh, batch or latest_batch(wh))
 
@@ -272,6 +287,7 @@ STORED = ["all_symbols", "dim_stock_profile", *schemas.FACT_TABLES]
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated or NULL primary-key values in the stored tables."""
     wh = open_warehouse(spark, source_dir)
     out = None
     for t in STORED:
@@ -282,6 +298,7 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored facts whose symbol_id is not a registered id, counted per table and id."""
     wh = open_warehouse(spark, source_dir)
     registry = wh.read("all_symbols")
     out = None
@@ -293,6 +310,7 @@ def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def integrity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One health line per stored table: rows, repeated rows, duplicate and NULL keys, orphans."""
     wh = open_warehouse(spark, source_dir)
     registry = wh.read("all_symbols")
     out = None
@@ -325,6 +343,8 @@ def calendar_check(calendar: DataFrame, facts: dict[str, DataFrame]) -> DataFram
 
 
 def calendar_rule_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar's column rules (NULLs, label lengths) and fact date keys naming no calendar
+    day."""
     wh = open_warehouse(spark, source_dir)
     calendar = loaders.calendar_frame(spark)
     return calendar_check(calendar, {t: wh.read(t) for t in schemas.FACT_TABLES})
@@ -346,6 +366,7 @@ def dedupe_prices(wh: Warehouse) -> DataFrame:
 
 
 def dedupe_stored_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair the price history by removing rows stored more than once (atomic replace)."""
     return dedupe_prices(open_warehouse(spark, source_dir))
 
 
@@ -367,6 +388,7 @@ def gaps(prices: DataFrame) -> DataFrame:
 
 
 def price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekdays missing from each symbol's stored price history between its first and last bar."""
     return gaps(open_warehouse(spark, source_dir).read("fact_price_history"))
 
 
@@ -384,6 +406,7 @@ def kind_alignment(facts: dict[str, DataFrame]) -> DataFrame:
 
 
 def statement_kind_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement periods stored for some statement kinds but not all three."""
     return kind_alignment(_facts(open_warehouse(spark, source_dir)))
 
 
@@ -409,6 +432,8 @@ def staleness(registry: DataFrame, facts: dict[str, DataFrame], as_of: dt.date,
 
 
 def staleness_percentiles(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Approximate percentiles of how many days each id's stored data lags the as-of date, per
+    table."""
     wh = open_warehouse(spark, source_dir)
     as_of = as_of_or_latest(wh, as_of)
     return staleness(wh.read("all_symbols"), {t: wh.read(t) for t in schemas.FACT_TABLES}, as_of)
@@ -437,6 +462,7 @@ def changes(refreshed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def profile_changes(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """What a profile refresh of the batch would change, per id and field."""
     wh = open_warehouse(spark, source_dir)
     batch = batch or latest_batch(wh)
     landed = wh.read("landed_records")
@@ -448,6 +474,7 @@ def profile_changes(spark: SparkSession, source_dir: str, batch: str | None = No
 
 
 def dropped_constituents(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Registered ids whose symbol is missing from the batch's ok constituent feed."""
     wh = open_warehouse(spark, source_dir)
     return dropped(wh, batch or latest_batch(wh))
 
@@ -468,6 +495,7 @@ def initialize(wh: Warehouse) -> DataFrame:
 
 
 def initialize_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create every warehouse table empty with its declared schema; returns the declared columns."""
     return initialize(open_warehouse(spark, source_dir))
 
 

@@ -19,6 +19,7 @@ TS_NTZ = T.TimestampNTZType()
 
 
 def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A nullable StructType from (name, type) pairs."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
@@ -109,6 +110,7 @@ CASH_FLOW_MEASURES: list[tuple[str, T.DataType]] = [(n, LONG) for n in [
 
 
 def statement_schema(measures: list[tuple[str, T.DataType]]) -> T.StructType:
+    """Stored schema of a statement table with the given measures."""
     return struct(*STATEMENT_HEADER, *measures, *STATEMENT_TRAILER)
 
 

@@ -27,6 +27,7 @@ PUBLISH_MODES = {
 
 def write_table(df: DataFrame, url: str, table: str, mode: str, properties: dict[str, str],
                 partitions: int = 8, batch_size: int = 10000) -> None:
+    """Write one DataFrame to a database table over JDBC."""
     (df.coalesce(partitions).write.format("jdbc")
      .option("url", url).option("dbtable", table)
      .option("truncate", "true").option("batchsize", str(batch_size))

@@ -100,6 +100,7 @@ def statement_head(records: DataFrame) -> DataFrame:
 
 
 def statement_json_schema(kind: schemas.StatementKind) -> T.StructType:
+    """JSON schema of a statement record of one kind, in the provider's names."""
     fields = [("date", T.StringType())] + _HEADER_TEXT + [
         ("calendar_year", T.StringType()), ("period", T.StringType())
     ] + kind.measures + schemas.STATEMENT_TRAILER

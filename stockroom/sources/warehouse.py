@@ -155,6 +155,7 @@ class Warehouse:
             self.fs.create_text(path, "")
 
     def marked(self, job: str) -> set[str]:
+        """Items ``job`` has marked done."""
         return set(self.fs.list_names(f"{self.root}/_progress/{job}"))
 
     # -- reads ----------------------------------------------------------------
@@ -230,9 +231,11 @@ class Warehouse:
         return path
 
     def commit_append(self, name: str, path: str) -> None:
+        """Commit a staged segment as an append."""
         self._commit(name, self.segments(name) + [path], "append")
 
     def commit_replace(self, name: str, path: str) -> None:
+        """Commit a staged segment as the table's whole content."""
         self._commit(name, [path], "replace")
 
     def append(self, name: str, df: DataFrame) -> DataFrame:

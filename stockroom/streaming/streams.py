@@ -78,6 +78,7 @@ class OrderedBatchLoader:
         self.start_versions = {t: wh.segments(t) for t in tables}
 
     def handle(self, rows: DataFrame, epoch_id: int) -> None:
+        """Apply one micro-batch (skipped when its id was already applied)."""
         wh = self.wh
         if str(epoch_id) in wh.marked(self.epochs):
             return
@@ -109,6 +110,7 @@ class OrderedBatchLoader:
         wh.mark(self.epochs, str(epoch_id))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
+        """Run the stream over everything landed so far, then stop."""
         query = (stream.writeStream.foreachBatch(self.handle)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
@@ -125,11 +127,13 @@ STATEMENT_ENDPOINTS = [k.endpoint for k in schemas.STATEMENT_KINDS]
 
 
 def price_plan(wh: Warehouse, records: DataFrame) -> dict[str, DataFrame]:
+    """Catch-up rows of the price table for the streamed batches."""
     return {"fact_price_history": catchup.price_catchup(
         wh.read("all_symbols"), wh.read("fact_price_history"), records)}
 
 
 def statement_plan(wh: Warehouse, records: DataFrame) -> dict[str, DataFrame]:
+    """Catch-up rows of the three statement tables for the streamed batches."""
     registry = wh.read("all_symbols")
     return {
         k.table: catchup.statement_catchup(
@@ -176,6 +180,7 @@ class StatusCounter:
                              "empty bigint, failed bigint")
 
     def handle(self, rows: DataFrame, epoch_id: int) -> None:
+        """Apply one micro-batch (skipped when its id was already applied)."""
         wh = self.wh
         if str(epoch_id) in wh.marked("status_epochs"):
             return
@@ -198,6 +203,7 @@ class StatusCounter:
         wh.mark("status_epochs", str(epoch_id))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
+        """Run the stream over everything landed so far, then stop."""
         query = (stream.writeStream.foreachBatch(self.handle)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
@@ -205,6 +211,7 @@ class StatusCounter:
 
 
 def counts_by_status(current: DataFrame) -> DataFrame:
+    """Per batch and endpoint, numbers of current responses by status."""
     return current.groupBy("batch_id", "endpoint").agg(
         F.count(F.lit(1)).cast("bigint").alias("responses"),
         F.count_if(F.col("status") == "ok").cast("bigint").alias("ok"),
