@@ -109,19 +109,24 @@ def daily_run(wh: Warehouse, batch: str, run_time: dt.datetime | None = None) ->
     seeing what the previous steps left. Returns ``table_name, rows_written``.
 
     Response status of the batch is computed once and written as
-    ``response_status`` for the loaders and reports to share.
+    ``response_status`` for the loaders and reports to share, and the record rows
+    of its current ok responses are staged once for all six loaders.
     """
     as_of = batch_date(batch)
     landed = wh.read("landed_records")
     status = batch_status(landed, batch, ALL_ENDPOINTS)
     wh.tables.setdefault("response_status", status.schema)
     status = wh.replace("response_status", status)
+    records = loaders.stage_current_records(wh, ALL_ENDPOINTS, "batch_records", batch=batch)
     counts = []
-    counts.append(("all_symbols", loaders.register_symbols(wh, batch, run_time, status).count()))
-    counts.append(("dim_stock_profile", loaders.refresh_profiles(wh, batch, status).count()))
-    counts.append(("fact_price_history", loaders.load_prices(wh, batch, as_of, status).count()))
+    counts.append(("all_symbols",
+                   loaders.register_symbols(wh, batch, run_time, status, records).count()))
+    counts.append(("dim_stock_profile", loaders.refresh_profiles(wh, batch, status, records).count()))
+    counts.append(("fact_price_history",
+                   loaders.load_prices(wh, batch, as_of, status, records=records).count()))
     for kind in schemas.STATEMENT_KINDS:
-        counts.append((kind.table, loaders.load_statements(wh, kind, batch, as_of, status).count()))
+        counts.append((kind.table, loaders.load_statements(
+            wh, kind, batch, as_of, status, records=records).count()))
     counts.append(("economic_data", loaders.load_macro(wh, as_of).count()))
     return wh.spark.createDataFrame(counts, "table_name string, rows_written bigint")
 

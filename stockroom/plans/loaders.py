@@ -61,14 +61,11 @@ def calendar_gaps(calendar: DataFrame, facts: dict[str, DataFrame]) -> DataFrame
 
 # ---------------------------------------------------------------- symbols
 def register_symbols(wh: Warehouse, batch: str, run_time: dt.datetime | None = None,
-                     status: DataFrame | None = None) -> DataFrame:
+                     status: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
     """Append the batch's new constituents to ``all_symbols``; returns the added rows."""
     if run_time is None:
         run_time = dt.datetime.combine(batch_date(batch), dt.time())
-    landed = wh.read("landed_records")
-    if status is None:
-        status = batch_status(landed, batch, [schemas.FEED_ENDPOINT])
-    records = current_records(landed, status, schemas.FEED_ENDPOINT, batch=batch)
+    records = batch_records(wh, schemas.FEED_ENDPOINT, batch, status, records)
     feed = parse_constituents(records).select("seq", "symbol")
     registry = wh.read("all_symbols")
     path, staged = wh.stage_checked("all_symbols", new_symbols(feed, registry, run_time), None)
@@ -77,7 +74,8 @@ def register_symbols(wh: Warehouse, batch: str, run_time: dt.datetime | None = N
 
 
 # ---------------------------------------------------------------- profiles
-def profile_responses(landed: DataFrame, status: DataFrame, batch: str) -> DataFrame:
+def profile_responses(landed: DataFrame, status: DataFrame, batch: str,
+                      records: DataFrame | None = None) -> DataFrame:
     """Per symbol_id, the batch's current profile response (smallest key if several)
     with its status and, when ok, the fields of its first record."""
     responses = status.filter(
@@ -86,7 +84,11 @@ def profile_responses(landed: DataFrame, status: DataFrame, batch: str) -> DataF
     ).groupBy("symbol_id").agg(
         F.min_by(F.struct("key", "fetched_at", "status"), "key").alias("r")
     ).select("symbol_id", "r.key", "r.fetched_at", "r.status")
-    records = current_records(landed, status, schemas.PROFILE_ENDPOINT, batch=batch)
+    if records is None:
+        records = current_records(landed, status, schemas.PROFILE_ENDPOINT, batch=batch)
+    else:
+        records = records.filter((F.col("endpoint") == schemas.PROFILE_ENDPOINT)
+                                 & (F.col("batch_id") == batch))
     first = records.groupBy("symbol_id", "key", "fetched_at").agg(
         F.min_by("record", "seq").alias("record")
     )
@@ -115,7 +117,8 @@ def refreshed_profiles(registry: DataFrame, stored: DataFrame, responses: DataFr
     return j.select("id", "symbol", *cols)
 
 
-def refresh_profiles(wh: Warehouse, batch: str, status: DataFrame | None = None) -> DataFrame:
+def refresh_profiles(wh: Warehouse, batch: str, status: DataFrame | None = None,
+                     records: DataFrame | None = None) -> DataFrame:
     """Replace ``dim_stock_profile`` atomically from the batch; returns the new snapshot.
 
     The per-id response status of the refresh is written to ``profile_refresh_status``.
@@ -124,7 +127,7 @@ def refresh_profiles(wh: Warehouse, batch: str, status: DataFrame | None = None)
     if status is None:
         status = batch_status(landed, batch, [schemas.PROFILE_ENDPOINT])
     registry = wh.read("all_symbols")
-    responses = profile_responses(landed, status, batch)
+    responses = profile_responses(landed, status, batch, records)
     snapshot = refreshed_profiles(registry, wh.read("dim_stock_profile"), responses)
     path, staged = wh.stage_checked("dim_stock_profile", snapshot, registry)
     wh.commit_replace("dim_stock_profile", path)
@@ -150,17 +153,19 @@ def batch_records(wh: Warehouse, endpoint: str, batch: str, status: DataFrame |
 
 
 def stage_current_records(wh: Warehouse, endpoints: list[str], name: str,
-                          since: str | None = None) -> DataFrame:
+                          since: str | None = None, batch: str | None = None) -> DataFrame:
     """Classify the landed responses of some endpoints once, for every batch (from
-    batch ``since`` on, when given), and write the record rows of current ok
-    responses as table ``name``.
+    batch ``since`` on, or of one ``batch``, when given), and write the record rows
+    of current ok responses as table ``name``.
 
-    Runs that load many batches in turn read this table, filtered by batch,
-    instead of classifying the landing table again for each batch.
+    Runs that load several endpoints or many batches read this table, filtered by
+    endpoint and batch, instead of classifying the landing table again each time.
     """
     landed = wh.read("landed_records")
     if since is not None:
         landed = landed.filter(F.col("batch_id") >= F.lit(since))
+    if batch is not None:
+        landed = landed.filter(F.col("batch_id") == F.lit(batch))
     records = current_records(landed, batch_status(landed, None, endpoints), endpoints)
     wh.tables.setdefault(name, records.schema)
     return wh.replace(name, records)
