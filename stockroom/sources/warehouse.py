@@ -75,6 +75,8 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for warehouse runs")
     return f"{base.rstrip('/')}/stockroom/{purpose}-{uuid.uuid4().hex[:12]}"
