@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stockroom import schemas
 from stockroom.functions.dates import DEFAULT_WATERMARK, periods_between, same_quarter
-from stockroom.operators.incremental import bars_by_symbol, exclude_stored
+from stockroom.operators.incremental import bars_by_symbol, drop_watermark_day, exclude_stored
 from stockroom.operators.planning import FIRST_LOAD_PERIODS
 from stockroom.sources.landing import batch_date
 from stockroom.sources.payloads import parse_statements, statement_head
@@ -42,14 +42,20 @@ def _first_batch_wins(rows: DataFrame, keys: list[str], values: list[str]) -> Da
     return agg.select("batch_id", *keys, *[F.col(f"v.`{v}`").alias(v) for v in values])
 
 
-def price_catchup(registry: DataFrame, prices: DataFrame, records: DataFrame) -> DataFrame:
+def price_catchup(registry: DataFrame, prices: DataFrame, records: DataFrame,
+                  latest: DataFrame | None = None) -> DataFrame:
     """Rows every landed batch appends when price loads run in batch order, each
     tagged with the ``batch_id`` that appends it (as-of date = the batch's date).
 
-    ``records`` are price records of current ok responses of all batches.
+    ``records`` are price records of current ok responses of all batches;
+    ``latest`` is the stored table's per-symbol summary when its keys are
+    consistent (see ``incremental.drop_watermark_day``).
     """
     ids = registry.select(F.col("id").alias("symbol_id")).distinct()
-    w0 = prices.groupBy("symbol_id").agg(F.max("date_actual").alias("w0"))
+    if latest is None:
+        w0 = prices.groupBy("symbol_id").agg(F.max("date_actual").alias("w0"))
+    else:
+        w0 = latest.select("symbol_id", F.col("last_date").alias("w0"))
     bars = bars_by_symbol(records.join(ids, "symbol_id"), ["batch_id", "symbol_id"]).filter(
         F.col("date_actual") <= batch_date(F.col("batch_id")))
     newest = bars.groupBy("symbol_id", "batch_id").agg(F.max("date_actual").alias("m"))
@@ -63,7 +69,10 @@ def price_catchup(registry: DataFrame, prices: DataFrame, records: DataFrame) ->
     kept = bars.join(marks, ["symbol_id", "batch_id"]).filter(
         F.col("date_actual") >= F.col("watermark"))
     measures = schemas.PRICE_MEASURES
-    fresh = exclude_stored(kept.drop("watermark"), prices, KEY)
+    if latest is None:
+        fresh = exclude_stored(kept.drop("watermark"), prices, KEY)
+    else:
+        fresh = drop_watermark_day(kept.drop("watermark"), latest)
     return _first_batch_wins(fresh, KEY, ["date_actual", *measures])
 
 

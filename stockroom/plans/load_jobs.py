@@ -201,7 +201,8 @@ def replay_prices(wh: Warehouse) -> DataFrame:
     records = loaders.stage_current_records(wh, [schemas.PRICE_ENDPOINT], "price_records")
     records = records.filter(F.col("batch_id").isin(*todo))
     registry = wh.read("all_symbols")
-    rows = catchup.price_catchup(registry, wh.read("fact_price_history"), records)
+    rows = catchup.price_catchup(registry, wh.read("fact_price_history"), records,
+                                 loaders.consistent_summary(wh, "fact_price_history"))
     segments = commit_batches(wh, "fact_price_history", rows, todo, "replay_prices", registry)
     return wh.read_paths("fact_price_history", segments)
 

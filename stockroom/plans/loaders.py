@@ -184,8 +184,17 @@ def price_rows(wh: Warehouse, batch: str, as_of: dt.date, status: DataFrame | No
     bars are staged as ``batch_price_bars``)."""
     records = batch_records(wh, schemas.PRICE_ENDPOINT, batch, status, records)
     bars = _scratch(wh, "batch_price_bars", bars_by_symbol(records, ["symbol_id"]))
+    latest = None if first_load else consistent_summary(wh, "fact_price_history")
     return price_delta(wh.read("all_symbols"), wh.read("fact_price_history"), bars,
-                       as_of, first_load=first_load)
+                       as_of, first_load=first_load, latest=latest)
+
+
+def consistent_summary(wh: Warehouse, table: str) -> DataFrame | None:
+    """The table's per-symbol summary when every stored ``date_id`` matches its
+    ``date_actual`` (then loads need not scan the stored keys), else None."""
+    summary = wh.latest_by_symbol(table)
+    odd = summary.agg(F.sum("odd_keys")).first()[0]
+    return summary if not odd else None
 
 
 def load_prices(wh: Warehouse, batch: str, as_of: dt.date | None = None,

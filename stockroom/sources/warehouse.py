@@ -20,6 +20,7 @@ shared file system the cluster uses (HDFS, object stores, local disk in tests).
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -149,6 +150,42 @@ class Warehouse:
     def schema(self, name: str) -> T.StructType:
         return self.tables[name]
 
+    # -- per-symbol summaries -----------------------------------------------------
+    def _summary_path(self, name: str, segment: str) -> str:
+        return f"{self.root}/_summaries/{name}/{hashlib.sha1(segment.encode()).hexdigest()}"
+
+    def latest_by_symbol(self, name: str) -> DataFrame:
+        """Per symbol_id of a fact table: ``last_date`` (newest ``date_actual``),
+        ``last_date_id`` (greatest ``date_id``) and ``odd_keys`` (rows whose
+        ``date_id`` is not the ``yyyymmdd`` of their ``date_actual``).
+
+        Built from one small summary per segment, written the first time it is
+        needed and reused after, so a load reads one row per symbol and segment
+        instead of the key columns of the whole table.
+        """
+        from pyspark.sql import functions as F
+
+        from stockroom.functions.dates import date_key
+
+        paths = []
+        for segment in self.segments(name):
+            path = self._summary_path(name, segment)
+            if not self.fs.exists(path):
+                rows = self.read_paths(name, [segment])
+                odd = ~date_key(F.col("date_actual")).eqNullSafe(F.col("date_id"))
+                rows.groupBy("symbol_id").agg(
+                    F.max("date_actual").alias("last_date"),
+                    F.max("date_id").alias("last_date_id"),
+                    F.count_if(odd).alias("odd_keys"),
+                ).write.mode("overwrite").parquet(path)
+            paths.append(path)
+        schema = "symbol_id bigint, last_date date, last_date_id bigint, odd_keys bigint"
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).groupBy("symbol_id").agg(
+            F.max("last_date").alias("last_date"), F.max("last_date_id").alias("last_date_id"),
+            F.sum("odd_keys").alias("odd_keys"))
+
     # -- progress marks ---------------------------------------------------------
     def mark(self, job: str, item: str) -> None:
         """Record that ``job`` finished ``item`` (one small file; no Spark job)."""

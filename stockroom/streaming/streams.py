@@ -129,7 +129,8 @@ STATEMENT_ENDPOINTS = [k.endpoint for k in schemas.STATEMENT_KINDS]
 def price_plan(wh: Warehouse, records: DataFrame) -> dict[str, DataFrame]:
     """Catch-up rows of the price table for the streamed batches."""
     return {"fact_price_history": catchup.price_catchup(
-        wh.read("all_symbols"), wh.read("fact_price_history"), records)}
+        wh.read("all_symbols"), wh.read("fact_price_history"), records,
+        loaders.consistent_summary(wh, "fact_price_history"))}
 
 
 def statement_plan(wh: Warehouse, records: DataFrame) -> dict[str, DataFrame]:
