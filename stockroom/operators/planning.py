@@ -20,10 +20,11 @@ from stockroom.operators.watermarks import price_watermarks
 FIRST_LOAD_PERIODS = 400
 
 
-def plan_price_requests(registry: DataFrame, prices: DataFrame, as_of: dt.date) -> DataFrame:
+def plan_price_requests(registry: DataFrame, prices: DataFrame, as_of: dt.date,
+                        latest: DataFrame | None = None) -> DataFrame:
     """Ids whose stored history ends before ``as_of``: ``symbol_id, symbol, last_date,
     date_from, date_to``. The watermark day itself is asked for again."""
-    wm = price_watermarks(registry, prices)
+    wm = price_watermarks(registry, prices, latest)
     return wm.filter(F.col("last_price_date") < F.lit(as_of)).select(
         F.col("id").alias("symbol_id"), "symbol",
         F.col("last_price_date").alias("last_date"),

@@ -21,12 +21,17 @@ def latest_dates(facts: DataFrame) -> DataFrame:
     )
 
 
-def price_watermarks(registry: DataFrame, prices: DataFrame) -> DataFrame:
+def price_watermarks(registry: DataFrame, prices: DataFrame,
+                     latest: DataFrame | None = None) -> DataFrame:
     """``symbol, id, last_price_date``: newest stored bar per registered id, else 1900-01-01.
 
-    Repeated stored rows change nothing; bars of unregistered ids fall out of the join.
+    Repeated stored rows change nothing; bars of unregistered ids fall out of the
+    join. ``latest`` (``symbol_id, last_date``, e.g. ``Warehouse.latest_by_symbol``)
+    replaces the aggregation over the stored bars when given.
     """
-    latest = prices.groupBy("symbol_id").agg(F.max("date_actual").alias("last_date"))
+    if latest is None:
+        latest = prices.groupBy("symbol_id").agg(F.max("date_actual").alias("last_date"))
+    latest = latest.select("symbol_id", "last_date")
     return registry.select("id", "symbol").join(
         latest, F.col("id") == F.col("symbol_id"), "left"
     ).select("symbol", "id", default_watermark(F.col("last_date")).alias("last_price_date"))

@@ -272,7 +272,8 @@ def write_plans(wh: Warehouse, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
 
     registry = wh.read("all_symbols")
     facts = {k.table: wh.read(k.table) for k in schemas.STATEMENT_KINDS}
-    prices = planning.plan_price_requests(registry, wh.read("fact_price_history"), as_of)
+    prices = planning.plan_price_requests(registry, wh.read("fact_price_history"), as_of,
+                                          wh.latest_by_symbol("fact_price_history"))
     statements = planning.plan_statement_requests(registry, facts, as_of)
     written = []
     for name, plan in [(PRICE_PLAN, prices), (STATEMENT_PLAN, statements)]:

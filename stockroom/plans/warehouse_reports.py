@@ -41,7 +41,8 @@ def statement_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per registered id, the newest stored price date (1900-01-01 when nothing is stored)."""
     wh = open_warehouse(spark, source_dir)
-    return watermarks.price_watermarks(wh.read("all_symbols"), wh.read("fact_price_history"))
+    return watermarks.price_watermarks(wh.read("all_symbols"), wh.read("fact_price_history"),
+                                       wh.latest_by_symbol("fact_price_history"))
 
 
 def current_period(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -54,7 +55,8 @@ def current_period(spark: SparkSession, source_dir: str, as_of: dt.date | None =
 # ---------------------------------------------------------------- plans
 def price_plan(wh: Warehouse, as_of: dt.date) -> DataFrame:
     """The price request plan at ``as_of`` from the warehouse's current tables."""
-    return planning.plan_price_requests(wh.read("all_symbols"), wh.read("fact_price_history"), as_of)
+    return planning.plan_price_requests(wh.read("all_symbols"), wh.read("fact_price_history"), as_of,
+                                        wh.latest_by_symbol("fact_price_history"))
 
 
 def statement_plan(wh: Warehouse, as_of: dt.date) -> DataFrame:
