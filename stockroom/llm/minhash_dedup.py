@@ -7,10 +7,11 @@ chunk differs in at most one (pigeonhole), so each chunk is indexed once for eve
 that may be wrong, and the pair meets under one of those keys. At a similarity of 0.8, about
 2 pairs in 100,000 meet under none.
 
-Every link is confirmed on the full sets. Documents that meet are first compared with one
-centre of their bucket; only those that are then still apart are compared with each other.
-So a large group of copies costs a few comparisons a document, and no link that joins two
-groups is lost.
+Every link is confirmed on the full sets. A document is first compared with one centre of the
+buckets it is in, which settles most large groups of copies. Where a bucket still holds
+several groups, similar pairs across them are found by prefixes: with shingles sorted from
+rare to common, two similar sets share one early enough for the rest to suffice. That test is
+exact, so no link that joins two groups is lost, and a group's pairs are never listed.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ FACTORS, SHIFTS = np.random.default_rng(7).integers(1, 2**63, (2, CHUNKS * WIDTH
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Shingles hashed at once, so that a very long text needs little memory.
 AT_ONCE = 50_000
+#: Slots in which shingle frequencies are counted; they only order shingles.
+FREQUENCIES = 2**16
 
 
 def word_hashes() -> Memo:
@@ -134,39 +137,70 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def group_nodes(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of all ``nodes`` (node, doc_id, keys) that have links."""
     indexed = nodes.select("node", F.explode("keys").alias("key"))
-    buckets = indexed.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    members = materialized(indexed.join(buckets.filter("centre < last").drop("last"), "key"))
+    buckets = indexed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    members = materialized(indexed.join(buckets, "key"))
     met = members.select("node").distinct()
     sets = materialized(sets_of(docs, nodes.select("node", "doc_id").join(met, "node", "left_semi"), size))
 
-    # The centre that a document shares most buckets with, then its other centres.
-    stars = materialized(members.filter("node <> centre").groupBy("node", "centre").count())
-    first = stars.groupBy(F.col("node").alias("a")).agg(F.max_by("centre", F.struct("count", "centre")).alias("b"))
-    links = confirmed(first, sets, percent)
+    # The centre of a bucket is its document that meets most others, often the common original.
+    meets = members.groupBy("node").agg(F.sum("n").alias("meets"))
+    centres = members.join(meets, "node").groupBy("key").agg(F.max(F.struct("meets", "node")).alias("centre"))
+    stars = (members.join(centres, "key").groupBy(F.col("node").alias("a"))
+             .agg(F.max("centre").getField("node").alias("b")).filter("a <> b"))
+    links = confirmed(stars, sets, percent)
     groups = connected_components(links)
-    tested = first
+    grouped = members.select("key", "node").join(groups, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("group"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    apart = materialized(grouped.join(mixed.select("key"), "key", "left_semi").select("node", "group").distinct())
+    pairs = pairs_across_groups(apart, sets, percent)
+    return connected_components(links.union(confirmed(pairs, sets, percent)))
 
-    def apart(pairs: DataFrame) -> DataFrame:
-        """Pairs not yet tested whose documents are in different groups so far."""
-        a, b = (groups.select(F.col("node").alias(s), F.col("component").alias(f"group_{s}")) for s in "ab")
-        return (pairs.join(a, "a", "left").join(b, "b", "left")
-                .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-                .join(tested, ["a", "b"], "left_anti"))
 
-    more = apart(stars.select(F.col("node").alias("a"), F.col("centre").alias("b")))
-    links = links.union(confirmed(more, sets, percent))
-    groups = connected_components(links)
-    tested = stars.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+def shingle_frequencies(sets: DataFrame) -> np.ndarray:
+    """About how many of ``sets`` hold a shingle, by the last bits of its hash."""
 
-    # Buckets that still hold several groups: every pair across groups.
-    grouped = members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    across = materialized(grouped.join(mixed.select("key"), "key", "left_semi"))
-    pairs = (across.select("key", F.col("node").alias("a"), F.col("group").alias("group_a"))
-             .join(across.select("key", F.col("node").alias("b"), F.col("group").alias("group_b")), "key")
-             .filter("a > b and group_a <> group_b").select("a", "b").distinct()
-             .join(tested, ["a", "b"], "left_anti"))
-    return connected_components(links.union(confirmed(pairs, sets, percent)))
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(FREQUENCIES, "i8")
+        for batch in batches:
+            for shingles in batch["shingles"]:
+                total += np.bincount(np.frombuffer(shingles, "u8") & np.uint64(FREQUENCIES - 1), minlength=FREQUENCIES)
+        yield pd.DataFrame({"slot": total.nonzero()[0], "n": total[total > 0]})
+
+    found = sets.select("shingles").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequencies = np.zeros(FREQUENCIES, "i8")
+    frequencies[found["slot"]] = found["n"]
+    return frequencies
+
+
+def pairs_across_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes in different groups of ``apart`` (node, group) that may be similar."""
+    apart = apart.join(apart.groupBy("group").agg(F.count("*").alias("members")), "group")
+    sets = materialized(sets.join(apart, "node"))
+    frequencies = sets.sparkSession.sparkContext.broadcast(shingle_frequencies(sets))
+
+    def prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, group, members, shingles in batch.itertuples(index=False):
+                shingles = np.frombuffer(shingles, "u8")
+                size = len(shingles)
+                early = size - -(-percent * size // 100) + 1
+                common = frequencies.value[shingles & np.uint64(FREQUENCIES - 1)]
+                first = shingles[np.lexsort((shingles, common))[:early]]
+                yield pd.DataFrame({"shingle": first.view("i8"), "node": node, "group": group, "members": members,
+                                    "size": size, "after": size - 1 - np.arange(early)})
+
+    early = materialized(sets.select("node", "group", "members", "shingles").mapInPandas(
+        prefix, "shingle long, node long, group long, members long, size long, after long"))
+    # Of two groups at least one is not the shingle's largest, so its members never meet each other.
+    largest = (early.groupBy("shingle").agg(
+        F.max_by("group", F.struct("members", "group")).alias("largest"), F.min("group").alias("low"),
+        F.max("group").alias("high")).filter("low < high").select("shingle", "largest"))
+    a, b = (early.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "group", "size", "after")]) for s in "ab")
+    enough = (F.least("after_a", "after_b") + 1) * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
+    return (a.join(largest, "shingle").filter("group_a <> largest").join(b, "shingle")
+            .filter("group_a <> group_b and (group_b = largest or node_a > node_b)").filter(enough)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
 def near_duplicate_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
