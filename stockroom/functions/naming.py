@@ -8,18 +8,9 @@ becomes ``reported_e_p_s``).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CAPITAL_NOT_FIRST = re.compile(r"(?<!^)(?=[A-Z])")
-
-
-def snake_case(name: str) -> str:
-    """Stored column name of a provider field name."""
-    return _CAPITAL_NOT_FIRST.sub("_", name).lower()
-
 
 def camel_case(column: str) -> str:
     """Provider field name of a stored column: drop each '_' and capitalise the next letter."""
@@ -32,17 +23,6 @@ def snake_case_col(name: Column) -> Column:
     return F.lower(F.regexp_replace(name, r"(?<!^)([A-Z])", "_$1"))
 
 
-def snake_case_columns(df: DataFrame) -> DataFrame:
-    """Rename every column by the naming rule; refuse names that collide."""
-    new = [snake_case(c) for c in df.columns]
-    seen: dict[str, str] = {}
-    for old, n in zip(df.columns, new):
-        if n in seen:
-            raise ValueError(f"columns {seen[n]!r} and {old!r} both become {n!r}")
-        seen[n] = old
-    return df.toDF(*new)
-
-
 def flatten_records(df: DataFrame, sep: str = "_") -> DataFrame:
     """Turn nested struct columns into top-level columns named ``parent_child``;
     arrays and maps stay whole. Refuses names that collide."""

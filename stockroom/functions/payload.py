@@ -12,8 +12,9 @@ from stockroom.functions.dates import parse_iso_date
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one valid JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def is_empty_body(text: Column) -> Column:
@@ -32,7 +33,7 @@ def record_date(text: Column) -> Column:
 
 
 def whole_number(value: Column) -> Column:
-    """A JSON number parsed as decimal(38,6) to bigint, rounding half away from zero.
+    """A JSON number parsed as decimal(38,18) to bigint, rounding half away from zero.
 
     Parsing as a decimal keeps 64-bit integers above 2^53 exact; values that do
     not fit a bigint become NULL instead of failing the whole job.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stockroom import schemas
 from stockroom.functions.dates import DEFAULT_WATERMARK, periods_between, same_quarter
-from stockroom.operators.incremental import bars_by_symbol, drop_watermark_day, exclude_stored
+from stockroom.operators.incremental import bars_by_symbol, drop_stored_days, exclude_stored
 from stockroom.operators.planning import FIRST_LOAD_PERIODS
 from stockroom.sources.landing import batch_date
 from stockroom.sources.payloads import parse_statements, statement_head
@@ -48,8 +48,7 @@ def price_catchup(registry: DataFrame, prices: DataFrame, records: DataFrame,
     tagged with the ``batch_id`` that appends it (as-of date = the batch's date).
 
     ``records`` are price records of current ok responses of all batches;
-    ``latest`` is the stored table's per-symbol summary when its keys are
-    consistent (see ``incremental.drop_watermark_day``).
+    ``latest`` is the stored table's per-symbol summary (see ``incremental.drop_stored_days``).
     """
     ids = registry.select(F.col("id").alias("symbol_id")).distinct()
     if latest is None:
@@ -72,7 +71,7 @@ def price_catchup(registry: DataFrame, prices: DataFrame, records: DataFrame,
     if latest is None:
         fresh = exclude_stored(kept.drop("watermark"), prices, KEY)
     else:
-        fresh = drop_watermark_day(kept.drop("watermark"), latest)
+        fresh = drop_stored_days(kept.drop("watermark"), latest)
     return _first_batch_wins(fresh, KEY, ["date_actual", *measures])
 
 

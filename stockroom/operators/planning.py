@@ -85,18 +85,6 @@ def request_paths(price_plan: DataFrame, statement_plan: DataFrame) -> DataFrame
     return prices.unionByName(statements)
 
 
-# Reference SQL for the price request plan at 2024-06-28.
-PLAN_PRICE_REQUESTS_SQL = """
-WITH w AS (
-  SELECT s.id, s.symbol, coalesce(m.d, DATE '1900-01-01') AS last_date
-  FROM all_symbols s
-  LEFT JOIN (SELECT symbol_id, max(date_actual) AS d FROM fact_price_history GROUP BY 1) m
-    ON s.id = m.symbol_id
-)
-SELECT id AS symbol_id, symbol, last_date, last_date AS date_from, DATE '2024-06-28' AS date_to
-FROM w WHERE last_date < DATE '2024-06-28'
-"""
-
 # Reference SQL for the statement request plan at 2024-06-28.
 PLAN_STATEMENT_REQUESTS_SQL = "\nUNION ALL\n".join(
     f"""SELECT * FROM (

@@ -90,7 +90,7 @@ def ttm_ratios(figures: DataFrame, registry: DataFrame) -> DataFrame:
 
     Flows are summed over the period and the three before it, provided the four
     period ends span less than a year (about 12 months of quarters); otherwise
-    the TTM figures are NULL. ``quarters`` tells how many periods were summed.
+    the TTM figures are NULL, as is one that a quarter lacks. ``quarters`` tells how many periods were summed.
     """
     w = Window.partitionBy("symbol_id").orderBy("date_actual").rowsBetween(-3, 0)
     first = F.min("date_actual").over(w)
@@ -98,7 +98,7 @@ def ttm_ratios(figures: DataFrame, registry: DataFrame) -> DataFrame:
     complete = (n == 4) & (F.months_between(F.col("date_actual"), first) <= 10)
     rolled = figures.select(
         "symbol_id", "date_id", "date_actual", *LEVELS,
-        *[F.when(complete, F.sum(f).over(w)).alias(f) for f in FLOWS],
+        *[F.when(complete & (F.count(f).over(w) == 4), F.sum(f).over(w)).alias(f) for f in FLOWS],
         n.cast("int").alias("quarters"),
     )
     reg = registry.select(F.col("id").alias("symbol_id"), "symbol").dropDuplicates(["symbol_id"])
@@ -109,7 +109,7 @@ def ttm_ratios(figures: DataFrame, registry: DataFrame) -> DataFrame:
 def annual_ratios(figures: DataFrame, registry: DataFrame) -> DataFrame:
     """Ratios per symbol and fiscal year, the year being that of the period end.
 
-    Flows are the sum of the year's quarters (NULL unless there are four);
+    Flows are the sum of the year's quarters (NULL unless all four have the figure);
     levels are those of the year's last period end.
     """
     fy = figures.withColumn("fiscal_year", F.year("date_actual"))
@@ -117,7 +117,7 @@ def annual_ratios(figures: DataFrame, registry: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("quarters"),
         F.max("date_actual").alias("date_actual"),
         F.max_by(F.struct(*LEVELS), "date_actual").alias("lv"),
-        *[F.sum(f).alias(f) for f in FLOWS],
+        *[F.when(F.count(f) == 4, F.sum(f)).alias(f) for f in FLOWS],
     )
     full = F.col("quarters") == 4
     year = agg.select(

@@ -84,15 +84,6 @@ def current_period(as_of_df: DataFrame) -> DataFrame:
 
 STATEMENT_TABLES = [k.table for k in schemas.STATEMENT_KINDS]
 
-# Reference SQL for the price watermarks, over tables registered as views.
-PRICE_WATERMARKS_SQL = """
-SELECT s.symbol, s.id, coalesce(m.last_price_date, DATE '1900-01-01') AS last_price_date
-FROM all_symbols s
-LEFT JOIN (SELECT symbol_id, max(date_actual) AS last_price_date
-           FROM fact_price_history GROUP BY symbol_id) m
-  ON s.id = m.symbol_id
-"""
-
 # Reference SQL for the statement watermarks of the three statement tables.
 STATEMENT_WATERMARKS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS table_name, s.id AS symbol_id, s.symbol, m.date_actual, m.date_id

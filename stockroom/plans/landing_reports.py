@@ -211,7 +211,7 @@ def infer_schema(records: DataFrame, by: list[str]) -> DataFrame:
         F.count_if(F.col("kind") == "other").alias("n_other"),
         F.count_if(F.col("kind") != "null").alias("n_values"),
     )
-    totals = records.select(*RESPONSE, "seq").distinct().groupBy(*by).agg(
+    totals = records.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_records")
     )
     n = F.col("n_values")

@@ -202,7 +202,7 @@ def replay_prices(wh: Warehouse) -> DataFrame:
     records = records.filter(F.col("batch_id").isin(*todo))
     registry = wh.read("all_symbols")
     rows = catchup.price_catchup(registry, wh.read("fact_price_history"), records,
-                                 loaders.consistent_summary(wh, "fact_price_history"))
+                                 wh.latest_by_symbol("fact_price_history"))
     segments = commit_batches(wh, "fact_price_history", rows, todo, "replay_prices", registry)
     return wh.read_paths("fact_price_history", segments)
 
@@ -210,24 +210,24 @@ def replay_prices(wh: Warehouse) -> DataFrame:
 def replay_statements(wh: Warehouse) -> DataFrame:
     """Apply the three statement loads of every landed batch in ascending order,
     each kind on its own table; as ``replay_prices``, in one plan per kind."""
-    done = wh.marked("replay_statements")
-    todo = [b for b in batches(wh) if b not in done]
+    landed = batches(wh)
+    todo = {}
+    for kind in schemas.STATEMENT_KINDS:
+        done = wh.marked(f"replay_{kind.table}")
+        todo[kind] = [b for b in landed if b not in done]
     schema = "table_name string, symbol_id bigint, date_id bigint, date_actual date, " \
              "link string, accepted_date string"
-    if not todo:
+    if not any(todo.values()):
         return _union(wh, [], schema)
     records = loaders.stage_current_records(
         wh, [k.endpoint for k in schemas.STATEMENT_KINDS], "statement_records")
-    records = records.filter(F.col("batch_id").isin(*todo))
     registry = wh.read("all_symbols")
     out = []
-    for kind in schemas.STATEMENT_KINDS:
-        kind_records = records.filter(F.col("endpoint") == kind.endpoint)
+    for kind, left in todo.items():
+        kind_records = records.filter((F.col("endpoint") == kind.endpoint) & F.col("batch_id").isin(*left))
         rows = catchup.statement_catchup(registry, wh.read(kind.table), kind_records, kind)
-        segments = commit_batches(wh, kind.table, rows, todo, f"replay_{kind.table}", registry)
+        segments = commit_batches(wh, kind.table, rows, left, f"replay_{kind.table}", registry)
         out.append(loaders.appended_statement_keys(kind, wh.read_paths(kind.table, segments)))
-    for b in todo:
-        wh.mark("replay_statements", b)
     return _union(wh, out, schema)
 
 
@@ -284,16 +284,13 @@ def write_plans(wh: Warehouse, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
 
 def request_plan(wh: Warehouse, as_of: dt.date) -> DataFrame:
     """Every request of a run: the constituent feed, one profile per registered id,
-    and the written price and statement plans (planned now when absent):
+    and the price and statement requests as planned for ``as_of``:
     ``endpoint, key, symbol_id, path``."""
     from stockroom.functions.paths import url_encode
     from stockroom.operators import planning
 
     registry = wh.read("all_symbols")
-    if wh.exists(PRICE_PLAN) and wh.exists(STATEMENT_PLAN) and PRICE_PLAN in wh.tables:
-        prices, statements = wh.read(PRICE_PLAN), wh.read(STATEMENT_PLAN)
-    else:
-        prices, statements = write_plans(wh, as_of)
+    prices, statements = write_plans(wh, as_of)
     paths = planning.request_paths(prices, statements).join(
         registry.select(F.col("id").alias("symbol_id"), F.col("symbol").alias("key")), "symbol_id")
     profiles = registry.select(

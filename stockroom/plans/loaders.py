@@ -184,19 +184,11 @@ def price_rows(wh: Warehouse, batch: str, as_of: dt.date, status: DataFrame | No
     bars are staged as ``batch_price_bars``)."""
     records = batch_records(wh, schemas.PRICE_ENDPOINT, batch, status, records)
     bars = _scratch(wh, "batch_price_bars", bars_by_symbol(records, ["symbol_id"]))
-    latest = None if first_load else consistent_summary(wh, "fact_price_history")
+    latest = None if first_load else wh.latest_by_symbol("fact_price_history")
     return price_delta(wh.read("all_symbols"), wh.read("fact_price_history"), bars,
                        as_of, first_load=first_load, latest=latest)
 
 
-def consistent_summary(wh: Warehouse, table: str) -> DataFrame | None:
-    """The table's per-symbol summary when every stored ``date_id`` matches its
-    ``date_actual`` (then loads need not scan the stored keys), else None."""
-    summary = wh.latest_by_symbol(table)
-    odd = summary.agg(F.sum("odd_keys")).first()[0]
-    return summary if not odd else None
-
-
 def load_prices(wh: Warehouse, batch: str, as_of: dt.date | None = None,
                 status: DataFrame | None = None, first_load: bool = False,
                 records: DataFrame | None = None) -> DataFrame:
@@ -502,37 +494,3 @@ LOAD_FINANCIAL_STATEMENTS_SQL = "\nUNION ALL\n".join(
     f"FROM ({_statement_sql(k)})"
     for k in schemas.STATEMENT_KINDS
 )
-
-# The date dimension built independently in DuckDB, one row per day 1970-01-01..2049-12-31.
-BUILD_CALENDAR_SQL = """
-WITH days AS (
-  SELECT CAST(d AS DATE) AS d
-  FROM generate_series(DATE '1970-01-01', DATE '2049-12-31', INTERVAL 1 DAY) t(d)
-)
-SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_dim_id, d AS date_actual,
-       CAST((d - DATE '1970-01-01') AS BIGINT) * 86400 AS epoch,
-       day(d) || CASE WHEN day(d) IN (1, 21, 31) THEN 'st' WHEN day(d) IN (2, 22) THEN 'nd'
-                      WHEN day(d) IN (3, 23) THEN 'rd' ELSE 'th' END AS day_suffix,
-       strftime(d, '%A') AS day_name, CAST(isodow(d) AS INTEGER) AS day_of_week,
-       CAST(day(d) AS INTEGER) AS day_of_month,
-       CAST(d - CAST(date_trunc('quarter', d) AS DATE) + 1 AS INTEGER) AS day_of_quarter,
-       CAST(dayofyear(d) AS INTEGER) AS day_of_year,
-       CAST((day(d) - 1) // 7 + 1 AS INTEGER) AS week_of_month,
-       CAST(weekofyear(d) AS INTEGER) AS week_of_year,
-       strftime(d, '%G-W%V-%u') AS week_of_year_iso,
-       CAST(month(d) AS INTEGER) AS month_actual, strftime(d, '%B') AS month_name,
-       strftime(d, '%b') AS month_name_abbreviated, CAST(quarter(d) AS INTEGER) AS quarter_actual,
-       CASE quarter(d) WHEN 1 THEN 'First' WHEN 2 THEN 'Second' WHEN 3 THEN 'Third'
-                       ELSE 'Fourth' END AS quarter_name,
-       CAST(year(d) AS INTEGER) AS year_actual,
-       CAST(d - CAST(isodow(d) - 1 AS INTEGER) AS DATE) AS first_day_of_week,
-       CAST(d + CAST(7 - isodow(d) AS INTEGER) AS DATE) AS last_day_of_week,
-       CAST(date_trunc('month', d) AS DATE) AS first_day_of_month,
-       last_day(d) AS last_day_of_month,
-       CAST(date_trunc('quarter', d) AS DATE) AS first_day_of_quarter,
-       CAST(date_trunc('quarter', d) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS last_day_of_quarter,
-       make_date(year(d), 1, 1) AS first_day_of_year, make_date(year(d), 12, 31) AS last_day_of_year,
-       strftime(d, '%m%Y') AS mmyyyy, strftime(d, '%m%d%Y') AS mmddyyyy,
-       isodow(d) >= 6 AS weekend_indr
-FROM days
-"""

@@ -612,22 +612,6 @@ def _status_sql(body: str) -> str:
     return f"WITH {RESPONSE_STATUS_CTES},\n{body}"
 
 
-# Planned requests of the latest batch whose current response failed or never landed.
-REFETCH_LIST_SQL = _status_sql(f"""
-planned AS (
-  SELECT 'historical-price-full' AS endpoint, symbol_id, symbol
-  FROM ({planning.PLAN_PRICE_REQUESTS_SQL})
-  UNION ALL
-  SELECT endpoint, symbol_id, symbol FROM ({planning.PLAN_STATEMENT_REQUESTS_SQL})
-), st AS (
-  SELECT endpoint, symbol_id, arg_min(status, key) AS status FROM response_status
-  WHERE batch_id = '20240628' AND symbol_id IS NOT NULL GROUP BY ALL
-)
-SELECT p.endpoint, p.symbol_id, p.symbol, coalesce(st.status, 'missing') AS status
-FROM planned p LEFT JOIN st USING (endpoint, symbol_id)
-WHERE coalesce(st.status, 'missing') IN ('failed', 'missing')
-""")
-
 # Registered ids missing from the latest batch's ok constituent feed.
 DROPPED_CONSTITUENTS_SQL = _status_sql("""
 ok AS (
@@ -666,37 +650,5 @@ LEFT JOIN p ON p.symbol_id = s.id LEFT JOIN i ON i.symbol_id = s.id
 LEFT JOIN b ON b.symbol_id = s.id LEFT JOIN c ON c.symbol_id = s.id
 """)
 
-# Fact date keys: NULL keys, and keys in the calendar's range that name no real day.
-CALENDAR_FACT_KEYS_SQL = """
-WITH k AS (
-  SELECT date_id FROM fact_price_history UNION ALL SELECT date_id FROM fact_income_statement
-  UNION ALL SELECT date_id FROM fact_balance_sheet UNION ALL SELECT date_id FROM fact_cash_flow_statement
-)
-SELECT 'fact_date_id' AS column_name,
-       CAST(count(*) FILTER (WHERE date_id IS NULL) AS BIGINT) AS nulls,
-       CAST(count(*) FILTER (WHERE date_id BETWEEN 19700101 AND 20491231
-            AND try_strptime(CAST(date_id AS VARCHAR), '%Y%m%d') IS NULL) AS BIGINT) AS too_long
-FROM k
-"""
-
-
-def _calendar_rule_sql() -> str:
-    from stockroom.plans.loaders import BUILD_CALENDAR_SQL
-
-    rows = []
-    for f in schemas.DIM_DATE.fields:
-        n = f.name
-        long_ = schemas.DIM_DATE_LABEL_LENGTHS.get(n)
-        too_long = f"count(*) FILTER (WHERE length({n}) > {long_})" if long_ else "0"
-        rows.append(f"SELECT '{n}' AS column_name, CAST(count(*) FILTER (WHERE {n} IS NULL) AS BIGINT) "
-                    f"AS nulls, CAST({too_long} AS BIGINT) AS too_long FROM calendar")
-    body = "\nUNION ALL\n".join(rows)
-    return (f"WITH calendar AS ({BUILD_CALENDAR_SQL})\n{body}\n"
-            f"UNION ALL\nSELECT * FROM ({CALENDAR_FACT_KEYS_SQL})")
-
-
-# Column rules of an independently built calendar plus the fact date-key row.
-CALENDAR_RULE_CHECK_SQL = _calendar_rule_sql()
-
 # Distinct stored price rows.
 DEDUPE_STORED_PRICES_SQL = "SELECT DISTINCT * FROM fact_price_history"

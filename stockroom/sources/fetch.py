@@ -16,6 +16,7 @@ anything else) and appended to the landing table as one commit.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -25,11 +26,50 @@ from pyspark.sql import functions as F
 from stockroom import schemas
 
 RAW_SCHEMA = ("batch_id string, endpoint string, key string, symbol_id bigint, path string, "
-              "body string, error string, fetched_at timestamp")
+              "body string, items array<string>, error string, fetched_at timestamp")
 
 Fetch = Callable[[str, str], tuple]
 
 
+def array_items(text: str, at: int = 0) -> tuple[list[str], int]:
+    """The exact text of each element of the JSON array at ``at``, and where it ends."""
+    decoder, blank = json.JSONDecoder(), json.decoder.WHITESPACE
+    at, items = blank.match(text, at + 1).end(), []
+    while text[at] != "]":
+        _, end = decoder.raw_decode(text, at)
+        items.append(text[at:end])
+        at = blank.match(text, end).end()
+        if text[at] == ",":
+            at = blank.match(text, at + 1).end()
+        elif text[at] != "]":
+            raise ValueError("no array")
+    return items, at + 1
+
+
+def record_texts(endpoint: str, body: str | None) -> list[str] | None:
+    """The records of a body as they were sent: the elements of its array, or for prices
+    of its object's ``historical`` array. None for any other body."""
+    try:
+        decoder, blank = json.JSONDecoder(), json.decoder.WHITESPACE
+        parsed, at = json.loads(body), blank.match(body, 0).end()
+        if endpoint != schemas.PRICE_ENDPOINT:
+            return array_items(body, at)[0] if isinstance(parsed, list) and parsed else None
+        if not isinstance(parsed, dict) or not isinstance(parsed.get("historical"), list):
+            return None
+        items: list[str] = []
+        while body[at] != "}":
+            name, at = decoder.raw_decode(body, blank.match(body, at + 1).end())
+            at = blank.match(body, blank.match(body, at).end() + 1).end()  # past the colon
+            if name == "historical" and body[at] == "[":
+                items, at = array_items(body, at)
+            else:
+                _, at = decoder.raw_decode(body, at)
+            at = blank.match(body, at).end()
+        return items or None
+    except (TypeError, ValueError, IndexError):
+        return None
+
+
 def fetch_fanout(plan: DataFrame, fetch: Fetch, batch_id: str, partitions: int) -> DataFrame:
     """One raw response per plan row (``endpoint, key, symbol_id, path``)."""
 
@@ -47,6 +87,8 @@ def fetch_fanout(plan: DataFrame, fetch: Fetch, batch_id: str, partitions: int)
             yield pd.DataFrame({
                 "batch_id": batch_id, "endpoint": pdf["endpoint"], "key": pdf["key"],
                 "symbol_id": pdf["symbol_id"], "path": pdf["path"], "body": bodies,
+                "items": [None if error else record_texts(endpoint, body)
+                          for endpoint, body, error in zip(pdf["endpoint"], bodies, errors)],
                 "error": errors, "fetched_at": times,
             })
 
@@ -58,14 +100,7 @@ def landing_rows(raw: DataFrame) -> DataFrame:
     """Raw responses to landing rows: one row per element of a JSON array (for
     prices, of the object's ``historical`` array) with its position as ``seq``;
     an empty array, any other body or a transport error gives one row with NULL seq."""
-    is_price = F.col("endpoint") == schemas.PRICE_ENDPOINT
-    items = F.from_json(
-        F.when(is_price, F.get_json_object("body", "$.historical")).otherwise(F.col("body")),
-        "array<string>",
-    )
-    split = F.when(F.col("error").isNull() & (F.size(items) > 0), items)
-    base = raw.select("batch_id", "endpoint", "key", "symbol_id", "body", "error", "fetched_at",
-                      split.alias("items"))
+    base = raw.select("batch_id", "endpoint", "key", "symbol_id", "body", "error", "fetched_at", "items")
     records = base.filter(F.col("items").isNotNull()).select(
         "batch_id", "endpoint", "key", "symbol_id",
         F.posexplode("items").alias("seq", "record"), F.lit(None).cast("string").alias("error"),

@@ -43,19 +43,6 @@ def semi_join(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "left_
     return df.join(k, cond, how)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Record checks parse JSON, which is the costly part of every landing-table
-    plan; a landing table held in one large row group would otherwise be parsed
-    by a single task. Large tables already scan in many splits and pass as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def record_rows(landed: DataFrame) -> DataFrame:
     """One row per (response, seq) with the record text and its row-level failure flag.
 
@@ -74,7 +61,7 @@ def record_rows(landed: DataFrame) -> DataFrame:
         | (~seq_null & dated & record_date(F.col("record")).isNull())
     )
     body = F.when(seq_null, F.xxhash64(F.col("record")))
-    return spread(landed).groupBy(*ATTEMPT_KEY, "seq").agg(
+    return landed.groupBy(*ATTEMPT_KEY, "seq").agg(
         F.min(body).alias("body_min"),
         F.max(body).alias("body_max"),
         F.max(bad).alias("bad"),
@@ -138,7 +125,7 @@ def current_records(landed: DataFrame, status: DataFrame, endpoints: list[str] |
     wanted = status.filter(F.col("endpoint").isin(*endpoints) & F.col("status").isin(*statuses))
     if batch is not None:
         wanted = wanted.filter(F.col("batch_id") == F.lit(batch))
-    rows = spread(landed.filter(cond)).select(*ATTEMPT_KEY, "seq", "record")
+    rows = landed.filter(cond).select(*ATTEMPT_KEY, "seq", "record")
     rows = semi_join(rows, wanted.select(*ATTEMPT_KEY), ATTEMPT_KEY).distinct()
     if not every_version:
         rows = rows.filter(F.col("record").isNotNull())

@@ -2,7 +2,7 @@
 
 Records are parsed with declared schemas that use the provider's camelCase
 names (JSON field matching is case-sensitive), then renamed by the naming rule.
-Whole-number fields are parsed as ``decimal(38,6)`` and rounded half away from
+Whole-number fields are parsed as ``decimal(38,18)`` and rounded half away from
 zero, so ``12.5`` gives 13 and integers above 2^53 stay exact.
 """
 
@@ -17,7 +17,7 @@ from stockroom.functions.dates import date_key, parse_iso_date
 from stockroom.functions.naming import camel_case
 from stockroom.functions.payload import whole_number
 
-DECIMAL = T.DecimalType(38, 6)
+DECIMAL = T.DecimalType(38, 18)
 
 
 def _json_type(t: T.DataType) -> T.DataType:

@@ -156,12 +156,14 @@ class Warehouse:
 
     def latest_by_symbol(self, name: str) -> DataFrame:
         """Per symbol_id of a fact table: ``last_date`` (newest ``date_actual``),
-        ``last_date_id`` (greatest ``date_id``) and ``odd_keys`` (rows whose
-        ``date_id`` is not the ``yyyymmdd`` of their ``date_actual``).
+        ``last_date_id`` (greatest ``date_id``), ``odd_keys`` (each ``date_id`` that is
+        not the ``yyyymmdd`` of its ``date_actual``) and ``last_keyed`` (newest
+        ``date_actual`` of the other rows).
 
         Built from one small summary per segment, written the first time it is
         needed and reused after, so a load reads one row per symbol and segment
-        instead of the key columns of the whole table.
+        instead of the key columns of the whole table. A summary counts only once its
+        write has finished.
         """
         from pyspark.sql import functions as F
 
@@ -170,21 +172,22 @@ class Warehouse:
         paths = []
         for segment in self.segments(name):
             path = self._summary_path(name, segment)
-            if not self.fs.exists(path):
+            if not self.fs.exists(f"{path}/_SUCCESS"):
                 rows = self.read_paths(name, [segment])
                 odd = ~date_key(F.col("date_actual")).eqNullSafe(F.col("date_id"))
                 rows.groupBy("symbol_id").agg(
                     F.max("date_actual").alias("last_date"),
                     F.max("date_id").alias("last_date_id"),
-                    F.count_if(odd).alias("odd_keys"),
+                    F.max(F.when(~odd, F.col("date_actual"))).alias("last_keyed"),
+                    F.collect_set(F.when(odd, F.col("date_id"))).alias("odd_keys"),
                 ).write.mode("overwrite").parquet(path)
             paths.append(path)
-        schema = "symbol_id bigint, last_date date, last_date_id bigint, odd_keys bigint"
+        schema = "symbol_id bigint, last_date date, last_date_id bigint, last_keyed date, odd_keys array<bigint>"
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths).groupBy("symbol_id").agg(
             F.max("last_date").alias("last_date"), F.max("last_date_id").alias("last_date_id"),
-            F.sum("odd_keys").alias("odd_keys"))
+            F.max("last_keyed").alias("last_keyed"), F.flatten(F.collect_list("odd_keys")).alias("odd_keys"))
 
     # -- progress marks ---------------------------------------------------------
     def mark(self, job: str, item: str) -> None:

@@ -100,13 +100,19 @@ class OrderedBatchLoader:
             staged = {}
             for table, out in self.plan(wh, records).items():
                 staged[table] = wh.stage_by(table, guarded(out, table, registry), "batch_id")
+            # The versions to rewind to are written first, so a stop between the commits
+            # below leaves nothing that a restart cannot undo.
+            versions = {t: wh.version(t) for t in self.tables}
+            commits = []
             for b in pending:
-                before = json.dumps({t: wh.version(t) for t in self.tables})
+                applied.append((b, json.dumps(versions)))
                 for table, path in staged.items():
                     if wh.fs.exists(f"{path}/batch_id={b}"):
-                        wh.commit_append(table, f"{path}/batch_id={b}")
-                applied.append((b, before))
+                        commits.append((table, f"{path}/batch_id={b}"))
+                        versions[table] += 1
             wh.replace(self.progress, wh.spark.createDataFrame(applied, wh.tables[self.progress]))
+            for table, path in commits:
+                wh.commit_append(table, path)
         wh.mark(self.epochs, str(epoch_id))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
@@ -130,7 +136,7 @@ def price_plan(wh: Warehouse, records: DataFrame) -> dict[str, DataFrame]:
     """Catch-up rows of the price table for the streamed batches."""
     return {"fact_price_history": catchup.price_catchup(
         wh.read("all_symbols"), wh.read("fact_price_history"), records,
-        loaders.consistent_summary(wh, "fact_price_history"))}
+        wh.latest_by_symbol("fact_price_history"))}
 
 
 def statement_plan(wh: Warehouse, records: DataFrame) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from stockroom.functions.dates import (
     CALENDAR_DAYS, CALENDAR_START, calendar_columns, date_key, key_to_date, parse_iso_date,
     periods_between, same_quarter,
 )
-from stockroom.functions.naming import camel_case, snake_case, snake_case_col, snake_case_columns
+from stockroom.functions.naming import camel_case, snake_case_col
 from stockroom.functions.paths import url_encode
 from stockroom.functions.payload import is_empty_body, is_json_object, whole_number
 
@@ -20,21 +20,16 @@ from stockroom.functions.payload import is_empty_body, is_json_object, whole_num
     ("ebitdaratio", "ebitdaratio"), ("weightedAverageShsOutDil", "weighted_average_shs_out_dil"),
 ])
 def test_naming_rule(spark, provider, stored):
-    assert snake_case(provider) == stored
     got = spark.range(1).select(snake_case_col(F.lit(provider))).first()[0]
     assert got == stored
 
 
-def test_camel_case_round_trip():
-    for stored in ["final_link", "ebitdaratio", "net_cash_used_for_investing_activites",
-                   "othertotal_stockholders_equity", "change_over_time"]:
-        assert snake_case(camel_case(stored)) == stored
-
-
-def test_snake_case_columns_refuses_collisions(spark):
-    df = spark.createDataFrame([(1, 2)], "aB int, a_b int")
-    with pytest.raises(ValueError):
-        snake_case_columns(df)
+@pytest.mark.parametrize("stored,provider", [
+    ("final_link", "finalLink"), ("ebitdaratio", "ebitdaratio"), ("change_over_time", "changeOverTime"),
+    ("othertotal_stockholders_equity", "othertotalStockholdersEquity"),
+])
+def test_provider_name_of_a_stored_column(stored, provider):
+    assert camel_case(stored) == provider
 
 
 def _py_calendar(d: dt.date) -> dict:

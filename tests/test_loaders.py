@@ -282,7 +282,7 @@ def test_checked_write_refuses_and_commits_nothing(spark, scratch):
     assert wh.read("fact_price_history").count() == 1
 
 
-def test_price_load_with_inconsistent_stored_key_scans_the_keys(spark, scratch):
+def test_price_load_respects_a_stored_key_that_does_not_spell_its_date(spark, scratch):
     """A stored row whose date_id does not spell its date_actual (made up for the
     test) still blocks the new bar with that key."""
     t = dt.datetime(2020, 1, 1)
@@ -292,7 +292,6 @@ def test_price_load_with_inconsistent_stored_key_scans_the_keys(spark, scratch):
                         fact_price_history=[tuple(odd)],
                         landed_records=landed(B, "historical-price-full", "AAA", 1,
                                               records=[bar("2023-05-12"), bar("2023-05-11")]))
-    assert loaders.consistent_summary(wh, "fact_price_history") is None
     added = sorted(r.date_actual for r in loaders.load_prices(wh, B).collect())
     assert added == [dt.date(2023, 5, 11)]
 
@@ -303,7 +302,6 @@ def test_price_summary_is_reused_and_follows_appends(spark, scratch):
                         fact_price_history=[stored_bar(1, dt.date(2023, 5, 10))],
                         landed_records=landed(B, "historical-price-full", "AAA", 1,
                                               records=[bar("2023-05-12"), bar("2023-05-11")]))
-    assert loaders.consistent_summary(wh, "fact_price_history") is not None
     assert loaders.load_prices(wh, B).count() == 2
     latest = {r.symbol_id: r.last_date for r in wh.latest_by_symbol("fact_price_history").collect()}
     assert latest == {1: dt.date(2023, 5, 12)}

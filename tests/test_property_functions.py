@@ -7,12 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockroom.functions.naming import camel_case, snake_case, snake_case_col
+from stockroom.functions.naming import camel_case, snake_case_col
 from stockroom.functions.paths import url_encode
 
 TEXT = st.text(st.characters(blacklist_categories=("Cs",)), max_size=12)
 SNAKE = st.from_regex(re.compile(r"[a-z]{1,6}(_[a-z]{1,6}){0,4}"), fullmatch=True)
-CAMEL = st.from_regex(re.compile(r"[A-Za-z]{1,12}"), fullmatch=True)
 
 
 @settings(max_examples=1, deadline=None)
@@ -24,13 +23,7 @@ def test_url_encode_matches_python(spark, texts):
 
 
 @settings(max_examples=1, deadline=None)
-@given(st.lists(CAMEL, min_size=50, max_size=80))
-def test_naming_rule_in_spark_matches_python(spark, names):
-    df = spark.createDataFrame([(n,) for n in names], "n string")
-    got = [r[0] for r in df.select(snake_case_col(F.col("n"))).collect()]
-    assert got == [snake_case(n) for n in names]
-
-
-@given(SNAKE)
-def test_provider_names_round_trip(name):
-    assert snake_case(camel_case(name)) == name
+@given(st.lists(SNAKE, min_size=50, max_size=80))
+def test_provider_names_round_trip(spark, names):
+    df = spark.createDataFrame([(camel_case(n),) for n in names], "n string")
+    assert [r[0] for r in df.select(snake_case_col(F.col("n"))).collect()] == names

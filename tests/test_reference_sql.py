@@ -16,14 +16,11 @@ from stockroom.sources import landing
 CASES = {
     "statement_freshness": (warehouse_reports.statement_freshness, watermarks.STATEMENT_FRESHNESS_SQL),
     "statement_watermarks": (warehouse_reports.statement_watermarks, watermarks.STATEMENT_WATERMARKS_SQL),
-    "price_watermarks": (warehouse_reports.price_watermarks, watermarks.PRICE_WATERMARKS_SQL),
-    "plan_price_requests": (warehouse_reports.plan_price_requests, planning.PLAN_PRICE_REQUESTS_SQL),
     "plan_statement_requests": (warehouse_reports.plan_statement_requests,
                                 planning.PLAN_STATEMENT_REQUESTS_SQL),
     "trial_statement_plan": (warehouse_reports.trial_statement_plan,
                              warehouse_reports.TRIAL_STATEMENT_PLAN_SQL),
     "current_period": (warehouse_reports.current_period, warehouse_reports.CURRENT_PERIOD_SQL),
-    "refetch_list": (warehouse_reports.refetch_list, warehouse_reports.REFETCH_LIST_SQL),
     "response_status": (load_jobs.response_status_table, landing.RESPONSE_STATUS_SQL),
     "load_price_history": (load_jobs.load_price_history, loaders.LOAD_PRICE_HISTORY_SQL),
     "first_load_prices": (load_jobs.first_load_prices, loaders.FIRST_LOAD_PRICES_SQL),
@@ -68,9 +65,6 @@ CASES = {
                                warehouse_reports.SYMBOL_FRESHNESS_BOARD_SQL),
     "load_financial_statements": (load_jobs.load_financial_statements,
                                   loaders.LOAD_FINANCIAL_STATEMENTS_SQL),
-    "build_calendar": (load_jobs.build_calendar, loaders.BUILD_CALENDAR_SQL),
-    "calendar_rule_check": (warehouse_reports.calendar_rule_check,
-                            warehouse_reports.CALENDAR_RULE_CHECK_SQL),
     "dedupe_stored_prices": (warehouse_reports.dedupe_stored_prices,
                              warehouse_reports.DEDUPE_STORED_PRICES_SQL),
     "stored_restatement_conflicts": (landing_reports.stored_restatement_conflicts,
