@@ -83,7 +83,7 @@ def places_near(rarest: DataFrame, index: DataFrame, slack: int = 0) -> DataFram
               .select("doc", "window", F.col("start").alias("found"), shifts)
               .select("doc", "window", (F.col("found") + F.col("off")).alias("start"), "off"))
     alone = rare.groupBy("window").agg(F.max("rarity").alias("n")).filter("n = 1").select("window")
-    return first.join(second, ["doc", "window", "start"]).union(
+    return first.join(second, ["doc", "window", "start"]).unionByName(
         first.join(alone, "window", "left_semi").withColumn("off", F.lit(0)))
 
 

@@ -57,8 +57,8 @@ def best_filling(room: int, counts: dict[int, int]) -> dict[int, int]:
             if chosen.count(n) < counts[n]:
                 steps += 1
                 search(i, left - n, (*chosen, n))
-                if left - n < lengths[-1]:
-                    return  # nothing fits beside it, so any shorter last piece is dominated
+                if left < 2 * lengths[-1]:
+                    return  # only one more fits, so a shorter one is dominated
             i += 1
 
     search(0, room, ())

@@ -29,7 +29,7 @@ BOILERPLATE = frozenset(
     "header masthead footer sidebar aside widget related recommended share sharing social newsletter subscribe signup "
     "cookie cookies consent notice popup modal overlay comment comments disqus replies form login search pagination "
     "pager toolbar".split())
-CONTAINERS = frozenset("article main section div td body".split())
+CONTAINERS = frozenset("page article main section div td body".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -55,9 +55,12 @@ class Element:
 def read_page(page: str, wanted: str | None = None) -> tuple[str | None, str | None]:
     """The best container's path and, if ``wanted`` is a path, the text of the first
     container there (None if the page has none)."""
-    root = Element("", "", False)
+    root = Element("page", "", False)
     open_elements, scores = [root], Counter()
     taken: Element | None = None
+    if wanted == root.path:
+        taken = root
+        taken.blocks.append([])
     links = at = 0
 
     def close(count: int) -> None:
@@ -90,7 +93,7 @@ def read_page(page: str, wanted: str | None = None) -> tuple[str | None, str | N
         if tag in BLOCKS:
             new_block()
         if m[1]:
-            depth = next((i for i, e in enumerate(reversed(open_elements)) if e.tag == tag), None)
+            depth = next((i for i, e in enumerate(reversed(open_elements[1:])) if e.tag == tag), None)
             if depth is not None:
                 close(depth + 1)
             continue
@@ -133,7 +136,7 @@ def main_text(page: str | None, consensus: str | None) -> str:
     if not page:
         return ""
     best, found = read_page(page, consensus)
-    if not found and best and best != consensus:
+    if not found and best is not None and best != consensus:
         found = read_page(page, best)[1]
     return found or ""
 

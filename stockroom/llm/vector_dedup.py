@@ -176,8 +176,10 @@ def compare_blocks(batches: Iterator[pd.DataFrame], threshold: float) -> Iterato
             linked = a @ b.T >= threshold
             same = pair.left == pair.right
             if same:
-                np.fill_diagonal(linked, False)
+                np.fill_diagonal(linked, True)  # a vector's row and column are one
             rows, columns = linked_groups(linked)
+            if same:
+                np.fill_diagonal(linked, False)
             found = [(pair.ids_a, linked @ pair.copies_b, rows)]
             if not same:
                 found.append((pair.ids_b, pair.copies_a @ linked, columns))
