@@ -81,13 +81,14 @@ class PieceCutter:
         if config["model"]["type"] != "BPE" or not by_piece:
             raise ValueError("a byte-pair tokenizer that cuts at white space is needed")
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
+        self.odd_special = any("<" not in t for t in self.special)
         self.any_special = regex.compile("(" + ("|".join(map(regex.escape, self.special)) or "(?!)") + ")")
         self.word = regex.compile(BYTE_LEVEL_WORDS if self.spaced
                                   else config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
     def __call__(self, piece: str) -> Iterator[tuple[str, bool]]:
         """Each word, and whether it is a special token."""
-        for part in self.any_special.split(piece):
+        for part in self.any_special.split(piece) if "<" in piece or self.odd_special else (piece,):
             if part in self.special:
                 yield part, True
                 continue
@@ -118,15 +119,15 @@ def encoder(definition: str) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit integers."""
     cut, model, symbol = PieceCutter(json.loads(definition)), Tokenizer.from_str(definition).model, byte_symbols()
 
-    def encode_piece(piece: str) -> bytes:
-        ids: list[int] = []
-        for word, special in cut(piece):
-            if special:
-                ids.append(cut.special[word])
-            else:
-                ids.extend(t.id for t in model.tokenize("".join([symbol[b] for b in word.encode()])))
+    def encode_word(word: str) -> bytes:
+        ids = [t.id for t in model.tokenize("".join([symbol[b] for b in word.encode()]))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    words = Memo(encode_word)
+
+    def encode_piece(piece: str) -> bytes:
+        return b"".join([struct.pack("<I", cut.special[word]) if special else words[word] for word, special in cut(piece)])
+
     values = cut.over_pieces(Memo(encode_piece))
     return lambda text: b"".join(values(text))
 
