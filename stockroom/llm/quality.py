@@ -104,16 +104,16 @@ class WordModel:
             F.sum("n").alias("total"), (F.sum(less_discount("n", by)) / F.sum("n")).alias("back_off"))
         rows = (words.filter("n > 1").select("word", probability.alias("p"))
                 .join(follows.select("word", "back_off"), "word", "full")
-                .filter("p is not null or word = 0").orderBy("word").toPandas())
-        self.words = rows["word"].to_numpy("i8")
-        self.p = rows["p"].fillna(self.unknown).to_numpy("f8")
-        self.back_off = rows["back_off"].fillna(1.0).to_numpy("f8")
+                .filter("p is not null or word = 0").toArrow().sort_by("word"))
+        self.words = rows["word"].to_numpy()
+        self.p = rows["p"].fill_null(self.unknown).to_numpy()
+        self.back_off = rows["back_off"].fill_null(1.0).to_numpy()
         own = (F.col("n") - less_discount("n", by)) / F.col("total")
         pairs = (counts.filter("n > 1").join(follows.select(F.col("word").alias("a"), "total"), "a")
-                 .select("a", "b", own.alias("own")).toPandas())
-        codes = self.code(self.find(pairs["a"].to_numpy("i8")), self.find(pairs["b"].to_numpy("i8")))
+                 .select("a", "b", own.alias("own")).toArrow())
+        codes = self.code(self.find(pairs["a"].to_numpy()), self.find(pairs["b"].to_numpy()))
         order = np.argsort(codes)
-        self.codes, self.own = codes[order], pairs["own"].to_numpy("f8")[order]
+        self.codes, self.own = codes[order], pairs["own"].to_numpy()[order]
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Places of words; -1 for unknown ones."""
