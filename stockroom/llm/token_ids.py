@@ -120,12 +120,18 @@ def encoder(definition: str) -> Callable[[str], bytes]:
     cut, model, symbol = PieceCutter(json.loads(definition)), Tokenizer.from_str(definition).model, byte_symbols()
 
     def encode_word(word: str) -> bytes:
-        ids = [t.id for t in model.tokenize("".join([symbol[b] for b in word.encode()]))]
+        if word.isascii() and word.isprintable():  # all but the space stand for themselves
+            symbols = word.replace(" ", symbol[32])
+        else:
+            symbols = "".join([symbol[b] for b in word.encode()])
+        ids = [t.id for t in model.tokenize(symbols)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     words = Memo(encode_word)
 
     def encode_piece(piece: str) -> bytes:
+        if cut.spaced and not cut.odd_special and piece.removeprefix(" ").isalpha():
+            return words[piece]  # letters alone are one word
         return b"".join([struct.pack("<I", cut.special[word]) if special else words[word] for word, special in cut(piece)])
 
     values = cut.over_pieces(Memo(encode_piece))
