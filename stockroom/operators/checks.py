@@ -7,7 +7,7 @@ aggregation, so they scale with the table and not with the hottest key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom import schemas
@@ -127,39 +127,24 @@ def guarded(delta: DataFrame, table: str, registry: DataFrame | None) -> DataFra
 def integrity_row(table: str, df: DataFrame, registry: DataFrame) -> DataFrame:
     """One health line: rows, repeated rows, duplicate and NULL keys, orphan rows.
 
-    Each figure is its own aggregate; the one-row results are stacked and folded
-    into one line with a final aggregate.
+    The table is read once: equal rows are counted, then the rows of each key, then all.
     """
-    keys = schemas.KEYS[table]
-    has_null = None
-    for k in keys:
-        t = F.col(k).isNull()
-        has_null = t if has_null is None else has_null | t
-    names = ["rows", "null_keys", "distinct_rows", "duplicate_keys", "orphan_rows"]
-
-    def part(frame: DataFrame, **values) -> DataFrame:
-        return frame.select(*[
-            (values[n] if n in values else F.lit(None)).cast("bigint").alias(n) for n in names
-        ])
-
-    total = part(df.agg(F.count(F.lit(1)).alias("a"), F.count_if(has_null).alias("b")),
-                 rows=F.col("a"), null_keys=F.col("b"))
-    distinct_rows = part(df.distinct().agg(F.count(F.lit(1)).alias("a")), distinct_rows=F.col("a"))
-    dup = part(
-        df.filter(~has_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") > 1).alias("a")),
-        duplicate_keys=F.col("a"),
-    )
-    parts = total.unionByName(distinct_rows).unionByName(dup)
-    ref = schemas.SYMBOL_REF.get(table)
-    if ref is not None:
-        parts = parts.unionByName(part(
-            orphans(df, registry, ref).agg(F.sum("rows").alias("a")), orphan_rows=F.col("a")
-        ))
-    one = parts.agg(*[F.coalesce(F.max(n), F.lit(0)).alias(n) for n in names])
-    return one.select(
-        F.lit(table).alias("table_name"), F.col("rows").cast("bigint"),
-        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
-        F.col("duplicate_keys").cast("bigint"), F.col("null_keys").cast("bigint"),
-        F.col("orphan_rows").cast("bigint"),
-    )
+    keys, ref = schemas.KEYS[table], schemas.SYMBOL_REF.get(table)
+    by_key = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+              .groupBy(*keys).agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("different")))
+    orphan = F.lit(False)
+    if ref is not None:  # part of the key
+        ids = registry.select(F.col("id").alias(ref)).distinct().withColumn("known", F.lit(True))
+        by_key = by_key.join(ids, ref, "left")
+        orphan = F.col(ref).isNotNull() & F.col("known").isNull()
+    no_key = F.array_contains(F.array(*[F.col(k).isNull() for k in keys]), True)
+
+    def total(value) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    return by_key.agg(
+        total(F.col("n")).alias("rows"), total(F.col("n") - F.col("different")).alias("repeated_rows"),
+        F.count_if(~no_key & (F.col("n") > 1)).cast("bigint").alias("duplicate_keys"),
+        total(F.when(no_key, F.col("n"))).alias("null_keys"),
+        total(F.when(orphan, F.col("n"))).alias("orphan_rows"),
+    ).select(F.lit(table).alias("table_name"), "*")

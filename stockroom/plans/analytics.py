@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import schemas
 from stockroom.operators import ratios
 from stockroom.plans import loaders
-from stockroom.plans.common import as_of_or_latest, open_warehouse
+from stockroom.plans.common import DEFAULT_AS_OF, open_warehouse
 
 
 # ---------------------------------------------------------------- macro
@@ -21,10 +21,9 @@ def latest_values(economic: DataFrame) -> DataFrame:
     ).select("metric", F.col("v.date").alias("date"), F.col("v.value").alias("value"))
 
 
-def macro_latest_values(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def macro_latest_values(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Latest non-NULL value of each catalogued macro metric as of a date."""
     wh = open_warehouse(spark, source_dir)
-    as_of = as_of_or_latest(wh, as_of)
     rows = loaders.macro_rows(wh.read("macro_observations"), loaders.macro_catalog(spark), as_of)
     return latest_values(rows)
 
@@ -70,6 +69,26 @@ def macro_series_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage(open_warehouse(spark, source_dir).read("macro_observations"))
 
 
+# ---------------------------------------------------------------- prices
+def returns(prices: DataFrame) -> DataFrame:
+    """Simple and log return of each stored close over the symbol's close before it.
+
+    Bars without a close are passed over. A day stored twice counts once, with the greater
+    close. A symbol's first bar has no return, nor has one where either close is not positive.
+    """
+    closes = prices.filter(F.col("close").isNotNull()).groupBy("symbol_id", "date_actual").agg(
+        F.max("close").alias("close"))
+    before = F.lag("close").over(Window.partitionBy("symbol_id").orderBy("date_actual"))
+    ratio = F.when((F.col("before") > 0) & (F.col("close") > 0), F.col("close") / F.col("before"))
+    return closes.withColumn("before", before).select(
+        "symbol_id", "date_actual", "close", (ratio - 1).alias("simple_return"), F.ln(ratio).alias("log_return"))
+
+
+def price_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily simple and log returns of every symbol in the stored price history."""
+    return returns(open_warehouse(spark, source_dir).read("fact_price_history"))
+
+
 # ---------------------------------------------------------------- ratios
 def _figures(spark: SparkSession, source_dir: str):
     wh = open_warehouse(spark, source_dir)

@@ -11,6 +11,9 @@ from stockroom import schemas
 from stockroom.sources.landing import response_status
 from stockroom.sources.warehouse import Warehouse, scratch_root
 
+#: As-of date of plans and reports where none is given, so that they need no landed batch.
+DEFAULT_AS_OF = dt.date(2024, 6, 28)
+
 
 def open_warehouse(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> Warehouse:
     """A writable warehouse under the shared checkpoint folder whose tables start as
@@ -49,9 +52,4 @@ def batch_status(landed: DataFrame, batch: str | None, endpoints: list[str]) ->
     return response_status(landed.filter(cond))
 
 
-def as_of_or_latest(wh: Warehouse, as_of: dt.date | None) -> dt.date:
-    """The given as-of date, or the date of the latest landed batch."""
-    return as_of if as_of is not None else batch_date(latest_batch(wh))
-
-
 ALL_ENDPOINTS = [schemas.FEED_ENDPOINT, schemas.PROFILE_ENDPOINT, *schemas.DATED_ENDPOINTS]

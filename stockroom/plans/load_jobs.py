@@ -1,5 +1,5 @@
 """Loader jobs: each opens a warehouse over a folder of tables, runs one load and
-returns the rows it wrote. Batch defaults to the latest landed batch and the
+returns the rows it wrote. Batch defaults to the latest landed batch and its
 as-of date to that batch's date.
 
 The source folder is never written: the warehouse writes its commits under the
@@ -17,7 +17,7 @@ from stockroom import schemas
 from stockroom.operators import catchup
 from stockroom.plans import loaders
 from stockroom.plans.common import (
-    ALL_ENDPOINTS, batch_date, batch_status, batches, latest_batch, open_warehouse,
+    ALL_ENDPOINTS, DEFAULT_AS_OF, batch_date, batch_status, batches, latest_batch, open_warehouse,
 )
 from stockroom.sources.landing import response_status
 from stockroom.sources.warehouse import Warehouse
@@ -84,11 +84,10 @@ def load_financial_statements(spark: SparkSession, source_dir: str,
 
 
 def load_macro_series(spark: SparkSession, source_dir: str,
-                      as_of: dt.date | None = None) -> DataFrame:
+                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild economic_data from the catalogued macro series as known at the as-of date; returns
     the new table."""
     wh = open_warehouse(spark, source_dir)
-    as_of = as_of or batch_date(latest_batch(wh))
     return loaders.load_macro(wh, as_of)
 
 
@@ -139,21 +138,26 @@ def run_daily_batch(spark: SparkSession, source_dir: str, batch: str | None = No
 
 def rerun_check(open_fresh, batch: str) -> DataFrame:
     """Run each appending loader twice on one batch, each loader on its own fresh
-    warehouse over the given tables: rows of the first run and of the second."""
+    warehouse over the given tables: rows of the first run and of the second.
+
+    The batch's responses are classified once, for all runs."""
     as_of = batch_date(batch)
+    shared = open_fresh()
+    spark = shared.spark
+    records = loaders.stage_current_records(shared, ALL_ENDPOINTS, "batch_records", batch=batch)
     steps = [
-        ("register_new_symbols", lambda wh: loaders.register_symbols(wh, batch)),
-        ("load_price_history", lambda wh: loaders.load_prices(wh, batch, as_of)),
-        ("load_income_statements", lambda wh: loaders.load_statements(wh, schemas.INCOME, batch, as_of)),
-        ("load_balance_sheets", lambda wh: loaders.load_statements(wh, schemas.BALANCE, batch, as_of)),
+        ("register_new_symbols", lambda wh: loaders.register_symbols(wh, batch, records=records)),
+        ("load_price_history", lambda wh: loaders.load_prices(wh, batch, as_of, records=records)),
+        ("load_income_statements",
+         lambda wh: loaders.load_statements(wh, schemas.INCOME, batch, as_of, records=records)),
+        ("load_balance_sheets",
+         lambda wh: loaders.load_statements(wh, schemas.BALANCE, batch, as_of, records=records)),
         ("load_cash_flow_statements",
-         lambda wh: loaders.load_statements(wh, schemas.CASH_FLOW, batch, as_of)),
+         lambda wh: loaders.load_statements(wh, schemas.CASH_FLOW, batch, as_of, records=records)),
     ]
     out = []
-    spark = None
     for name, step in steps:
         wh = open_fresh()
-        spark = wh.spark
         first = step(wh).count()
         second = step(wh).count()
         out.append((name, first, second))

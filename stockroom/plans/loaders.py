@@ -235,13 +235,15 @@ def appended_statement_keys(kind: schemas.StatementKind, rows: DataFrame) -> Dat
     )
 
 
-def load_all_statements(wh: Warehouse, batch: str, as_of: dt.date | None = None,
-                        status: DataFrame | None = None) -> DataFrame:
+def load_all_statements(wh: Warehouse, batch: str, as_of: dt.date | None = None) -> DataFrame:
     """Load income, balance-sheet and cash-flow statements in that order, each
-    committed before the next starts; returns the appended keys of all three."""
+    committed before the next starts; returns the appended keys of all three.
+    Their responses are classified once."""
+    records = stage_current_records(
+        wh, [kind.endpoint for kind in schemas.STATEMENT_KINDS], "batch_records", batch=batch)
     out = None
     for kind in schemas.STATEMENT_KINDS:
-        part = appended_statement_keys(kind, load_statements(wh, kind, batch, as_of, status))
+        part = appended_statement_keys(kind, load_statements(wh, kind, batch, as_of, records=records))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -12,7 +12,7 @@ from stockroom import schemas
 from stockroom.functions.dates import CALENDAR_END, CALENDAR_START
 from stockroom.operators import checks, planning, watermarks
 from stockroom.plans import loaders
-from stockroom.plans.common import as_of_or_latest, batch_date, batch_status, latest_batch, open_warehouse
+from stockroom.plans.common import DEFAULT_AS_OF, batch_date, batch_status, latest_batch, open_warehouse
 from stockroom.functions.payload import record_date
 from stockroom.sources.landing import current_records
 from stockroom.sources.payloads import parse_constituents
@@ -45,10 +45,8 @@ def price_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
                                        wh.latest_by_symbol("fact_price_history"))
 
 
-def current_period(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Calendar year and quarter of the as-of date (the latest batch's date by default)."""
-    wh = open_warehouse(spark, source_dir)
-    as_of = as_of_or_latest(wh, as_of)
+def current_period(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Calendar year and quarter of the as-of date."""
     return watermarks.current_period(spark.createDataFrame([(as_of,)], "as_of date"))
 
 
@@ -64,39 +62,37 @@ def statement_plan(wh: Warehouse, as_of: dt.date) -> DataFrame:
     return planning.plan_statement_requests(wh.read("all_symbols"), _facts(wh), as_of)
 
 
-def plan_price_requests(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def plan_price_requests(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Write the run's request plans (read by the fetch job); returns the price plan."""
     from stockroom.plans.load_jobs import write_plans
 
     wh = open_warehouse(spark, source_dir)
-    return write_plans(wh, as_of_or_latest(wh, as_of))[0]
+    return write_plans(wh, as_of)[0]
 
 
 def plan_statement_requests(spark: SparkSession, source_dir: str,
-                            as_of: dt.date | None = None) -> DataFrame:
+                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Write the run's request plans (read by the fetch job); returns the statement plan."""
     from stockroom.plans.load_jobs import write_plans
 
     wh = open_warehouse(spark, source_dir)
-    return write_plans(wh, as_of_or_latest(wh, as_of))[1]
+    return write_plans(wh, as_of)[1]
 
 
 # Registered ids a trial run of the statement planner is restricted to.
 TRIAL_IDS = 12
 
 
-def trial_statement_plan(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def trial_statement_plan(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The statement request plan restricted to the twelve smallest registered ids (a trial run)."""
     wh = open_warehouse(spark, source_dir)
-    as_of = as_of_or_latest(wh, as_of)
     trial = planning.smallest_ids(wh.read("all_symbols"), TRIAL_IDS)
     return planning.plan_statement_requests(trial, _facts(wh), as_of)
 
 
-def request_paths(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def request_paths(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Provider request paths of both request plans, without credentials."""
     wh = open_warehouse(spark, source_dir)
-    as_of = as_of_or_latest(wh, as_of)
     return planning.request_paths(price_plan(wh, as_of), statement_plan(wh, as_of))
 
 
@@ -272,16 +268,13 @@ def symbol_freshness_board(spark: SparkSession, source_dir: str, batch: str | No
 def dropped(wh: Warehouse, batch: str) -> DataFrame:
     """Registered ids whose symbol is missing from the batch's ok feed (none if not ok).
 
-    The ok test is an equi-join of the registry, tagged with the batch, to the
-    batch's ok feed response, so no scalar leaves the cluster.
+    Whether the feed is ok is one flag, read first.
     """
     landed = wh.read("landed_records")
     status = batch_status(landed, batch, [schemas.FEED_ENDPOINT])
-    ok = status.filter(F.col("status") == "ok").select("batch_id").distinct()
-    members = feed_symbols(wh, batch)
-    registry = wh.read("all_symbols").select("id", "symbol").withColumn("batch_id", F.lit(batch))
-    return registry.join(ok, "batch_id", "left_semi").join(members, "symbol", "left_anti") \
-        .select("id", "symbol")
+    ok = not status.filter(F.col("status") == "ok").isEmpty()
+    registry = wh.read("all_symbols").select("id", "symbol").filter(F.lit(ok))
+    return registry.join(feed_symbols(wh, batch), "symbol", "left_anti").select("id", "symbol")
 
 
 # ---------------------------------------------------------------- integrity
@@ -433,11 +426,10 @@ def staleness(registry: DataFrame, facts: dict[str, DataFrame], as_of: dt.date,
     return out
 
 
-def staleness_percentiles(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def staleness_percentiles(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Approximate percentiles of how many days each id's stored data lags the as-of date, per
     table."""
     wh = open_warehouse(spark, source_dir)
-    as_of = as_of_or_latest(wh, as_of)
     return staleness(wh.read("all_symbols"), {t: wh.read(t) for t in schemas.FACT_TABLES}, as_of)
 
 
