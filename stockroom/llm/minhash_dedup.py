@@ -10,8 +10,9 @@ that may be wrong, and the pair meets under one of those keys. At a similarity o
 Every link is confirmed on the full sets. A document is first compared with one centre of the
 buckets it is in, which settles most large groups of copies. Where a bucket still holds
 several groups, similar pairs across them are found by prefixes: with shingles sorted from
-rare to common, two similar sets share one early enough for the rest to suffice. That test is
-exact, so no link that joins two groups is lost, and a group's pairs are never listed.
+rare to common, two similar sets share one early enough for the rest to suffice. Parity bitmaps
+then rule out pairs whose sets differ too much. Both tests are exact, so no link that joins two
+groups is lost, and a group's pairs are never listed.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 AT_ONCE = 50_000
 #: Slots in which shingle frequencies are counted; they only order shingles.
 FREQUENCIES = 2**16
+#: 64-bit words of a set's parity bitmap.
+BITMAP_WORDS = 4
 
 
 def word_hashes() -> Memo:
@@ -97,6 +100,17 @@ def node_of(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles falls on them.
+
+    Shared shingles cancel out between two bitmaps, so these differ in at most as many bits
+    as the sets differ in shingles.
+    """
+    slots = (shingles >> np.uint64(20)) % np.uint64(64 * BITMAP_WORDS)
+    odd = np.bincount(slots.astype("i8"), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(odd.astype("u1")).view("i8")
+
+
 def sets_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """(node, shingles) for each of ``nodes`` (node, doc_id), from the texts of those documents."""
 
@@ -178,6 +192,7 @@ def pairs_across_groups(apart: DataFrame, sets: DataFrame, percent: int) -> Data
     apart = apart.join(apart.groupBy("group").agg(F.count("*").alias("members")), "group")
     sets = materialized(sets.join(apart, "node"))
     frequencies = sets.sparkSession.sparkContext.broadcast(shingle_frequencies(sets))
+    bitmap = [f"bits{i}" for i in range(BITMAP_WORDS)]
 
     def prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -187,17 +202,23 @@ def pairs_across_groups(apart: DataFrame, sets: DataFrame, percent: int) -> Data
                 early = size - -(-percent * size // 100) + 1
                 common = frequencies.value[shingles & np.uint64(FREQUENCIES - 1)]
                 first = shingles[np.lexsort((shingles, common))[:early]]
+                bits = dict(zip(bitmap, parity_bitmap(shingles)))
                 yield pd.DataFrame({"shingle": first.view("i8"), "node": node, "group": group, "members": members,
-                                    "size": size, "after": size - 1 - np.arange(early)})
+                                    "size": size, "after": size - 1 - np.arange(early), **bits})
 
     early = materialized(sets.select("node", "group", "members", "shingles").mapInPandas(
-        prefix, "shingle long, node long, group long, members long, size long, after long"))
+        prefix, "shingle long, node long, group long, members long, size long, after long, "
+        + ", ".join(f"{bits} long" for bits in bitmap)))
     # Of two groups at least one is not the shingle's largest, so its members never meet each other.
     largest = (early.groupBy("shingle").agg(
         F.max_by("group", F.struct("members", "group")).alias("largest"), F.min("group").alias("low"),
         F.max("group").alias("high")).filter("low < high").select("shingle", "largest"))
-    a, b = (early.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "group", "size", "after")]) for s in "ab")
-    enough = (F.least("after_a", "after_b") + 1) * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
+    a, b = (early.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "group", "size", "after", *bitmap)])
+            for s in "ab")
+    both = F.col("size_a") + F.col("size_b")
+    differing = sum(F.bit_count(F.col(f"{bits}_a").bitwiseXOR(F.col(f"{bits}_b"))) for bits in bitmap)
+    enough = (((F.least("after_a", "after_b") + 1) * (100 + percent) >= percent * both)
+              & (differing * (100 + percent) <= (100 - percent) * both))
     return (a.join(largest, "shingle").filter("group_a <> largest").join(b, "shingle")
             .filter("group_a <> group_b and (group_b = largest or node_a > node_b)").filter(enough)
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
