@@ -17,7 +17,9 @@ groups is lost, and a group's pairs are never listed.
 
 from __future__ import annotations
 
+import functools
 import itertools
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +43,8 @@ AT_ONCE = 50_000
 FREQUENCIES = 2**16
 #: 64-bit words of a set's parity bitmap.
 BITMAP_WORDS = 4
+#: Earlier shingles that each shingle of a prefix carries, to tell repeated meetings.
+EARLIER = 4
 
 
 def word_hashes() -> Memo:
@@ -168,7 +172,7 @@ def group_nodes(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> D
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     apart = materialized(grouped.join(mixed.select("key"), "key", "left_semi").select("node", "group").distinct())
     pairs = pairs_across_groups(apart, sets, percent)
-    return connected_components(links.union(confirmed(pairs, sets, percent)))
+    return connected_components(links.union(confirmed(pairs.distinct(), sets, percent)))
 
 
 def shingle_frequencies(sets: DataFrame) -> np.ndarray:
@@ -188,11 +192,12 @@ def shingle_frequencies(sets: DataFrame) -> np.ndarray:
 
 
 def pairs_across_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes in different groups of ``apart`` (node, group) that may be similar."""
+    """Pairs (a, b) of nodes in different groups of ``apart`` (node, group) that may be similar, some repeated."""
     apart = apart.join(apart.groupBy("group").agg(F.count("*").alias("members")), "group")
     sets = materialized(sets.join(apart, "node"))
     frequencies = sets.sparkSession.sparkContext.broadcast(shingle_frequencies(sets))
     bitmap = [f"bits{i}" for i in range(BITMAP_WORDS)]
+    earlier = [f"earlier{i}" for i in range(EARLIER)]
 
     def prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -201,27 +206,31 @@ def pairs_across_groups(apart: DataFrame, sets: DataFrame, percent: int) -> Data
                 size = len(shingles)
                 early = size - -(-percent * size // 100) + 1
                 common = frequencies.value[shingles & np.uint64(FREQUENCIES - 1)]
-                first = shingles[np.lexsort((shingles, common))[:early]]
-                bits = dict(zip(bitmap, parity_bitmap(shingles)))
-                yield pd.DataFrame({"shingle": first.view("i8"), "node": node, "group": group, "members": members,
-                                    "size": size, "after": size - 1 - np.arange(early), **bits})
+                first = shingles[np.lexsort((shingles, common))[:early]].view("i8")
+                padded = np.concatenate([np.full(EARLIER, node), first])  # a node equals no shingle
+                more = dict(zip(bitmap, parity_bitmap(shingles)))
+                more |= {name: padded[i:i + early] for i, name in enumerate(earlier)}
+                yield pd.DataFrame({"shingle": first, "node": node, "group": group, "members": members,
+                                    "size": size, "after": size - 1 - np.arange(early), **more})
 
     early = materialized(sets.select("node", "group", "members", "shingles").mapInPandas(
         prefix, "shingle long, node long, group long, members long, size long, after long, "
-        + ", ".join(f"{bits} long" for bits in bitmap)))
+        + ", ".join(f"{name} long" for name in bitmap + earlier)))
     # Of two groups at least one is not the shingle's largest, so its members never meet each other.
     largest = (early.groupBy("shingle").agg(
         F.max_by("group", F.struct("members", "group")).alias("largest"), F.min("group").alias("low"),
         F.max("group").alias("high")).filter("low < high").select("shingle", "largest"))
-    a, b = (early.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "group", "size", "after", *bitmap)])
+    a, b = (early.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "group", "size", "after", *bitmap, *earlier)])
             for s in "ab")
     both = F.col("size_a") + F.col("size_b")
     differing = sum(F.bit_count(F.col(f"{bits}_a").bitwiseXOR(F.col(f"{bits}_b"))) for bits in bitmap)
     enough = (((F.least("after_a", "after_b") + 1) * (100 + percent) >= percent * both)
               & (differing * (100 + percent) <= (100 - percent) * both))
+    # A pair that shares an earlier shingle has met there, under the same or easier conditions.
+    met = functools.reduce(operator.or_, (F.col(f"{name}_a").isin(*[F.col(f"{n}_b") for n in earlier]) for name in earlier))
     return (a.join(largest, "shingle").filter("group_a <> largest").join(b, "shingle")
-            .filter("group_a <> group_b and (group_b = largest or node_a > node_b)").filter(enough)
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+            .filter("group_a <> group_b and (group_b = largest or node_a > node_b)").filter(enough & ~met)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
 
 def near_duplicate_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
