@@ -145,20 +145,16 @@ def scored(docs: DataFrame, trusted: WordModel, rejected: WordModel) -> DataFram
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         good, bad = models.value
-
-        def look_up(word: str) -> tuple[int, float]:
-            one = np.array([word_hash(word)])
-            at, other = good.find(one), bad.find(one)
-            return int(at[0]), float(np.log(bad.word_p(other) / good.word_p(at))[0]) if other[0] >= 0 else 0.0
-
-        memo, start = Memo(look_up), int(good.find(np.array([START]))[0])
+        hashes, start = Memo(word_hash), good.find(np.array([START]))
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                words = list(map(memo.__getitem__, (text or "").lower().split()))
+                words = (text or "").lower().split()
                 if words:
-                    at, contrast = zip(*words)
-                    rows.append((len(words), good.surprise(np.array([start, *at])), max(contrast)))
+                    found = np.fromiter(map(hashes.__getitem__, words), "i8", len(words))
+                    at, other = good.find(found), bad.find(found)
+                    contrast = np.where(other < 0, 0.0, np.log(bad.word_p(other) / good.word_p(at)))
+                    rows.append((len(words), good.surprise(np.concatenate([start, at])), contrast.max()))
                 else:
                     rows.append((0, 0.0, 0.0))
             yield pd.concat([batch.drop(columns="text").reset_index(drop=True),
