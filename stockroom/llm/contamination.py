@@ -89,8 +89,9 @@ def places_near(rarest: DataFrame, index: DataFrame, slack: int = 0) -> DataFram
 
 def exact_matches(docs: DataFrame, windows: DataFrame, candidates: DataFrame) -> DataFrame:
     """Those of ``candidates`` (doc, window, start) whose words are the window's: doc, start,
-    size and items. A document's candidates are checked beside its words, read once."""
-    wanted = (candidates.join(small(materialized(windows)), "window")
+    size and items. A document's candidates are checked beside its words, read once. One that
+    would start before the text cannot be whole."""
+    wanted = (candidates.filter("start >= 0").join(small(materialized(windows)), "window")
               .groupBy("doc").agg(F.collect_list(F.struct("start", "words", "items")).alias("wanted")))
     found = F.filter("wanted", lambda w: F.slice(F.col("found"), w["start"] + 1, F.size(w["words"])) == w["words"])
     return (docs.join(wanted, "doc").withColumn("found", words_of(lowered("text")))

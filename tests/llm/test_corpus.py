@@ -103,6 +103,16 @@ def test_contamination_equals_brute_force(spark):
     assert contamination.contamination(docs, bench.limit(0)).filter("contaminated").count() == 0
 
 
+def test_documents_that_begin_inside_a_passage(spark):
+    passage = [f"w{i}" for i in range(12)]
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    texts = [" ".join(passage[1:8]), " ".join(passage[1:]), " ".join(passage[3:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_hit for r in contamination.contamination(docs, items).collect()}
+    assert found == {0: 0, 1: 11, 2: 0}
+    assert {r.doc_id for r in contamination.without_contamination(docs, items).collect()} == {0, 2}
+
+
 def labelled_corpus(spark, count=600):
     """Made-up texts: every fourth document has an odd word that no trusted text has."""
     pick = random.Random(9)
