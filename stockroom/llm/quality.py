@@ -1,74 +1,89 @@
 """Quality of documents by an interpolated modified Kneser-Ney word model of trusted text.
 
-Bigrams of labelled documents are counted in Spark, sharded by their words; joins and sums
-over those counts give the discounts, back-off weights and probabilities. One model is
-trained on trusted text and one on rejected text. Each document then has two figures:
+Words and bigrams of all labelled documents are counted in Spark. Documents are dealt into
+folds, and each is scored by the counts of the other folds only, so that a labelled document
+is scored just as one without a label. Each document has two figures:
 
 * its perplexity under the trusted model (text that reads like none of the trusted);
-* its contrast: the most that one of its words is likelier in rejected than in trusted text.
+* its contrast: how much likelier its two most telling words are in rejected than in
+  trusted text, on average. One chance word in a long text says little.
 
-Limits are quantiles of the same figures over trusted documents that were held out from
-training, for each language. A document beyond either limit is rejected.
+Limits are quantiles of the same figures of all trusted documents, for each language.
+
+A figure is made of terms, one for each word and each stored bigram. Neither
+the terms nor the documents fit in one place: each batch of documents lists its terms once,
+with the documents that hold them, in shards that meet the same shard of the model.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import materialized, table
+from stockroom.llm.contamination import small
 from stockroom.llm.token_ids import Memo
 
-#: Labelled documents that each model is trained on at most, drawn by a hash of their id.
-#: This also bounds the models, which are sent to every task.
-TRAINING_DOCS = 20_000
-#: One labelled document in so many is held out, to set the limits.
-HELD_OUT = 5
-#: Share of held-out trusted documents of a language that pass each limit.
+#: Documents are scored by the labelled documents of all folds but their own.
+FOLDS = 4
+#: Share of a language's trusted documents that pass each of its limits.
 QUANTILE = 0.998
-#: Held-out documents that a language needs for limits of its own; others share common ones.
-LEAST_HELD_OUT = 100
+#: Trusted documents that a language needs for limits of its own; others share common ones.
+LEAST_TRUSTED = 100
 #: A document's perplexity counts so many words of average text, so short ones vary less.
 PRIOR_WORDS = 20
-START = 0
+#: In place of words: the begin and the end of a text, and the first half of a single word's term.
+START, END, ALONE = 0, 1, 2
+#: Documents whose terms are listed together; their numbers take two bytes.
+LISTED_DOCS = 2048
 
 
 def word_hash(word: str) -> int:
     return xxhash.xxh3_64_intdigest(word.rstrip(".,;:") or word) >> 1
 
 
+def fold() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
+
+
 def labelled(labels: DataFrame) -> DataFrame:
-    """(doc_id, trusted, held_out); a document with any bad label is not trusted."""
+    """(doc_id, trusted, toxic); a document with any bad label is not trusted."""
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    return (labels.filter("doc_id is not null").groupBy("doc_id").agg(F.min(good).alias("trusted"))
-            .filter("trusted is not null")
-            .withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0))
+    return (labels.filter("doc_id is not null").groupBy("doc_id")
+            .agg(F.min(good).alias("trusted"), F.coalesce(F.max("toxic") == 1, F.lit(False)).alias("toxic"))
+            .filter("trusted is not null"))
+
+
+def each_fold(make) -> list:
+    return [make(k) for k in range(FOLDS)]
 
 
 def bigram_counts(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """(trusted, a, b, n) over the training documents; words are hashes, 0 begins a text."""
+    """(trusted, a, b, n, n0, n1, ...) over all labelled documents: occurrences, and those
+    outside each fold. Words are hashes."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = Memo(word_hash)
         for batch in batches:
-            for trusted, texts in batch.groupby("trusted")["text"]:
-                rows = [[START, *map(hashes.__getitem__, text.lower().split())] for text in texts]
+            for (trusted, part), texts in batch.groupby(["trusted", "fold"])["text"]:
+                rows = [[START, *map(hashes.__getitem__, text.lower().split()), END] for text in texts]
                 pairs = pd.DataFrame({"a": np.concatenate([r[:-1] for r in rows]).astype("i8"),
                                       "b": np.concatenate([r[1:] for r in rows]).astype("i8")})
                 counts = pairs.groupby(["a", "b"], sort=False).size().reset_index(name="n")
-                yield counts.assign(trusted=trusted)[["trusted", "a", "b", "n"]]
+                yield counts.assign(trusted=trusted, fold=part)[["trusted", "fold", "a", "b", "n"]]
 
-    drawn = [known.filter(kind).filter("not held_out").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
-             .limit(TRAINING_DOCS) for kind in ("trusted", "not trusted")]
-    sample = materialized(drawn[0].union(drawn[1]).select("doc_id", "trusted"))
-    return (docs.filter("text is not null").join(F.broadcast(sample), "doc_id").select("trusted", "text")
-            .mapInPandas(count, "trusted boolean, a long, b long, n long")
-            .groupBy("trusted", "a", "b").agg(F.sum("n").alias("n")))
+    outside = each_fold(lambda k: F.sum(F.when(F.col("fold") != k, F.col("n")).otherwise(0)).alias(f"n{k}"))
+    return (docs.filter("text is not null").join(small(known), "doc_id").select("trusted", fold().alias("fold"), "text")
+            .mapInPandas(count, "trusted boolean, fold int, a long, b long, n long")
+            .groupBy("trusted", "a", "b").agg(F.sum("n").alias("n"), *outside))
 
 
 def discounts(counts: DataFrame, n: str) -> list[float]:
@@ -79,111 +94,197 @@ def discounts(counts: DataFrame, n: str) -> list[float]:
     return [min(max(i - (i + 1) * y * of[i] / of[i - 1], 0.1), i) for i in range(1, 4)]
 
 
-def less_discount(n: str, by: list[float]):
-    return F.when(F.col(n) == 1, by[0]).when(F.col(n) == 2, by[1]).otherwise(by[2])
+def less_discount(n: str, by: list[float]) -> Column:
+    return F.when(F.col(n) == 0, 0.0).when(F.col(n) == 1, by[0]).when(F.col(n) == 2, by[1]).otherwise(by[2])
 
 
-class WordModel:
-    """Sorted word hashes with their probability and back-off weight, and sorted bigrams.
+def word_probabilities(counts: DataFrame) -> tuple[DataFrame, list[float]]:
+    """(word, p0, p1, ...) without each fold, and the probabilities of an unknown word. Words
+    seen once are left to those."""
+    words = materialized(counts.groupBy(F.col("b").alias("word")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("before"),  # distinct words before it
+        *each_fold(lambda k: F.sum((F.col(f"n{k}") > 0).cast("long")).alias(f"before{k}"))))
+    by = discounts(words, "before")
+    sums = words.agg(*[c for k in range(FOLDS) for c in (
+        F.sum(f"before{k}"), F.sum((F.col(f"before{k}") > 0).cast("long")), F.sum(less_discount(f"before{k}", by)))]).first()
+    totals = each_fold(lambda k: float(sums[3 * k] or 1))
+    unknown = each_fold(lambda k: (sums[3 * k + 2] or 1.0) / totals[k] / ((sums[3 * k + 1] or 0) + 1))
+    return words.filter("n > 1").select("word", *each_fold(
+        lambda k: ((F.col(f"before{k}") - less_discount(f"before{k}", by)) / totals[k] + unknown[k]).alias(f"p{k}"))), unknown
 
-    Words seen once, and bigrams seen once, are left to the lower order.
-    """
 
-    def __init__(self, counts: DataFrame):
-        words = materialized(counts.groupBy(F.col("b").alias("word")).agg(
-            F.count("*").alias("before"), F.sum("n").alias("n")))  # distinct words before it
-        total, distinct = words.agg(F.sum("before"), F.count("*")).first()
-        by = discounts(words, "before")
-        spare = words.agg(F.sum(less_discount("before", by))).first()[0] or 1.0
-        self.unknown = spare / (total or 1) / ((distinct or 0) + 1)
-        probability = (F.col("before") - less_discount("before", by)) / F.lit(float(total or 1)) + self.unknown
-
-        by = discounts(counts, "n")
-        by[0] = 1.0  # bigrams seen once are not stored
-        follows = counts.groupBy(F.col("a").alias("word")).agg(
-            F.sum("n").alias("total"), (F.sum(less_discount("n", by)) / F.sum("n")).alias("back_off"))
-        rows = (words.filter("n > 1").select("word", probability.alias("p"))
-                .join(follows.select("word", "back_off"), "word", "full")
-                .filter("p is not null or word = 0").toArrow().sort_by("word"))
-        self.words = rows["word"].to_numpy()
-        self.p = rows["p"].fill_null(self.unknown).to_numpy()
-        self.back_off = rows["back_off"].fill_null(1.0).to_numpy()
-        own = (F.col("n") - less_discount("n", by)) / F.col("total")
-        pairs = (counts.filter("n > 1").join(follows.select(F.col("word").alias("a"), "total"), "a")
-                 .select("a", "b", own.alias("own")).toArrow())
-        codes = self.code(self.find(pairs["a"].to_numpy()), self.find(pairs["b"].to_numpy()))
-        order = np.argsort(codes)
-        self.codes, self.own = codes[order], pairs["own"].to_numpy()[order]
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Places of words; -1 for unknown ones."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-    def code(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.where((a < 0) | (b < 0), -1, a * np.int64(len(self.words) + 1) + b)
-
-    def word_p(self, at: np.ndarray) -> np.ndarray:
-        return np.where(at < 0, self.unknown, self.p[at] if len(self.p) else self.unknown)
-
-    def surprise(self, words: np.ndarray) -> float:
-        """Negative log-likelihood of a text, given the places of its words, start first."""
-        a, b = words[:-1], words[1:]
-        p = self.word_p(b) * np.where(a < 0, 1.0, self.back_off[a] if len(self.p) else 1.0)
-        if len(self.codes):
-            code = self.code(a, b)
-            at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-            p = p + np.where((self.codes[at] == code) & (code >= 0), self.own[at], 0.0)
-        return float(-np.log(p).sum())
-
-
-def scored(docs: DataFrame, trusted: WordModel, rejected: WordModel) -> DataFrame:
-    """(doc_id, text_hash, lang, n_words, surprise, contrast) for each row of ``docs``."""
-    models = docs.sparkSession.sparkContext.broadcast((trusted, rejected))
+def model_terms(counts: DataFrame) -> tuple[DataFrame, list[float]]:
+    """(a, b, s0, c0, s1, c1, ...): what a word (ALONE, word) or a bigram adds to a text's
+    surprise, and a word's contrast, without each fold; and the surprise of an unknown word.
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        good, bad = models.value
-        hashes, start = Memo(word_hash), good.find(np.array([START]))
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                words = (text or "").lower().split()
-                if words:
-                    found = np.fromiter(map(hashes.__getitem__, words), "i8", len(words))
-                    at, other = good.find(found), bad.find(found)
-                    contrast = np.where(other < 0, 0.0, np.log(bad.word_p(other) / good.word_p(at)))
-                    rows.append((len(words), good.surprise(np.concatenate([start, at])), contrast.max()))
-                else:
-                    rows.append((0, 0.0, 0.0))
-            yield pd.concat([batch.drop(columns="text").reset_index(drop=True),
-                             pd.DataFrame(rows, columns=["n_words", "surprise", "contrast"])], axis=1)
-
-    ids = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "lang", "text")
+    A word's term is what it differs by from an unknown word, and a bigram's what it differs by
+    from its words. Bigrams seen once have none.
+    """
+    trusted = counts.filter("trusted")
+    good, unknown = word_probabilities(trusted)
+    bad, unseen = word_probabilities(counts.filter("not trusted"))
+    by = discounts(trusted, "n")
+    by[0] = 1.0  # bigrams seen once are not stored
+    follows = trusted.groupBy(F.col("a").alias("word")).agg(
+        *each_fold(lambda k: F.sum(f"n{k}").alias(f"total{k}")),
+        *each_fold(lambda k: F.sum(less_discount(f"n{k}", by)).alias(f"spare{k}")))
+    back_off = each_fold(lambda k: F.when(F.col(f"total{k}") > 0, F.col(f"spare{k}") / F.col(f"total{k}")).otherwise(1.0))
+    words = materialized(
+        good.join(follows.select("word", *each_fold(lambda k: back_off[k].alias(f"w{k}")),
+                                 *each_fold(lambda k: F.col(f"total{k}"))), "word", "full")
+        .join(bad.select("word", *each_fold(lambda k: F.col(f"p{k}").alias(f"q{k}"))), "word", "full")
+        .filter(" or ".join(["word = 0", "p0 is not null", "q0 is not null"])))
+
+    def p(k: int) -> Column:
+        return F.when(F.col("word") == START, 1.0).otherwise(F.coalesce(f"p{k}", F.lit(unknown[k])))
+
+    def contrast(k: int) -> Column:
+        rejected = F.when((F.col("word") > END) & (F.col(f"q{k}") > unseen[k]), F.log(F.col(f"q{k}") / p(k)))
+        return F.greatest(F.coalesce(rejected, F.lit(0.0)), F.lit(0.0))
+
+    def surprise(k: int) -> Column:
+        usual = F.when(F.col("word") == START, 1.0).otherwise(unknown[k])
+        return -F.log(p(k) / usual * F.coalesce(f"w{k}", F.lit(1.0)))
+
+    alone = words.select(F.lit(ALONE).cast("long").alias("a"), F.col("word").alias("b"), *[c for k in range(FOLDS) for c in (
+        surprise(k).cast("float").alias(f"s{k}"), contrast(k).cast("float").alias(f"c{k}"))])
+    first = words.select(F.col("word").alias("a"), *each_fold(lambda k: (F.col(f"w{k}") * F.col(f"total{k}")).alias(f"spare{k}")))
+    second = words.select(F.col("word").alias("b"), *each_fold(lambda k: p(k).alias(f"p{k}")))
+
+    def gain(k: int) -> Column:
+        own = (F.col(f"n{k}") - less_discount(f"n{k}", by)) / (F.col(f"spare{k}") * F.col(f"p{k}"))
+        return -F.log1p(F.when(F.col(f"n{k}") > 1, own).otherwise(0.0))
+
+    pairs = trusted.filter("n > 1").join(first, "a").join(second, "b").select("a", "b", *[c for k in range(FOLDS) for c in (
+        gain(k).cast("float").alias(f"s{k}"), F.lit(0.0).cast("float").alias(f"c{k}"))])
+    return alone.unionByName(pairs), [-float(np.log(u)) for u in unknown]
+
+
+def term_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mixed = (a.astype("u8") * np.uint64(0x9E3779B97F4A7C15) + b.astype("u8")) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def listed_terms(docs: DataFrame, shards: int) -> DataFrame:
+    """One row for each batch of ``docs`` and shard with the batch's terms there: keys, how
+    often each occurs, and in which documents. One of a batch's rows has its documents."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return ids.mapInPandas(score, f"doc_id {kind}, text_hash long, lang string, n_words long, "
-                           "surprise double, contrast double")
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Memo(word_hash)
+        for whole in batches:
+            for at in range(0, whole.num_rows, LISTED_DOCS):
+                batch = whole.slice(at, LISTED_DOCS)
+                texts = [np.array([START, *map(hashes.__getitem__, (text.as_py() or "").lower().split()), END], "i8")
+                         for text in batch["text"]]
+                sizes = np.array([len(t) for t in texts])
+                words = np.concatenate(texts)
+                doc = np.repeat(np.arange(len(texts)), sizes).astype("u2")
+                inside = np.flatnonzero(words[1:] != START)
+                a = np.concatenate([np.full(len(words), ALONE), words[inside]])
+                b = np.concatenate([words, words[inside + 1]])
+                doc = np.concatenate([doc, doc[inside]])
+                shard, key = (a ^ b) % shards, term_key(a, b)
+                order = np.lexsort((key, shard))
+                shard, key, doc = shard[order], key[order], doc[order]
+                ends = np.searchsorted(shard, np.arange(shards + 1))
+                name, home = uuid.uuid4().hex, int(np.random.default_rng().integers(shards))
+                rows = []
+                for n, (low, high) in enumerate(zip(ends, ends[1:])):
+                    if low < high or n == home:
+                        keys, times = np.unique(key[low:high], return_counts=True)
+                        rows.append((n, keys.tobytes(), times.astype("u4").tobytes(), doc[low:high].tobytes()))
+                columns = [pa.array([name] * len(rows)), *map(pa.array, zip(*rows))]
+                columns[1] = columns[1].cast(pa.int64())
+                held = [batch["doc_id"], batch["text_hash"], batch["lang"], batch["fold"], pa.array(sizes - 2)]
+                bounds = np.cumsum([0, *[len(texts) if r[0] == home else 0 for r in rows]]).astype("i4")
+                columns += [pa.ListArray.from_arrays(pa.array(bounds), h) for h in held]
+                columns.append(pa.array([np.array(batch["fold"], "u1").tobytes()] * len(rows)))
+                yield pa.RecordBatch.from_arrays(columns, [
+                    "batch", "shard", "keys", "times", "docs", "doc_id", "text_hash", "lang", "fold", "n_words", "folds"])
+
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "lang",
+                       F.coalesce(fold(), F.lit(0)).alias("fold"), "text")
+    return rows.mapInArrow(spread, "batch string, shard long, keys binary, times binary, docs binary, "
+                           f"doc_id array<{kind}>, text_hash array<long>, lang array<string>, fold array<int>, "
+                           "n_words array<long>, folds binary")
+
+
+def scored(docs: DataFrame, terms: DataFrame, unknown: list[float]) -> DataFrame:
+    """(doc_id, text_hash, lang, n_words, surprise, contrast) for each row of ``docs``."""
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = listed_terms(docs, shards)
+    types = {f.name: f.dataType.simpleString() for f in listed.schema.fields}
+    held = ["doc_id", "text_hash", "lang", "fold", "n_words"]
+
+    def look_up(lists: pa.Table, model: pa.Table) -> pa.Table:
+        """What each batch's documents have from one shard: sum of surprise, two highest contrasts."""
+        keys = term_key(model["a"].to_numpy(), model["b"].to_numpy())
+        order = np.argsort(keys)
+        keys = keys[order]
+        surprise, contrast = (np.array([model[f"{c}{k}"].to_numpy()[order] for k in range(FOLDS)]) for c in "sc")
+        found = []
+        for wanted, times, doc, folds in zip(*(lists[c].to_pylist() for c in ("keys", "times", "docs", "folds"))):
+            wanted, doc = np.frombuffer(wanted, "u8"), np.frombuffer(doc, "u2")
+            at = np.searchsorted(keys, wanted)
+            known = np.append(keys, np.uint64(0))[at] == wanted
+            known &= at < len(keys)
+            times = np.frombuffer(times, "u4")
+            at, doc = np.repeat(at[known], times[known]), doc[np.repeat(known, times)]
+            part = np.frombuffer(folds, "u1")[doc]
+            sums = np.bincount(doc, surprise[part, at], len(folds))
+            telling = contrast[part, at]
+            doc_of, telling = doc[telling > 0], telling[telling > 0]
+            order = np.lexsort((-telling, doc_of))
+            doc_of, telling = doc_of[order], telling[order]
+            top = np.ones(len(doc_of), bool)
+            top[2:] = doc_of[2:] != doc_of[:-2]
+            ids = np.unique(doc)
+            found.append((ids.tobytes(), sums[ids].tobytes(), doc_of[top].tobytes(), telling[top].tobytes()))
+        columns = zip(*found) if found else [[]] * 4
+        return pa.table([lists[c] for c in ("batch", *held)] + [pa.array(c, pa.binary()) for c in columns],
+                        ["batch", *held, "ids", "sums", "telling_ids", "telling"])
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        rows = {c: parts[c].combine_chunks().flatten() for c in held}
+        part, n_words = rows.pop("fold").to_numpy(), rows["n_words"].to_numpy()
+        surprise, best = np.array(unknown)[part] * (n_words + 1), np.zeros((len(part), 2))
+        for ids, sums, telling_ids, telling in zip(*(parts[c].to_pylist() for c in ("ids", "sums", "telling_ids", "telling"))):
+            surprise[np.frombuffer(ids, "u2")] += np.frombuffer(sums)
+            for doc, value in zip(np.frombuffer(telling_ids, "u2"), np.frombuffer(telling, "f4")):
+                if value > best[doc, 1]:
+                    best[doc] = max(value, best[doc, 0]), min(value, best[doc, 0])
+        return pa.table({**rows, "surprise": np.where(n_words > 0, surprise, 0.0), "contrast": best.mean(axis=1)})
+
+    shard = F.pmod(F.col("a").bitwiseXOR(F.col("b")), F.lit(shards)).alias("shard")
+    found = listed.groupBy("shard").cogroup(terms.select(shard, "*").groupBy("shard")).applyInArrow(
+        look_up, ", ".join(["batch string", *(f"{c} {types[c]}" for c in held),
+                            "ids binary, sums binary, telling_ids binary, telling binary"]))
+    return found.groupBy("batch").applyInArrow(
+        add_up, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, lang string, n_words long, "
+        "surprise double, contrast double")
 
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = materialized(labelled(labels))
-    counts = materialized(bigram_counts(docs, known))
-    models = [WordModel(counts.filter(kind)) for kind in ("trusted", "not trusted")]
-    scores = materialized(scored(docs, *models))
+    counts = bigram_counts(docs, known).persist(StorageLevel.DISK_ONLY)
+    scores = materialized(scored(docs, *model_terms(counts)))
+    counts.unpersist()
 
-    held_out = scores.join(known.filter("trusted and held_out").select("doc_id"), "doc_id", "left_semi").filter("n_words > 0")
-    usual = held_out.agg(F.sum("surprise") / F.sum("n_words")).first()[0] or 0.0
+    known = materialized(scores.filter("n_words > 0").join(small(known), "doc_id"))
+    trusted = known.filter("trusted")
+    usual = trusted.agg(F.sum("surprise") / F.sum("n_words")).first()[0]
     # The mean surprise of a word; its exponential is the perplexity.
-    mean = (F.col("surprise") + F.lit(PRIOR_WORDS * usual)) / (F.col("n_words") + PRIOR_WORDS)
+    mean = (F.col("surprise") + F.lit(PRIOR_WORDS * (usual or 0.0))) / (F.col("n_words") + PRIOR_WORDS)
     limits = [F.percentile_approx(c, QUANTILE, 10_000).alias(name)
               for c, name in ((mean, "most_surprise"), (F.col("contrast"), "most_contrast"))]
-    common = held_out.agg(*limits).first()
-    by_language = held_out.groupBy("lang").agg(*limits, F.count("*").alias("n")).filter(F.col("n") >= LEAST_HELD_OUT)
+    common = trusted.agg(*limits).first()
+    by_language = (trusted.groupBy("lang").agg(*limits, F.count("*").alias("n"))
+                   .filter(F.col("n") >= LEAST_TRUSTED).drop("n"))
     surprise = F.coalesce("most_surprise", F.lit(common[0]).cast("double"))
     contrast = F.coalesce("most_contrast", F.lit(common[1]).cast("double"))
     rejected = (mean > surprise) | (F.col("contrast") > contrast)
-    return scores.join(by_language.drop("n"), "lang", "left").select(
+    return scores.join(F.broadcast(by_language), "lang", "left").select(
         "doc_id", "text_hash", "lang", "n_words", F.exp(mean).alias("perplexity"), "contrast",
         (~F.coalesce(rejected, F.lit(False))).alias("accepted"))
 

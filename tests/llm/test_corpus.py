@@ -139,6 +139,22 @@ def test_quality_on_documents_without_labels(spark):
     assert quality.accepted_documents(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_every_labelled_document_counts(spark):
+    docs, labels = labelled_corpus(spark)
+    known = quality.labelled(labels)
+    counts = quality.bigram_counts(docs, known).cache()
+    # 80 words and the end of each text.
+    assert {r[0]: r[1] for r in counts.groupBy("trusted").sum("n").collect()} == {True: 225 * 81, False: 75 * 81}
+    terms, unknown = quality.model_terms(counts)
+    value = {(r.a, r.b): r for r in terms.collect()}
+    for row in quality.scored(docs, terms, unknown).join(docs.select("doc_id", "text", quality.fold().alias("fold")), "doc_id").collect():
+        if row.text:
+            w = [quality.START, *map(quality.word_hash, row.text.split()), quality.END]
+            found = [value[k] for k in [*((quality.ALONE, b) for b in w), *zip(w, w[1:])] if k in value]
+            assert abs(row.surprise - (len(w) - 1) * unknown[row.fold] - sum(r[f"s{row.fold}"] for r in found)) < 1e-3
+            assert abs(row.contrast - sum(sorted(r[f"c{row.fold}"] for r in found)[-2:]) / 2) < 1e-5
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     docs, labels = labelled_corpus(spark)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
