@@ -8,7 +8,7 @@ is scored just as one without a label. Each document has two figures:
 * its contrast: how much likelier its two most telling words are in rejected than in
   trusted text, on average. One chance word in a long text says little.
 
-Limits are quantiles of the same figures of all trusted documents, for each language.
+Limits come from the same figures of all labelled documents, for each language.
 
 A figure is made of terms, one for each word and each stored bigram. Neither
 the terms nor the documents fit in one place: each batch of documents lists its terms once,
@@ -25,7 +25,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import materialized, table
@@ -34,10 +34,10 @@ from stockroom.llm.token_ids import Memo
 
 #: Documents are scored by the labelled documents of all folds but their own.
 FOLDS = 4
-#: Share of a language's trusted documents that pass each of its limits.
+#: Share of a language's trusted documents that pass its limit of perplexity.
 QUANTILE = 0.998
-#: Trusted documents that a language needs for limits of its own; others share common ones.
-LEAST_TRUSTED = 100
+#: Trusted and toxic documents that a language needs for limits of its own; others share common ones.
+LEAST_TRUSTED, LEAST_TOXIC = 100, 10
 #: A document's perplexity counts so many words of average text, so short ones vary less.
 PRIOR_WORDS = 20
 #: In place of words: the begin and the end of a text, and the first half of a single word's term.
@@ -265,6 +265,19 @@ def scored(docs: DataFrame, terms: DataFrame, unknown: list[float]) -> DataFrame
         "surprise double, contrast double")
 
 
+def contrast_limits(known: DataFrame, by: list[str]) -> DataFrame:
+    """(``by``, most_contrast, trusted, toxic): the limit that rejects the least share of
+    trusted documents and accepts the least share of toxic ones, together."""
+    steps = (known.groupBy(*by, F.round("contrast", 2).alias("step"))
+             .agg(F.count_if("trusted").alias("good"), F.count_if("toxic").alias("bad")))
+    every, so_far = Window.partitionBy(*by), Window.partitionBy(*by).orderBy("step")
+    share = [F.coalesce(F.try_divide(F.sum(c).over(so_far), F.sum(c).over(every)), F.lit(0.0)) for c in ("good", "bad")]
+    limit = (F.col("step") + F.coalesce(F.lead("step").over(so_far), "step")) / 2
+    return (steps.select(*by, limit.alias("limit"), (share[1] - share[0]).alias("cost"), "good", "bad").groupBy(*by)
+            .agg(F.min_by("limit", F.struct("cost", "limit")).alias("most_contrast"),
+                 F.sum("good").alias("trusted"), F.sum("bad").alias("toxic")))
+
+
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = materialized(labelled(labels))
     counts = bigram_counts(docs, known).persist(StorageLevel.DISK_ONLY)
@@ -276,11 +289,12 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     usual = trusted.agg(F.sum("surprise") / F.sum("n_words")).first()[0]
     # The mean surprise of a word; its exponential is the perplexity.
     mean = (F.col("surprise") + F.lit(PRIOR_WORDS * (usual or 0.0))) / (F.col("n_words") + PRIOR_WORDS)
-    limits = [F.percentile_approx(c, QUANTILE, 10_000).alias(name)
-              for c, name in ((mean, "most_surprise"), (F.col("contrast"), "most_contrast"))]
-    common = trusted.agg(*limits).first()
-    by_language = (trusted.groupBy("lang").agg(*limits, F.count("*").alias("n"))
-                   .filter(F.col("n") >= LEAST_TRUSTED).drop("n"))
+    most = F.percentile_approx(mean, QUANTILE, 10_000).alias("most_surprise")
+    common = [trusted.agg(most).first()[0], contrast_limits(known, []).first()[0] if usual is not None else None]
+    by_language = (contrast_limits(known, ["lang"]).filter((F.col("toxic") >= LEAST_TOXIC) & (F.col("trusted") >= LEAST_TRUSTED))
+                   .select("lang", "most_contrast")
+                   .join(trusted.groupBy("lang").agg(most, F.count("*").alias("n")).filter(F.col("n") >= LEAST_TRUSTED)
+                         .drop("n"), "lang", "full"))
     surprise = F.coalesce("most_surprise", F.lit(common[0]).cast("double"))
     contrast = F.coalesce("most_contrast", F.lit(common[1]).cast("double"))
     rejected = (mean > surprise) | (F.col("contrast") > contrast)

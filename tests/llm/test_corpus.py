@@ -155,6 +155,24 @@ def test_every_labelled_document_counts(spark):
             assert abs(row.contrast - sum(sorted(r[f"c{row.fold}"] for r in found)[-2:]) / 2) < 1e-5
 
 
+def test_toxic_documents_of_a_rare_language_are_rejected(spark):
+    """Made-up texts: clean English ones hold the odd word of toxic ones, which says nothing of Spanish."""
+    pick, rows, labels = random.Random(4), [], []
+    for lang, odd, clean, toxic, chance in (("en", "zonk", 600, 150, 12), ("es", "bobo", 150, 30, 6)):
+        for i in range(clean + toxic):
+            text = [lang + w for w in words(pick, 60, 150)]
+            if i < toxic or i < toxic + chance:
+                text[10] = odd
+            if i < toxic:
+                text[40] = odd
+            labels.append((len(rows), 1, int(i < toxic)))
+            rows.append((len(rows), lang, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    scores = quality.quality_scores(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()
+    accepted = {r.doc_id: r.accepted for r in scores if r.lang == "es"}
+    assert not any(accepted[i] for i in range(750, 780)) and sum(accepted.values()) >= 140
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     docs, labels = labelled_corpus(spark)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
