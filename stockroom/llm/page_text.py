@@ -1,16 +1,15 @@
 """Main text of web pages, found by the container that most pages of a host agree on.
 
-Each page scores its containers by the text they hold outside links and boilerplate, and
-votes for the path of the best one: tags and classes from the root, with numbers left out.
-Spark counts the votes per host. Every page is then read again from the container on its
-host's winning path, or from its own best one where it has no such path.
+Each page looks for the lowest container with nearly all of its text outside links and
+boilerplate, and votes for its path: tags and classes from the root, with numbers left out.
+Spark counts the votes per host. Every page is then read again from all containers on its
+host's winning path, or on its own best one where it has no such path.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -33,6 +32,8 @@ CONTAINERS = frozenset("page article main section div td body".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Share of a page's unlinked text that its main container holds at least.
+NEARLY_ALL = 0.9
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open paragraph ends where another block begins; list items and cells end their like.
 ENDS = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
@@ -48,19 +49,32 @@ class Element:
     tag: str
     path: str
     skipped: bool
-    blocks: list[list[str]] = field(default_factory=list)
+    above: list[Element] = field(default_factory=list)  # from the root
+    plain: int = 0  # characters outside links
     linked: int = 0  # characters inside links
 
 
+def main_container(containers: list[Element]) -> Element | None:
+    """The lowest container with nearly all plain text; or one above it that adds plain text,
+    such as a heading, but no links, or is the article itself. ``containers`` begin with the root."""
+    root = containers[0]
+    if not root.plain:
+        return root if root.linked else None
+    lowest = [e for e in containers if e.plain >= NEARLY_ALL * root.plain][-1]
+    best = lowest
+    for e in reversed(lowest.above):
+        if e.plain > best.plain and (e.linked == lowest.linked or e.tag in ("article", "main")):
+            best = e
+    return best
+
+
 def read_page(page: str, wanted: str | None = None) -> tuple[str | None, str | None]:
-    """The best container's path and, if ``wanted`` is a path, the text of the first
-    container there (None if the page has none)."""
+    """The best container's path and, if ``wanted`` is a path, the text of all containers
+    there (None if the page has none)."""
     root = Element("page", "", False)
-    open_elements, scores = [root], Counter()
-    taken: Element | None = None
-    if wanted == root.path:
-        taken = root
-        taken.blocks.append([])
+    open_elements, containers = [root], [root]
+    taken = root if wanted == root.path else None
+    blocks: list[list[str]] = [[]]
     links = at = 0
 
     def close(count: int) -> None:
@@ -74,15 +88,17 @@ def read_page(page: str, wanted: str | None = None) -> tuple[str | None, str | N
             return
         value = html.unescape(raw)
         if taken is not None and taken in open_elements:
-            taken.blocks[-1].append(value)
+            blocks[-1].append(value)
         size = len(value) if not value.isspace() else 0
-        holders = [e for e in open_elements if e.tag in CONTAINERS]
-        for depth, element in enumerate(reversed(holders)):
-            scores[element.path] += (size if not links else -size) / 2 ** depth
+        for element in open_elements:
+            if links:
+                element.linked += size
+            else:
+                element.plain += size
 
     def new_block() -> None:
-        if taken is not None and taken.blocks[-1]:
-            taken.blocks.append([])
+        if blocks[-1]:
+            blocks.append([])
 
     while m := TAG.search(page, at):
         text(page[at:m.start()])
@@ -115,19 +131,22 @@ def read_page(page: str, wanted: str | None = None) -> tuple[str | None, str | N
         label = ".".join([tag, *sorted(WORD.findall(names.get("class", "")))])
         element = Element(tag, f"{parent.path}/{label}",
                           parent.skipped or tag in SKIPPED or (bool(marks & BOILERPLATE) and tag not in ("html", "body")))
+        if tag in CONTAINERS:
+            element.above = [e for e in open_elements if e.tag in CONTAINERS]
+            containers.append(element)
         open_elements.append(element)
         links += tag == "a"
-        if taken is None and element.path == wanted and not element.skipped:
+        if element.path == wanted and not element.skipped:
             taken = element
-            taken.blocks.append([])
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
     text(page[at:])
-    best = max(scores, key=lambda path: (scores[path], path), default=None)
+    main = main_container(containers)
+    best = None if main is None else main.path
     if taken is None:
         return best, None
-    lines = (" ".join("".join(block).split()) for block in taken.blocks)
+    lines = (" ".join("".join(block).split()) for block in blocks)
     return best, "\n".join(line for line in lines if line)
 
 

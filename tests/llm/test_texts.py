@@ -149,3 +149,15 @@ def test_page_text(spark):
     story = "Head & line\nFirst bold text.\nSecond one."
     assert got == [(1, story, len(story)), (2, story, len(story)), (3, "", 0), (4, "", 0), (5, "plain", 5), (5, "plain", 5)]
     assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_page_text_of_several_sections(spark):
+    sections = "".join(f"<section><p>Part {i} {'of the story ' * 9}</p></section>" for i in range(3))
+    body = f"<div class='text'><p>{'A long story. ' * 40}</p></div>"
+    pages = spark.createDataFrame(
+        [(1, "http://a.example/1", f"<body><nav>menu</nav><article>{sections}</article></body>"),
+         (2, "http://b.example/1", f"<body><article><h1>Heading</h1><p>Introduction.</p>{body}</article></body>")],
+        "page_id long, url string, html string")
+    got = {r.page_id: r.text.split("\n") for r in page_text.extract_text(pages).collect()}
+    assert [line[:6] for line in got[1]] == ["Part 0", "Part 1", "Part 2"]
+    assert got[2][:2] == ["Heading", "Introduction."] and len(got[2]) == 3
