@@ -42,10 +42,10 @@ def best_filling(room: int, counts: dict[int, int]) -> dict[int, int]:
     for n in reversed(lengths):
         mass.append(mass[-1] + n * counts[n])
     mass.reverse()  # mass[i]: everything from the i-th length on
-    best: tuple[int, tuple[int, ...]] = (0, ())
+    best: tuple[int, tuple[tuple[int, int], ...]] = (0, ())
     steps = 0
 
-    def search(i: int, left: int, chosen: tuple[int, ...]) -> None:
+    def search(i: int, left: int, chosen: tuple[tuple[int, int], ...]) -> None:
         nonlocal best, steps
         if room - left > best[0]:
             best = (room - left, chosen)
@@ -54,15 +54,17 @@ def best_filling(room: int, counts: dict[int, int]) -> dict[int, int]:
             if room - left + min(left, mass[i]) <= best[0]:
                 return  # not even all that remains would waste less
             n = lengths[i]
-            if chosen.count(n) < counts[n]:
+            for times in range(min(counts[n], left // n), 0, -1):
                 steps += 1
-                search(i, left - n, (*chosen, n))
-                if left < 2 * lengths[-1]:
-                    return  # only one more fits, so a shorter one is dominated
+                search(i + 1, left - times * n, (*chosen, (n, times)))
+                if best[0] == room or steps >= SEARCH_STEPS:
+                    return
+            if left < 2 * lengths[-1]:
+                return  # only one more fits, so a shorter one is dominated
             i += 1
 
     search(0, room, ())
-    return {n: best[1].count(n) for n in best[1]}
+    return dict(best[1])
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

@@ -134,6 +134,16 @@ def test_fillings_leave_least_room():
         assert sum(n * k for n, k in filling.items()) == max(s for s in sums if s <= room)
 
 
+def test_thousands_of_short_pieces_fill_sequences():
+    places = packing.plan_sequences({1: 3000, 2: 1500, 700: 3}, 2048)
+    assert sum(end - first for _, first, end, *_ in places) == 4503
+    used = {}
+    for n, first, end, sequence, each, _ in places:
+        for i in range((end - first) // each):
+            used[sequence + i] = used.get(sequence + i, 0) + n * each
+    assert sorted(used.values()) == [8100 - 3 * 2048, 2048, 2048, 2048]
+
+
 PAGE = """<html><head><title>t</title></head><body><div class="menu"><a href="/">home page of the whole site</a></div>
 <div class="story-12"><h1>Head &amp; line</h1><p>First <b>bold
  text.<p>Second&nbsp;one.<div class="comments">No reader says this.</div><script>"</p>"</script></div>
