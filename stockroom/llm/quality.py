@@ -44,6 +44,8 @@ PRIOR_WORDS = 20
 START, END, ALONE = 0, 1, 2
 #: Documents whose terms are listed together; their numbers take two bytes.
 LISTED_DOCS = 2048
+#: Bits that tell which terms the model may have, so most of the others need not be sent to it.
+PRESENT_BITS = 1 << 26
 
 
 def word_hash(word: str) -> int:
@@ -165,9 +167,21 @@ def term_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def listed_terms(docs: DataFrame, shards: int) -> DataFrame:
+def present_bits(terms: DataFrame) -> np.ndarray:
+    """A bit for each of ``terms``, which some others share; of one size for any model."""
+    place = F.col("a").bitwiseXOR(F.col("b")).bitwiseAND(F.lit(PRESENT_BITS - 1)).alias("place")
+    found = (terms.select(place).groupBy(F.expr("shiftright(place, 6)").alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow())
+    bits = np.zeros(PRESENT_BITS // 64, "i8")
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def listed_terms(docs: DataFrame, present: np.ndarray, shards: int) -> DataFrame:
     """One row for each batch of ``docs`` and shard with the batch's terms there: keys, how
-    often each occurs, and in which documents. One of a batch's rows has its documents."""
+    often each occurs, and in which documents. One of a batch's rows has its documents. Terms
+    without their bit in ``present`` are left out, as the model adds nothing for them."""
+    present = docs.sparkSession.sparkContext.broadcast(present)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,6 +198,9 @@ def listed_terms(docs: DataFrame, shards: int) -> DataFrame:
                 a = np.concatenate([np.full(len(words), ALONE), words[inside]])
                 b = np.concatenate([words, words[inside + 1]])
                 doc = np.concatenate([doc, doc[inside]])
+                place = (a ^ b) & (PRESENT_BITS - 1)
+                may = (present.value[place >> 6] >> (place & 63)) & 1 == 1
+                a, b, doc = a[may], b[may], doc[may]
                 shard, key = (a ^ b) % shards, term_key(a, b)
                 order = np.lexsort((key, shard))
                 shard, key, doc = shard[order], key[order], doc[order]
@@ -213,7 +230,7 @@ def listed_terms(docs: DataFrame, shards: int) -> DataFrame:
 def scored(docs: DataFrame, terms: DataFrame, unknown: list[float]) -> DataFrame:
     """(doc_id, text_hash, lang, n_words, surprise, contrast) for each row of ``docs``."""
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = listed_terms(docs, shards)
+    listed = listed_terms(docs, present_bits(terms), shards)
     types = {f.name: f.dataType.simpleString() for f in listed.schema.fields}
     held = ["doc_id", "text_hash", "lang", "fold", "n_words"]
 
@@ -281,8 +298,12 @@ def contrast_limits(known: DataFrame, by: list[str]) -> DataFrame:
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = materialized(labelled(labels))
     counts = bigram_counts(docs, known).persist(StorageLevel.DISK_ONLY)
-    scores = materialized(scored(docs, *model_terms(counts)))
+    terms, unknown = model_terms(counts)
+    terms = terms.persist(StorageLevel.DISK_ONLY)
+    terms.count()
     counts.unpersist()
+    scores = materialized(scored(docs, terms, unknown))
+    terms.unpersist()
 
     known = materialized(scores.filter("n_words > 0").join(small(known), "doc_id"))
     trusted = known.filter("trusted")
