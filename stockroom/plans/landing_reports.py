@@ -88,10 +88,10 @@ def batch_landing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quarantine
 def quarantine(landed: DataFrame, status: DataFrame) -> DataFrame:
     """Record rows of current responses that cannot be loaded, each with the first
-    reason that applies: not_object, bad_date, no_symbol, other_symbol."""
-    records = current_records(landed, status, [
-        schemas.FEED_ENDPOINT, schemas.PROFILE_ENDPOINT, *schemas.DATED_ENDPOINTS
-    ], statuses=("ok", "empty", "failed"), every_version=True)
+    reason that applies: not_object, bad_date, no_symbol, other_symbol.
+
+    Two different rows at one position are two records, with a row each."""
+    records = compact(landed.filter(F.col("seq").isNotNull()), status)
     ep = F.col("endpoint")
     rec = F.col("record")
     symbol = F.get_json_object(rec, "$.symbol")
@@ -106,7 +106,7 @@ def quarantine(landed: DataFrame, status: DataFrame) -> DataFrame:
     )
     return records.select(*REQUEST_KEY, "seq", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
-    ).distinct()
+    )
 
 
 def quarantine_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -478,7 +478,7 @@ r AS (
     END AS reason
   FROM r
 )
-SELECT DISTINCT * FROM reasons WHERE reason IS NOT NULL
+SELECT * FROM reasons WHERE reason IS NOT NULL
 """)
 
 # Typed bars of every current ok price response, one per response and date.

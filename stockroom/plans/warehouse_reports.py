@@ -45,8 +45,9 @@ def price_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
                                        wh.latest_by_symbol("fact_price_history"))
 
 
-def current_period(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Calendar year and quarter of the as-of date."""
+def current_period(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Calendar year and quarter of the as-of date, by default that of the latest landed batch."""
+    as_of = as_of or batch_date(latest_batch(open_warehouse(spark, source_dir)))
     return watermarks.current_period(spark.createDataFrame([(as_of,)], "as_of date"))
 
 
@@ -587,8 +588,8 @@ LEFT JOIN close c ON c.symbol_id = s.id
 
 # Calendar year and quarter of 2024-06-28.
 CURRENT_PERIOD_SQL = """
-SELECT DATE '2024-06-28' AS as_of, CAST(2024 AS INTEGER) AS year_actual,
-       CAST(2 AS INTEGER) AS quarter_actual
+SELECT as_of, CAST(year(as_of) AS INTEGER) AS year_actual, CAST(quarter(as_of) AS INTEGER) AS quarter_actual
+FROM (SELECT CAST(strptime(max(batch_id), '%Y%m%d') AS DATE) AS as_of FROM landed_records)
 """
 
 # Statement plan restricted to the twelve smallest registered ids.

@@ -10,7 +10,7 @@ Every response is classified:
 * ``failed`` - some row carries a transport error, or an unparsed body that is
   not an empty answer, or a record that is not a JSON object, or (price and
   statement endpoints) a record without a valid ``yyyy-mm-dd`` date;
-* ``empty`` - a single unparsed row holding ``[]``, ``{}`` or an object with an
+* ``empty`` - only unparsed rows, each holding ``[]``, ``{}`` or an object with an
   empty ``historical`` array;
 * ``ok`` - everything else.
 
@@ -46,11 +46,8 @@ def semi_join(df: DataFrame, keys: DataFrame, cols: list[str], how: str = "left_
 def record_rows(landed: DataFrame) -> DataFrame:
     """One row per (response, seq) with the record text and its row-level failure flag.
 
-    Identical copies collapse here, map-side. For unparsed rows (NULL seq) the
-    smallest and greatest hash of the body are kept, so a response with two
-    different bodies is not mistaken for a single one. Only fixed-width values
-    are aggregated, so Spark can use hash aggregation rather than sorting the
-    landing table.
+    Identical copies collapse here, map-side. Only fixed-width values are aggregated,
+    so Spark can use hash aggregation rather than sorting the landing table.
     """
     dated = F.col("endpoint").isin(*schemas.DATED_ENDPOINTS)
     seq_null = F.col("seq").isNull()
@@ -60,12 +57,7 @@ def record_rows(landed: DataFrame) -> DataFrame:
         | (~seq_null & ~is_json_object(F.col("record")))
         | (~seq_null & dated & record_date(F.col("record")).isNull())
     )
-    body = F.when(seq_null, F.xxhash64(F.col("record")))
-    return landed.groupBy(*ATTEMPT_KEY, "seq").agg(
-        F.min(body).alias("body_min"),
-        F.max(body).alias("body_max"),
-        F.max(bad).alias("bad"),
-    )
+    return landed.groupBy(*ATTEMPT_KEY, "seq").agg(F.max(bad).alias("bad"))
 
 
 def attempt_status(rows: DataFrame) -> DataFrame:
@@ -73,14 +65,10 @@ def attempt_status(rows: DataFrame) -> DataFrame:
     per = rows.groupBy(*ATTEMPT_KEY).agg(
         F.max("bad").alias("bad"),
         F.count("seq").alias("records"),
-        F.max(F.col("seq").isNull()).alias("has_body"),
-        F.min("body_min").alias("body_min"),
-        F.max("body_max").alias("body_max"),
     )
     status = (
         F.when(F.col("bad"), F.lit("failed"))
-        .when((F.col("records") == 0) & F.col("has_body")
-              & (F.col("body_min") == F.col("body_max")), F.lit("empty"))
+        .when(F.col("records") == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
     return per.select(*ATTEMPT_KEY, status.alias("status"), F.col("records").cast("bigint"))
@@ -108,14 +96,13 @@ def response_status(landed: DataFrame) -> DataFrame:
 
 
 def current_records(landed: DataFrame, status: DataFrame, endpoints: list[str] | str,
-                    statuses: tuple[str, ...] = ("ok",), batch: str | None = None,
-                    every_version: bool = False) -> DataFrame:
+                    statuses: tuple[str, ...] = ("ok",), batch: str | None = None) -> DataFrame:
     """Record rows (non-NULL seq) of current responses with one of ``statuses``.
 
     One row per distinct (response, seq, record): ``batch_id, endpoint, key,
     symbol_id, fetched_at, seq, record``; copies collapse in a hash aggregate.
-    Rows without a record are dropped unless ``every_version`` is set (they can
-    only occur in failed responses). Filters on endpoint and batch reach the scan.
+    Rows without a record (only failed responses have them) are dropped.
+    Filters on endpoint and batch reach the scan.
     """
     if isinstance(endpoints, str):
         endpoints = [endpoints]
@@ -127,9 +114,7 @@ def current_records(landed: DataFrame, status: DataFrame, endpoints: list[str] |
         wanted = wanted.filter(F.col("batch_id") == F.lit(batch))
     rows = landed.filter(cond).select(*ATTEMPT_KEY, "seq", "record")
     rows = semi_join(rows, wanted.select(*ATTEMPT_KEY), ATTEMPT_KEY).distinct()
-    if not every_version:
-        rows = rows.filter(F.col("record").isNotNull())
-    return rows
+    return rows.filter(F.col("record").isNotNull())
 
 
 def compact(landed: DataFrame, status: DataFrame) -> DataFrame:
@@ -170,11 +155,11 @@ landed_flags AS (
 ),
 attempt_flags AS (
   SELECT batch_id, endpoint, key, symbol_id, fetched_at, bool_or(bad) AS bad,
-         count(DISTINCT seq) AS records, count(*) AS n_rows, count(seq) AS n_seq_rows
+         count(DISTINCT seq) AS records, count(seq) AS n_seq_rows
   FROM landed_flags GROUP BY ALL
 ),
 attempt_status AS (
-  SELECT *, CASE WHEN bad THEN 'failed' WHEN n_seq_rows = 0 AND n_rows = 1 THEN 'empty'
+  SELECT *, CASE WHEN bad THEN 'failed' WHEN n_seq_rows = 0 THEN 'empty'
                  ELSE 'ok' END AS status
   FROM attempt_flags
 ),

@@ -197,10 +197,7 @@ class StatusCounter:
         wh.append(STATE, flags)
         touched = rows.select("batch_id", "endpoint").distinct()
         state = wh.read(STATE).join(touched, ["batch_id", "endpoint"], "left_semi")
-        merged = state.groupBy(*REQUEST_KEY, "fetched_at", "seq").agg(
-            F.min("body_min").alias("body_min"), F.max("body_max").alias("body_max"),
-            F.max("bad").alias("bad"),
-        )
+        merged = state.groupBy(*REQUEST_KEY, "fetched_at", "seq").agg(F.max("bad").alias("bad"))
         attempts = attempt_status(merged)
         current = attempts.groupBy(*REQUEST_KEY).agg(
             F.max_by("status", "fetched_at").alias("status"))

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from stockroom.operators import planning, watermarks
-from stockroom.plans import analytics, landing_reports, load_jobs, loaders, warehouse_reports
+from stockroom.plans import analytics, landing_reports, load_jobs, loaders, repairs, research, warehouse_reports
 from stockroom.sources import landing
 
 CASES = {
@@ -71,6 +71,17 @@ CASES = {
                                      landing_reports.STORED_RESTATEMENT_CONFLICTS_SQL),
     "schema_drift_report": (landing_reports.schema_drift_report,
                             landing_reports.SCHEMA_DRIFT_REPORT_SQL),
+    "correct_price_history": (repairs.correct_price_history, repairs.CORRECT_PRICE_HISTORY_SQL),
+    "apply_restatements": (repairs.apply_restatements, repairs.APPLY_RESTATEMENTS_SQL),
+    "merge_duplicate_symbols": (repairs.merge_duplicate_symbols, repairs.MERGE_DUPLICATE_SYMBOLS_SQL),
+    "price_returns": (research.price_returns, research.PRICE_RETURNS_SQL),
+    "periodic_price_bars": (research.periodic_price_bars, research.PERIODIC_PRICE_BARS_SQL),
+    "split_adjusted_prices": (research.split_adjusted_prices, research.SPLIT_ADJUSTED_PRICES_SQL),
+    "trading_calendar": (research.trading_calendar, research.TRADING_CALENDAR_SQL),
+    "sector_performance": (research.sector_performance, research.SECTOR_PERFORMANCE_SQL),
+    "point_in_time_fundamentals": (research.point_in_time_fundamentals, research.POINT_IN_TIME_FUNDAMENTALS_SQL),
+    "yearly_risk": (research.yearly_risk, research.YEARLY_RISK_SQL),
+    "value_backtest": (research.value_backtest, research.VALUE_BACKTEST_SQL),
 }
 
 

@@ -4,8 +4,9 @@ import datetime as dt
 import math
 
 from stockroom import schemas
+from stockroom.operators import price_series
 from stockroom.operators.checks import integrity_row
-from stockroom.plans import analytics, warehouse_reports
+from stockroom.plans import warehouse_reports
 
 from helpers import landed, make_warehouse, stored_bar, stored_filing
 
@@ -20,11 +21,10 @@ def test_returns_by_hand(spark, scratch):
         stored_bar(1, days[2], None), stored_bar(1, days[3], 6.0), stored_bar(1, days[4], 0.0),
         stored_bar(2, days[0], 5.0)])
     got = {(r.symbol_id, r.date_actual): (r.simple_return, r.log_return)
-           for r in analytics.returns(wh.read("fact_price_history")).collect()}
-    assert got.keys() == {(1, days[0]), (1, days[1]), (1, days[3]), (1, days[4]), (2, days[0])}
+           for r in price_series.returns(wh.read("fact_price_history")).collect()}
+    assert got.keys() == {(1, days[1]), (1, days[3])}
     assert math.isclose(got[1, days[1]][0], 0.2) and math.isclose(got[1, days[1]][1], math.log(1.2))
     assert math.isclose(got[1, days[3]][0], -0.5) and math.isclose(got[1, days[3]][1], math.log(0.5))
-    assert got[1, days[0]] == got[1, days[4]] == got[2, days[0]] == (None, None)
 
 
 def test_periods_that_some_kinds_lack(spark, scratch):
