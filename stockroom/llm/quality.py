@@ -1,6 +1,6 @@
 """Quality of documents by an interpolated modified Kneser-Ney word model of trusted text.
 
-Words and bigrams of all labelled documents are counted in Spark. Documents are dealt into
+Words and bigrams of labelled documents are counted and joined in Spark. Documents are dealt into
 folds, and each is scored by the counts of the other folds only, so that a labelled document
 is scored just as one without a label. Each document has two figures:
 
@@ -10,42 +10,36 @@ is scored just as one without a label. Each document has two figures:
 
 Limits come from the same figures of all labelled documents, for each language.
 
-A figure is made of terms, one for each word and each stored bigram. Neither
-the terms nor the documents fit in one place: each batch of documents lists its terms once,
-with the documents that hold them, in shards that meet the same shard of the model.
+The model is fitted on at most ``SAMPLE_BYTES`` of trusted and as much of rejected text, shared equally
+among languages, so its size is bounded and every task can hold it. Scores and limits cover all documents.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import materialized, table
-from stockroom.llm.contamination import small
 from stockroom.llm.token_ids import Memo
 
+#: Text that the model is fitted on, for trusted and for rejected documents each. A short text counts as SHORT_BYTES.
+SAMPLE_BYTES, SHORT_BYTES = 12 << 20, 256
 #: Documents are scored by the labelled documents of all folds but their own.
 FOLDS = 4
 #: Share of a language's trusted documents that pass its limit of perplexity.
 QUANTILE = 0.998
-#: Trusted and toxic documents that a language needs for limits of its own; others share common ones.
-LEAST_TRUSTED, LEAST_TOXIC = 100, 10
+#: A language's own limits weigh as many documents as it has labelled, trusted and toxic; the common ones weigh so many.
+COMMON_TRUSTED, COMMON_TOXIC = 50, 5
 #: A document's perplexity counts so many words of average text, so short ones vary less.
 PRIOR_WORDS = 20
-#: In place of words: the begin and the end of a text, and the first half of a single word's term.
-START, END, ALONE = 0, 1, 2
-#: Documents whose terms are listed together; their numbers take two bytes.
-LISTED_DOCS = 2048
-#: Bits that tell which terms the model may have, so most of the others need not be sent to it.
-PRESENT_BITS = 1 << 26
+#: In place of words: the begin and the end of a text.
+START, END = 0, 1
 
 
 def word_hash(word: str) -> int:
@@ -68,8 +62,20 @@ def each_fold(make) -> list:
     return [make(k) for k in range(FOLDS)]
 
 
-def bigram_counts(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """(trusted, a, b, n, n0, n1, ...) over all labelled documents: occurrences, and those
+def fitting_sample(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """(doc_id, trusted) of the labelled documents that the model is fitted on, drawn by hash from each language."""
+    size = F.greatest(F.octet_length("text"), F.lit(SHORT_BYTES))
+    sized = docs.filter("text is not null").select("doc_id", "lang", size.alias("size")).join(known.select("doc_id", "trusted"), "doc_id")
+    totals = sized.groupBy("trusted", "lang").agg(F.sum("size").alias("total"))
+    share = F.lit(SAMPLE_BYTES) / F.count("*").over(Window.partitionBy("trusted")) / F.col("total")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    rates = totals.select(F.col("trusted").alias("class"), F.col("lang").alias("language"), share.alias("share"))
+    return (sized.join(rates, (F.col("trusted") == F.col("class")) & F.col("lang").eqNullSafe(F.col("language")))
+            .filter(draw < F.col("share")).select("doc_id", "trusted"))
+
+
+def bigram_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """(trusted, a, b, n, n0, n1, ...) over the documents of ``sample``: occurrences, and those
     outside each fold. Words are hashes."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,7 +89,7 @@ def bigram_counts(docs: DataFrame, known: DataFrame) -> DataFrame:
                 yield counts.assign(trusted=trusted, fold=part)[["trusted", "fold", "a", "b", "n"]]
 
     outside = each_fold(lambda k: F.sum(F.when(F.col("fold") != k, F.col("n")).otherwise(0)).alias(f"n{k}"))
-    return (docs.filter("text is not null").join(small(known), "doc_id").select("trusted", fold().alias("fold"), "text")
+    return (docs.filter("text is not null").join(F.broadcast(sample), "doc_id").select("trusted", fold().alias("fold"), "text")
             .mapInPandas(count, "trusted boolean, fold int, a long, b long, n long")
             .groupBy("trusted", "a", "b").agg(F.sum("n").alias("n"), *outside))
 
@@ -101,8 +107,7 @@ def less_discount(n: str, by: list[float]) -> Column:
 
 
 def word_probabilities(counts: DataFrame) -> tuple[DataFrame, list[float]]:
-    """(word, p0, p1, ...) without each fold, and the probabilities of an unknown word. Words
-    seen once are left to those."""
+    """(word, p0, p1, ...) without each fold, and the probabilities of an unknown word."""
     words = materialized(counts.groupBy(F.col("b").alias("word")).agg(
         F.sum("n").alias("n"), F.count("*").alias("before"),  # distinct words before it
         *each_fold(lambda k: F.sum((F.col(f"n{k}") > 0).cast("long")).alias(f"before{k}"))))
@@ -111,22 +116,21 @@ def word_probabilities(counts: DataFrame) -> tuple[DataFrame, list[float]]:
         F.sum(f"before{k}"), F.sum((F.col(f"before{k}") > 0).cast("long")), F.sum(less_discount(f"before{k}", by)))]).first()
     totals = each_fold(lambda k: float(sums[3 * k] or 1))
     unknown = each_fold(lambda k: (sums[3 * k + 2] or 1.0) / totals[k] / ((sums[3 * k + 1] or 0) + 1))
-    return words.filter("n > 1").select("word", *each_fold(
+    return words.select("word", *each_fold(
         lambda k: ((F.col(f"before{k}") - less_discount(f"before{k}", by)) / totals[k] + unknown[k]).alias(f"p{k}"))), unknown
 
 
-def model_terms(counts: DataFrame) -> tuple[DataFrame, list[float]]:
-    """(a, b, s0, c0, s1, c1, ...): what a word (ALONE, word) or a bigram adds to a text's
-    surprise, and a word's contrast, without each fold; and the surprise of an unknown word.
+def model_terms(counts: DataFrame) -> tuple[DataFrame, DataFrame, list[float]]:
+    """What a word (word, s0, c0, s1, c1, ...) and a bigram (a, b, s0, s1, ...) add to a text's surprise,
+    and a word's contrast, without each fold; and the surprise of an unknown word.
 
-    A word's term is what it differs by from an unknown word, and a bigram's what it differs by
-    from its words. Bigrams seen once have none.
+    A word's surprise is what it differs by from an unknown word, and a bigram's what it differs by
+    from its words.
     """
     trusted = counts.filter("trusted")
     good, unknown = word_probabilities(trusted)
     bad, unseen = word_probabilities(counts.filter("not trusted"))
     by = discounts(trusted, "n")
-    by[0] = 1.0  # bigrams seen once are not stored
     follows = trusted.groupBy(F.col("a").alias("word")).agg(
         *each_fold(lambda k: F.sum(f"n{k}").alias(f"total{k}")),
         *each_fold(lambda k: F.sum(less_discount(f"n{k}", by)).alias(f"spare{k}")))
@@ -134,8 +138,7 @@ def model_terms(counts: DataFrame) -> tuple[DataFrame, list[float]]:
     words = materialized(
         good.join(follows.select("word", *each_fold(lambda k: back_off[k].alias(f"w{k}")),
                                  *each_fold(lambda k: F.col(f"total{k}"))), "word", "full")
-        .join(bad.select("word", *each_fold(lambda k: F.col(f"p{k}").alias(f"q{k}"))), "word", "full")
-        .filter(" or ".join(["word = 0", "p0 is not null", "q0 is not null"])))
+        .join(bad.select("word", *each_fold(lambda k: F.col(f"p{k}").alias(f"q{k}"))), "word", "full"))
 
     def p(k: int) -> Column:
         return F.when(F.col("word") == START, 1.0).otherwise(F.coalesce(f"p{k}", F.lit(unknown[k])))
@@ -148,138 +151,87 @@ def model_terms(counts: DataFrame) -> tuple[DataFrame, list[float]]:
         usual = F.when(F.col("word") == START, 1.0).otherwise(unknown[k])
         return -F.log(p(k) / usual * F.coalesce(f"w{k}", F.lit(1.0)))
 
-    alone = words.select(F.lit(ALONE).cast("long").alias("a"), F.col("word").alias("b"), *[c for k in range(FOLDS) for c in (
+    alone = words.select("word", *[c for k in range(FOLDS) for c in (
         surprise(k).cast("float").alias(f"s{k}"), contrast(k).cast("float").alias(f"c{k}"))])
     first = words.select(F.col("word").alias("a"), *each_fold(lambda k: (F.col(f"w{k}") * F.col(f"total{k}")).alias(f"spare{k}")))
     second = words.select(F.col("word").alias("b"), *each_fold(lambda k: p(k).alias(f"p{k}")))
 
     def gain(k: int) -> Column:
         own = (F.col(f"n{k}") - less_discount(f"n{k}", by)) / (F.col(f"spare{k}") * F.col(f"p{k}"))
-        return -F.log1p(F.when(F.col(f"n{k}") > 1, own).otherwise(0.0))
+        return -F.log1p(F.when(F.col(f"n{k}") > 0, own).otherwise(0.0))
 
-    pairs = trusted.filter("n > 1").join(first, "a").join(second, "b").select("a", "b", *[c for k in range(FOLDS) for c in (
-        gain(k).cast("float").alias(f"s{k}"), F.lit(0.0).cast("float").alias(f"c{k}"))])
-    return alone.unionByName(pairs), [-float(np.log(u)) for u in unknown]
+    pairs = trusted.join(first, "a").join(second, "b").select("a", "b", *each_fold(lambda k: gain(k).cast("float").alias(f"s{k}")))
+    return alone, pairs, [-float(np.log(u)) for u in unknown]
 
 
-def term_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     mixed = (a.astype("u8") * np.uint64(0x9E3779B97F4A7C15) + b.astype("u8")) * np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def present_bits(terms: DataFrame) -> np.ndarray:
-    """A bit for each of ``terms``, which some others share; of one size for any model."""
-    place = F.col("a").bitwiseXOR(F.col("b")).bitwiseAND(F.lit(PRESENT_BITS - 1)).alias("place")
-    found = (terms.select(place).groupBy(F.expr("shiftright(place, 6)").alias("at"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow())
-    bits = np.zeros(PRESENT_BITS // 64, "i8")
-    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return bits
+def look_up_table(terms: DataFrame, keys: list[str], values: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of ``terms`` and their values, packed in tasks as a model is bounded but large."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = [batch[k].to_numpy() for k in keys]
+            key = pair_key(*key) if len(key) > 1 else key[0].astype("u8")
+            held = np.stack([batch[v].to_numpy() for v in values], axis=1).astype("f4")
+            yield pa.RecordBatch.from_arrays([pa.array([key.tobytes()]), pa.array([held.tobytes()])], ["keys", "held"])
 
+    packed = terms.mapInArrow(pack, "keys binary, held binary").toArrow()
+    key = np.frombuffer(b"".join(packed["keys"].to_pylist()), "u8")
+    held = np.frombuffer(b"".join(packed["held"].to_pylist()), "f4").reshape(-1, len(values))
+    order = np.argsort(key)
+    return key[order], held[order]
 
-def listed_terms(docs: DataFrame, present: np.ndarray, shards: int) -> DataFrame:
-    """One row for each batch of ``docs`` and shard with the batch's terms there: keys, how
-    often each occurs, and in which documents. One of a batch's rows has its documents. Terms
-    without their bit in ``present`` are left out, as the model adds nothing for them."""
-    present = docs.sparkSession.sparkContext.broadcast(present)
-    kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Memo(word_hash)
-        for whole in batches:
-            for at in range(0, whole.num_rows, LISTED_DOCS):
-                batch = whole.slice(at, LISTED_DOCS)
-                texts = [np.array([START, *map(hashes.__getitem__, (text.as_py() or "").lower().split()), END], "i8")
-                         for text in batch["text"]]
-                sizes = np.array([len(t) for t in texts])
-                words = np.concatenate(texts)
-                doc = np.repeat(np.arange(len(texts)), sizes).astype("u2")
-                inside = np.flatnonzero(words[1:] != START)
-                a = np.concatenate([np.full(len(words), ALONE), words[inside]])
-                b = np.concatenate([words, words[inside + 1]])
-                doc = np.concatenate([doc, doc[inside]])
-                place = (a ^ b) & (PRESENT_BITS - 1)
-                may = (present.value[place >> 6] >> (place & 63)) & 1 == 1
-                a, b, doc = a[may], b[may], doc[may]
-                shard, key = (a ^ b) % shards, term_key(a, b)
-                order = np.lexsort((key, shard))
-                shard, key, doc = shard[order], key[order], doc[order]
-                ends = np.searchsorted(shard, np.arange(shards + 1))
-                name, home = uuid.uuid4().hex, int(np.random.default_rng().integers(shards))
-                rows = []
-                for n, (low, high) in enumerate(zip(ends, ends[1:])):
-                    if low < high or n == home:
-                        keys, times = np.unique(key[low:high], return_counts=True)
-                        rows.append((n, keys.tobytes(), times.astype("u4").tobytes(), doc[low:high].tobytes()))
-                columns = [pa.array([name] * len(rows)), *map(pa.array, zip(*rows))]
-                columns[1] = columns[1].cast(pa.int64())
-                held = [batch["doc_id"], batch["text_hash"], batch["lang"], batch["fold"], pa.array(sizes - 2)]
-                bounds = np.cumsum([0, *[len(texts) if r[0] == home else 0 for r in rows]]).astype("i4")
-                columns += [pa.ListArray.from_arrays(pa.array(bounds), h) for h in held]
-                columns.append(pa.array([np.array(batch["fold"], "u1").tobytes()] * len(rows)))
-                yield pa.RecordBatch.from_arrays(columns, [
-                    "batch", "shard", "keys", "times", "docs", "doc_id", "text_hash", "lang", "fold", "n_words", "folds"])
-
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "lang",
-                       F.coalesce(fold(), F.lit(0)).alias("fold"), "text")
-    return rows.mapInArrow(spread, "batch string, shard long, keys binary, times binary, docs binary, "
-                           f"doc_id array<{kind}>, text_hash array<long>, lang array<string>, fold array<int>, "
-                           "n_words array<long>, folds binary")
-
-
-def scored(docs: DataFrame, terms: DataFrame, unknown: list[float]) -> DataFrame:
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in sorted ``keys``, and where those are."""
+    distinct, back = np.unique(wanted, return_inverse=True)  # sorted look-ups stay close together
+    at = np.minimum(np.searchsorted(keys, distinct), max(len(keys) - 1, 0))
+    known = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
+    known = known[back]
+    return known, at[back[known]]
+
+
+def scored(docs: DataFrame, words: DataFrame, pairs: DataFrame, unknown: list[float]) -> DataFrame:
     """(doc_id, text_hash, lang, n_words, surprise, contrast) for each row of ``docs``."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = listed_terms(docs, present_bits(terms), shards)
-    types = {f.name: f.dataType.simpleString() for f in listed.schema.fields}
-    held = ["doc_id", "text_hash", "lang", "fold", "n_words"]
-
-    def look_up(lists: pa.Table, model: pa.Table) -> pa.Table:
-        """What each batch's documents have from one shard: sum of surprise, two highest contrasts."""
-        keys = term_key(model["a"].to_numpy(), model["b"].to_numpy())
-        order = np.argsort(keys)
-        keys = keys[order]
-        surprise, contrast = (np.array([model[f"{c}{k}"].to_numpy()[order] for k in range(FOLDS)]) for c in "sc")
-        found = []
-        for wanted, times, doc, folds in zip(*(lists[c].to_pylist() for c in ("keys", "times", "docs", "folds"))):
-            wanted, doc = np.frombuffer(wanted, "u8"), np.frombuffer(doc, "u2")
-            at = np.searchsorted(keys, wanted)
-            known = np.append(keys, np.uint64(0))[at] == wanted
-            known &= at < len(keys)
-            times = np.frombuffer(times, "u4")
-            at, doc = np.repeat(at[known], times[known]), doc[np.repeat(known, times)]
-            part = np.frombuffer(folds, "u1")[doc]
-            sums = np.bincount(doc, surprise[part, at], len(folds))
-            telling = contrast[part, at]
-            doc_of, telling = doc[telling > 0], telling[telling > 0]
-            order = np.lexsort((-telling, doc_of))
-            doc_of, telling = doc_of[order], telling[order]
-            top = np.ones(len(doc_of), bool)
-            top[2:] = doc_of[2:] != doc_of[:-2]
-            ids = np.unique(doc)
-            found.append((ids.tobytes(), sums[ids].tobytes(), doc_of[top].tobytes(), telling[top].tobytes()))
-        columns = zip(*found) if found else [[]] * 4
-        return pa.table([lists[c] for c in ("batch", *held)] + [pa.array(c, pa.binary()) for c in columns],
-                        ["batch", *held, "ids", "sums", "telling_ids", "telling"])
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        rows = {c: parts[c].combine_chunks().flatten() for c in held}
-        part, n_words = rows.pop("fold").to_numpy(), rows["n_words"].to_numpy()
-        surprise, best = np.array(unknown)[part] * (n_words + 1), np.zeros((len(part), 2))
-        for ids, sums, telling_ids, telling in zip(*(parts[c].to_pylist() for c in ("ids", "sums", "telling_ids", "telling"))):
-            surprise[np.frombuffer(ids, "u2")] += np.frombuffer(sums)
-            for doc, value in zip(np.frombuffer(telling_ids, "u2"), np.frombuffer(telling, "f4")):
-                if value > best[doc, 1]:
-                    best[doc] = max(value, best[doc, 0]), min(value, best[doc, 0])
-        return pa.table({**rows, "surprise": np.where(n_words > 0, surprise, 0.0), "contrast": best.mean(axis=1)})
-
-    shard = F.pmod(F.col("a").bitwiseXOR(F.col("b")), F.lit(shards)).alias("shard")
-    found = listed.groupBy("shard").cogroup(terms.select(shard, "*").groupBy("shard")).applyInArrow(
-        look_up, ", ".join(["batch string", *(f"{c} {types[c]}" for c in held),
-                            "ids binary, sums binary, telling_ids binary, telling binary"]))
-    return found.groupBy("batch").applyInArrow(
-        add_up, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, lang string, n_words long, "
-        "surprise double, contrast double")
+    model = docs.sparkSession.sparkContext.broadcast((
+        look_up_table(words, ["word"], [f"{c}{k}" for c in "sc" for k in range(FOLDS)]),
+        look_up_table(pairs, ["a", "b"], [f"s{k}" for k in range(FOLDS)])))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Memo(word_hash)
+        (word_keys, word_values), (pair_keys, pair_values) = model.value
+        for batch in batches:
+            texts = [np.array([START, *map(hashes.__getitem__, (text.as_py() or "").lower().split()), END], "i8")
+                     for text in batch["text"]]
+            if not texts:
+                continue
+            sizes, words = np.array([len(t) for t in texts]), np.concatenate(texts)
+            doc, part = np.repeat(np.arange(len(texts)), sizes), batch["fold"].to_numpy()
+            known, at = find(word_keys, words.astype("u8"))
+            of = doc[known]
+            surprise = np.array(unknown)[part] * (sizes - 1) + np.bincount(of, word_values[at, part[of]], len(texts))
+            telling = word_values[at, FOLDS + part[of]]
+            of, telling = of[telling > 0], telling[telling > 0]
+            order = np.lexsort((-telling, of))
+            of, telling = of[order], telling[order]
+            top = np.ones(len(of), bool)
+            top[2:] = of[2:] != of[:-2]
+            contrast = np.bincount(of[top], telling[top], len(texts)) / 2
+            inside = np.flatnonzero(words[1:] != START)
+            known, at = find(pair_keys, pair_key(words[inside], words[inside + 1]))
+            of = doc[inside[known]]
+            surprise += np.bincount(of, pair_values[at, part[of]], len(texts))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_hash"], batch["lang"], pa.array(sizes - 2), pa.array(np.where(sizes > 2, surprise, 0.0)), pa.array(contrast)],
+                ["doc_id", "text_hash", "lang", "n_words", "surprise", "contrast"])
+
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "lang", F.coalesce(fold(), F.lit(0)).alias("fold"), "text")
+    return rows.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, "
+                                  f"lang {docs.schema['lang'].dataType.simpleString()}, n_words long, surprise double, contrast double")
 
 
 def contrast_limits(known: DataFrame, by: list[str]) -> DataFrame:
@@ -297,29 +249,30 @@ def contrast_limits(known: DataFrame, by: list[str]) -> DataFrame:
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = materialized(labelled(labels))
-    counts = bigram_counts(docs, known).persist(StorageLevel.DISK_ONLY)
-    terms, unknown = model_terms(counts)
-    terms = terms.persist(StorageLevel.DISK_ONLY)
-    terms.count()
-    counts.unpersist()
-    scores = materialized(scored(docs, terms, unknown))
-    terms.unpersist()
-
-    known = materialized(scores.filter("n_words > 0").join(small(known), "doc_id"))
+    counts = materialized(bigram_counts(docs, fitting_sample(docs, known)))
+    scores = materialized(scored(docs, *model_terms(counts)))
+
+    known = materialized(scores.filter("n_words > 0").join(known, "doc_id"))
     trusted = known.filter("trusted")
     usual = trusted.agg(F.sum("surprise") / F.sum("n_words")).first()[0]
     # The mean surprise of a word; its exponential is the perplexity.
     mean = (F.col("surprise") + F.lit(PRIOR_WORDS * (usual or 0.0))) / (F.col("n_words") + PRIOR_WORDS)
     most = F.percentile_approx(mean, QUANTILE, 10_000).alias("most_surprise")
     common = [trusted.agg(most).first()[0], contrast_limits(known, []).first()[0] if usual is not None else None]
-    by_language = (contrast_limits(known, ["lang"]).filter((F.col("toxic") >= LEAST_TOXIC) & (F.col("trusted") >= LEAST_TRUSTED))
-                   .select("lang", "most_contrast")
-                   .join(trusted.groupBy("lang").agg(most, F.count("*").alias("n")).filter(F.col("n") >= LEAST_TRUSTED)
-                         .drop("n"), "lang", "full"))
-    surprise = F.coalesce("most_surprise", F.lit(common[0]).cast("double"))
-    contrast = F.coalesce("most_contrast", F.lit(common[1]).cast("double"))
-    rejected = (mean > surprise) | (F.col("contrast") > contrast)
-    return scores.join(F.broadcast(by_language), "lang", "left").select(
+
+    def limit(own: str, shared: float | None, weight: Column) -> Column:
+        """A language's own limit, drawn towards the common one where few documents speak for it."""
+        shared = F.lit(shared).cast("double")
+        return F.coalesce(F.col(own) * weight + shared * (1 - weight), shared)
+
+    of_language = (contrast_limits(known, ["lang"]).drop("trusted")
+                   .join(trusted.groupBy(F.col("lang").alias("language")).agg(most, F.count("*").alias("n")), F.col("lang").eqNullSafe(F.col("language")), "left")
+                   .select(F.col("lang").alias("spoken"),
+                           limit("most_surprise", common[0], F.col("n") / (F.col("n") + COMMON_TRUSTED)).alias("most_surprise"),
+                           limit("most_contrast", common[1], F.col("toxic") / (F.col("toxic") + COMMON_TOXIC)).alias("most_contrast")))
+    rejected = ((mean > F.coalesce("most_surprise", F.lit(common[0]).cast("double")))
+                | (F.col("contrast") > F.coalesce("most_contrast", F.lit(common[1]).cast("double"))))
+    return scores.join(of_language, F.col("lang").eqNullSafe(F.col("spoken")), "left").select(
         "doc_id", "text_hash", "lang", "n_words", F.exp(mean).alias("perplexity"), "contrast",
         (~F.coalesce(rejected, F.lit(False))).alias("accepted"))
 
@@ -337,9 +290,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rejected rows; columns stay."""
-    rejected = (judged(docs, labels).filter("not accepted")
-                .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct())
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash")), "left_anti")
+    # Names that no column of ``docs`` has.
+    own = {c: max(docs.columns, key=len) + f"_{c}" for c in ("doc_id", "text_hash")}
+    rejected = judged(docs, labels).filter("not accepted").select(*[F.col(c).alias(name) for c, name in own.items()]).distinct()
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col(own["doc_id"])) & (F.xxhash64("text") == F.col(own["text_hash"])), "left_anti")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Operators over whole corpora, against brute force on small made-up rows."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stockroom.llm import contamination, minhash_dedup, quality, vector_dedup
@@ -134,25 +137,62 @@ def test_quality_on_documents_without_labels(spark):
     assert accepted[None] and accepted[600]
     assert not any(accepted[i] for i in range(300, 600, 4))
     assert sum(accepted[i] for i in range(300, 600) if i % 4) >= 0.95 * 225
+    docs = docs.withColumn("id", F.lit(1)).withColumn("hash", F.lit(2)).withColumn("text_hash", F.lit(3))
     kept = quality.accepted_documents(docs, labels)
     assert kept.columns == docs.columns and kept.count() == sum(accepted.values())
     assert quality.accepted_documents(docs, labels.limit(0)).count() == docs.count()
 
 
-def test_every_labelled_document_counts(spark):
+def plain_discounts(counts):
+    """Kneser-Ney discounts of counts of one, two, and three or more."""
+    of = [max(sum(c == i for c in counts.values()), 1) for i in range(1, 5)]
+    y = of[0] / (of[0] + 2 * of[1])
+    by = [min(max(i - (i + 1) * y * of[i] / of[i - 1], 0.1), i) for i in range(1, 4)]
+    return lambda c: by[min(c, 3) - 1] if c else 0.0
+
+
+def test_surprise_equals_a_plain_kneser_ney_model(spark):
     docs, labels = labelled_corpus(spark)
-    known = quality.labelled(labels)
-    counts = quality.bigram_counts(docs, known).cache()
-    # 80 words and the end of each text.
-    assert {r[0]: r[1] for r in counts.groupBy("trusted").sum("n").collect()} == {True: 225 * 81, False: 75 * 81}
-    terms, unknown = quality.model_terms(counts)
-    value = {(r.a, r.b): r for r in terms.collect()}
-    for row in quality.scored(docs, terms, unknown).join(docs.select("doc_id", "text", quality.fold().alias("fold")), "doc_id").collect():
-        if row.text:
-            w = [quality.START, *map(quality.word_hash, row.text.split()), quality.END]
-            found = [value[k] for k in [*((quality.ALONE, b) for b in w), *zip(w, w[1:])] if k in value]
-            assert abs(row.surprise - (len(w) - 1) * unknown[row.fold] - sum(r[f"s{row.fold}"] for r in found)) < 1e-3
-            assert abs(row.contrast - sum(sorted(r[f"c{row.fold}"] for r in found)[-2:]) / 2) < 1e-5
+    texts = [(r.fold, r.trusted, [0, *r.text.split(), 1]) for r in docs.filter("text is not null").join(quality.labelled(labels), "doc_id").select(
+        quality.fold().alias("fold"), "trusted", "text").collect()]
+
+    def pairs(fold):
+        return Counter(p for k, trusted, w in texts if trusted and k != fold for p in zip(w, w[1:]))
+
+    discount = plain_discounts(pairs(None))
+    discount_before = plain_discounts(Counter(b for _, b in pairs(None)))
+    logs = {}
+    for k in range(quality.FOLDS):
+        counts = pairs(k)
+        before = Counter(b for _, b in counts)
+        total, follows, spare = sum(before.values()), Counter(), Counter()
+        for (a, _), n in counts.items():
+            follows[a] += n
+            spare[a] += discount(n)
+        unknown = sum(map(discount_before, before.values())) / total / (len(before) + 1)
+
+        def surprise(a, b, counts=counts, before=before, total=total, follows=follows, spare=spare, unknown=unknown):
+            word = (before[b] - discount_before(before[b])) / total + unknown
+            if not follows[a]:
+                return -math.log(word)
+            return -math.log((counts[a, b] - discount(counts[a, b]) + spare[a] * word) / follows[a])
+
+        logs[k] = surprise
+    model = quality.model_terms(quality.bigram_counts(docs, quality.fitting_sample(docs, quality.labelled(labels))))
+    rows = quality.scored(docs, *model).join(docs.select("doc_id", "text", quality.fold().alias("fold")), "doc_id").collect()
+    assert len(rows) > 590
+    for row in rows:
+        w = [0, *(row.text or "").split(), 1]
+        assert math.isclose(row.surprise, sum(map(logs[row.fold], w, w[1:])) if row.text else 0.0, rel_tol=1e-4)
+
+
+def test_the_sample_is_bounded_and_fair_to_rare_languages(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_BYTES", 60_000)
+    rows = [(i, "en" if i % 20 else "es", "word " * 100) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    known = docs.select("doc_id", (F.col("doc_id") % 2 == 0).alias("trusted"))
+    drawn = {r.lang: r["count"] for r in quality.fitting_sample(docs, known).filter("trusted").join(docs, "doc_id").groupBy("lang").count().collect()}
+    assert 35 <= drawn["en"] <= 90 and 35 <= drawn["es"] <= 90  # of 900 and 100
 
 
 def test_toxic_documents_of_a_rare_language_are_rejected(spark):
