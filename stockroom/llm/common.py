@@ -26,6 +26,14 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it, whatever the case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def automaton(words: Iterable[str]) -> ahocorasick.Automaton:
     """Aho-Corasick automaton whose hits carry the word that was found."""
     found = ahocorasick.Automaton()

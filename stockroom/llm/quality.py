@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import materialized, table
+from stockroom.llm.common import free_name, materialized, table
 from stockroom.llm.token_ids import Memo
 
 #: Text that the model is fitted on, for trusted and for rejected documents each. A short text counts as SHORT_BYTES.
@@ -38,6 +38,8 @@ QUANTILE = 0.998
 COMMON_TRUSTED, COMMON_TOXIC = 50, 5
 #: A document's perplexity counts so many words of average text, so short ones vary less.
 PRIOR_WORDS = 20
+#: Documents whose words are looked up together.
+SCORED_DOCS = 512
 #: In place of words: the begin and the end of a text.
 START, END = 0, 1
 
@@ -204,11 +206,9 @@ def scored(docs: DataFrame, words: DataFrame, pairs: DataFrame, unknown: list[fl
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Memo(word_hash)
         (word_keys, word_values), (pair_keys, pair_values) = model.value
-        for batch in batches:
+        for batch in (whole.slice(at, SCORED_DOCS) for whole in batches for at in range(0, whole.num_rows, SCORED_DOCS)):
             texts = [np.array([START, *map(hashes.__getitem__, (text.as_py() or "").lower().split()), END], "i8")
                      for text in batch["text"]]
-            if not texts:
-                continue
             sizes, words = np.array([len(t) for t in texts]), np.concatenate(texts)
             doc, part = np.repeat(np.arange(len(texts)), sizes), batch["fold"].to_numpy()
             known, at = find(word_keys, words.astype("u8"))
@@ -290,10 +290,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rejected rows; columns stay."""
-    # Names that no column of ``docs`` has.
-    own = {c: max(docs.columns, key=len) + f"_{c}" for c in ("doc_id", "text_hash")}
-    rejected = judged(docs, labels).filter("not accepted").select(*[F.col(c).alias(name) for c, name in own.items()]).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col(own["doc_id"])) & (F.xxhash64("text") == F.col(own["text_hash"])), "left_anti")
+    id_name, hash_name = free_name(docs, "rejected_id"), free_name(docs, "rejected_hash")
+    rejected = judged(docs, labels).filter("not accepted").select(
+        F.col("doc_id").alias(id_name), F.col("text_hash").alias(hash_name)).distinct()
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col(id_name)) & (F.xxhash64("text") == F.col(hash_name)), "left_anti")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
