@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import materialized, table
+from stockroom.llm.common import free_name, materialized, table
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,7 +66,7 @@ def index_benchmark(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, Dat
     rarest = materialized(places.join(counts, "word", "left").withColumn("rarity", F.row_number().over(order))
                           .filter("rarity <= 2").drop("count"))
     terms = small(materialized(rarest.select("word").distinct()))
-    return rarest, materialized(postings(docs, terms).select("doc", "position", "word"))
+    return rarest, materialized(postings(docs, terms).select("doc", "position", "word").distinct())
 
 
 def places_near(rarest: DataFrame, index: DataFrame, slack: int = 0) -> DataFrame:
@@ -158,8 +158,9 @@ def without_contamination(docs: DataFrame, items: DataFrame, size: int = 10) ->
     windows = materialized(benchmark_windows(items, size))
     rarest, index = index_benchmark(texts, windows)
     candidates = places_near(rarest, index).select("doc", "window", "start").distinct()
-    hit = materialized(exact_matches(texts, windows, candidates).select(F.col("doc").alias("hit")).distinct())
-    return docs.join(hit, row_key() == F.col("hit"), "left_anti")
+    name = free_name(docs, "hit")
+    hit = materialized(exact_matches(texts, windows, candidates).select(F.col("doc").alias(name)).distinct())
+    return docs.join(hit, row_key() == F.col(name), "left_anti")
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

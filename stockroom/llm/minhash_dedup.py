@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import materialized, table
+from stockroom.llm.common import free_name, materialized, table
 from stockroom.llm.components import connected_components
 from stockroom.llm.token_ids import Memo
 
@@ -272,8 +272,11 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -
     wordless = rows.filter("component is null").select(
         F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.lit(False).alias("repeated")).distinct()
 
+    id_name, hash_name = free_name(docs, "chosen_id"), free_name(docs, "chosen_hash")
+
     def rows_of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash")), "left_semi")
+        ids = ids.select(F.col("id").alias(id_name), F.col("hash").alias(hash_name))
+        return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(id_name)) & (F.xxhash64("text") == F.col(hash_name)), "left_semi")
 
     chosen = materialized(chosen.union(wordless))
     return rows_of(chosen.filter("not repeated")).union(

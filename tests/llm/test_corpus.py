@@ -116,6 +116,19 @@ def test_documents_that_begin_inside_a_passage(spark):
     assert {r.doc_id for r in contamination.without_contamination(docs, items).collect()} == {0, 2}
 
 
+def test_other_columns_and_repeated_rows_are_harmless(spark):
+    passage = " ".join(f"p{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, passage, 1, 2, 3, 4, 5)] * 40 + [(2, "quite other words than those", 1, 2, 3, 4, 5)],
+                                 "doc_id long, text string, id int, hash int, hit int, chosen_id int, HIT_ int")
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    found = contamination.contamination(docs, items).groupBy("doc_id", "n_hit").count().collect()
+    assert {tuple(r) for r in found} == {(1, 12, 40), (2, 0, 1)}
+    _, index = contamination.index_benchmark(contamination.with_keys(docs), contamination.benchmark_windows(items, 10))
+    assert index.count() <= 12
+    for kept, ids in ((contamination.without_contamination(docs, items), [2]), (minhash_dedup.without_near_duplicates(docs), [1, 2])):
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == ids
+
+
 def labelled_corpus(spark, count=600):
     """Made-up texts: every fourth document has an odd word that no trusted text has."""
     pick = random.Random(9)
