@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import as_of, price_series
-from stockroom.plans.common import open_warehouse
+from stockroom import schemas
+from stockroom.operators import as_of, history, price_series
+from stockroom.plans.common import batch_status, open_warehouse
+from stockroom.sources.landing import current_records
 
 
 def _prices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,6 +42,17 @@ def trading_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.replace("trading_calendar", days)
 
 
+def profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every value that each profile field had, with the batches it held in; written as a table."""
+    wh = open_warehouse(spark, source_dir)
+    landed = wh.read("landed_records")
+    status = batch_status(landed, None, [schemas.PROFILE_ENDPOINT])
+    answers = history.profile_answers(wh.read("all_symbols"), status, current_records(landed, status, schemas.PROFILE_ENDPOINT))
+    intervals = history.field_intervals(answers)
+    wh.tables["profile_history"] = intervals.schema
+    return wh.replace("profile_history", intervals)
+
+
 def sector_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean monthly price return of each sector's registered companies."""
     wh = open_warehouse(spark, source_dir)
