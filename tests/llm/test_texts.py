@@ -171,3 +171,24 @@ def test_page_text_of_several_sections(spark):
     got = {r.page_id: r.text.split("\n") for r in page_text.extract_text(pages).collect()}
     assert [line[:6] for line in got[1]] == ["Part 0", "Part 1", "Part 2"]
     assert got[2][:2] == ["Heading", "Introduction."] and len(got[2]) == 3
+
+
+def test_class_words_alone_lose_no_part_of_an_article():
+    page = """<body><div class="top menu"><a href="/">menu</a></div><article><div class="article-header"><h1>Title of it</h1></div>
+    <p>First part of the text.</p><p class="share-price">The share fell.</p><div class="widget-review">A fine widget.</div>
+    <div class="related"><a href="/x">Something else to read</a></div><div class="ad-box">Buy this now</div>
+    <p>Last part.</p><div id="comments"><p>Reader says hello</p></div></article><div class="cookie-notice">We use cookies</div></body>"""
+    path, _ = page_text.read_page(page)
+    assert page_text.read_page(page, path)[1].split("\n") == [
+        "Title of it", "First part of the text.", "The share fell.", "A fine widget.", "Last part."]
+
+
+def test_deep_pages_take_linear_time():
+    page = "<div class=x>" * 100_000 + "<p>deep text" + "</i>" * 100_000
+    assert page_text.main_text(page, None) == "deep text"
+
+
+def test_pages_of_a_large_host_meet_its_path_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "BROADCAST_BYTES", 0)
+    pages = spark.createDataFrame([(i, "http://a.example/x", f"<article><p>text {i}</p></article>") for i in range(50)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {i: f"text {i}" for i in range(50)}
