@@ -6,12 +6,15 @@ the same small size for any number of documents. Spark finally deals the pieces
 piece's rank among those of its length says which planned place it takes.
 
 Bin completion: the largest piece left starts a sequence, and a branch-and-bound search over
-its undominated fillings looks for the least waste. The plan repeats that filling as often
-as the counts allow.
+its fillings looks for the least waste. Repeating that filling as often as the counts allow gives a
+best-fit plan. Where it needs more sequences than the total length does, its last sequences are
+planned anew: undominated fillings around the largest piece are tried in order of their waste, and a
+branch ends once the waste so far rules out fewer sequences than the best plan has.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 import struct
 import zlib
@@ -30,6 +33,12 @@ END_ID = 0
 SHARDS = 1024
 #: Steps of one search before its best filling so far is taken.
 SEARCH_STEPS = 5_000
+#: Last sequences of a plan that are planned anew to save one, and steps before that is given up (and logged).
+LATE_SEQUENCES, COMPLETION_STEPS = 24, 200_000
+
+
+class SearchEnded(Exception):
+    """A search took all its steps."""
 
 
 def best_filling(room: int, counts: dict[int, int]) -> dict[int, int]:
@@ -67,26 +76,98 @@ def best_filling(room: int, counts: dict[int, int]) -> dict[int, int]:
     return dict(best[1])
 
 
-def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
-    """Places for all pieces: (length, first rank, end rank, first sequence, pieces of this
-    length in each sequence, offset of the first)."""
-    left, used = dict(counts), dict.fromkeys(counts, 0)
-    places, sequence = [], 0
+def without(counts: dict[int, int], filling: dict[int, int]) -> dict[int, int]:
+    return {n: c - filling.get(n, 0) for n, c in counts.items() if c > filling.get(n, 0)}
+
+
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Fillings (length: pieces) and how often each repeats, the fullest around the longest piece first."""
+    left, plan = dict(counts), []
     while left:
         longest = max(left)
-        left[longest] -= 1
-        filling = best_filling(capacity - longest, {n: c for n, c in left.items() if c})
-        left[longest] += 1
+        filling = best_filling(capacity - longest, without(left, {longest: 1}))
         filling = {longest: 1 + filling.pop(longest, 0), **filling}
         repeats = min(left[n] // k for n, k in filling.items())
+        plan.append((filling, repeats))
+        left = without(left, {n: k * repeats for n, k in filling.items()})
+    return plan
+
+
+def complete(counts: dict[int, int], capacity: int, spare: int) -> list[dict[int, int]] | None:
+    """Fillings that take all pieces and leave at most ``spare`` unused in all; None if there are none."""
+    failed: set[tuple[tuple[int, int], ...]] = set()
+    steps = 0
+
+    def fillings(lengths: list[int], left: dict[int, int], room: int, chosen: dict[int, int], most: int) -> Iterator[tuple[int, dict[int, int]]]:
+        """Fillings that leave at most ``most`` of ``room``, unless a longer piece could replace one of theirs."""
+        nonlocal steps
+        steps += 1
+        if steps > COMPLETION_STEPS:
+            raise SearchEnded
+        if not lengths:
+            unused = [n for n, c in left.items() if c > chosen.get(n, 0)]
+            if room <= most and not any(n <= room or any(0 < n - k <= room for k in chosen) for n in unused):
+                yield room, chosen
+            return
+        n, *shorter = lengths
+        for times in range(min(left[n], room // n), -1, -1):
+            yield from fillings(shorter, left, room - times * n, {**chosen, n: times} if times else chosen, most)
+
+    def fill(left: dict[int, int], spare: int) -> list[dict[int, int]] | None:
+        if not left:
+            return []
+        state = tuple(sorted(left.items()))
+        if state in failed:
+            return None
+        longest = max(left)
+        rest = without(left, {longest: 1})
+        ways = fillings(sorted(rest, reverse=True), rest, capacity - longest, {}, spare)
+        for waste, filling in sorted(ways, key=lambda way: way[0]):
+            later = fill(without(rest, filling), spare - waste)
+            if later is not None:
+                return [{longest: 1 + filling.get(longest, 0), **{n: k for n, k in filling.items() if n != longest}}, *later]
+        failed.add(state)
+        return None
+
+    return fill(counts, spare)
+
+
+def fewest_sequences(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """``best_fit``, with its last sequences planned anew for as long as that saves one."""
+    plan = best_fit(counts, capacity)
+    total, needed = sum(n * c for n, c in counts.items()), sum(repeats for _, repeats in plan)
+    while needed > -(-total // capacity):
+        kept, late, sequences = list(plan), {}, 0
+        while kept and sequences < LATE_SEQUENCES:
+            filling, repeats = kept.pop()
+            taken = min(repeats, LATE_SEQUENCES - sequences)
+            if taken < repeats:
+                kept.append((filling, repeats - taken))
+            sequences += taken
+            for n, k in filling.items():
+                late[n] = late.get(n, 0) + k * taken
+        spare = (sequences - 1) * capacity - sum(n * c for n, c in late.items())
+        try:
+            better = complete(late, capacity, spare) if spare >= 0 else None
+        except SearchEnded:
+            logging.getLogger(__name__).warning("packing: the search for fewer than %d sequences ended early", needed)
+            better = None
+        if better is None:
+            break
+        plan, needed = [*kept, *((filling, 1) for filling in better)], needed - 1
+    return plan
+
+
+def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
+    """Places for all pieces: (length, first rank, end rank, first sequence, pieces of this
+    length in each sequence, offset of the first)."""
+    used, places, sequence = dict.fromkeys(counts, 0), [], 0
+    for filling, repeats in fewest_sequences(counts, capacity):
         offset = 0
         for n, k in filling.items():
             places.append((n, used[n], used[n] + repeats * k, sequence, k, offset))
             used[n] += repeats * k
-            left[n] -= repeats * k
             offset += n * k
-            if not left[n]:
-                del left[n]
         sequence += repeats
     return places
 

@@ -6,6 +6,7 @@ All credentials and personal data here are made up for the tests.
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -134,6 +135,30 @@ def test_fillings_leave_least_room():
         assert sum(n * k for n, k in filling.items()) == max(s for s in sums if s <= room)
 
 
+def optimum(lengths, capacity):
+    """Fewest sequences, by the least (sequences, length of the last) for every set of pieces."""
+    best = [(1, 0)] + [(99, 0)] * (2 ** len(lengths) - 1)
+    for held in range(1, 2 ** len(lengths)):
+        for i, n in enumerate(lengths):
+            if held >> i & 1:
+                sequences, last = best[held ^ 1 << i]
+                best[held] = min(best[held], (sequences, last + n) if last + n <= capacity else (sequences + 1, n))
+    return best[-1][0]
+
+
+def test_plans_of_few_pieces_are_optimal():
+    pick = random.Random(7)
+    cases = [[12, 15, 16, 24, 36, 38, 39, 44, 56, 56, 59], *([pick.randint(10, 70) for _ in range(11)] for _ in range(150))]
+    for lengths in cases:
+        plan = packing.fewest_sequences(Counter(lengths), 100)
+        packed = Counter()
+        for filling, repeats in plan:
+            assert sum(n * k for n, k in filling.items()) <= 100
+            packed.update({n: k * repeats for n, k in filling.items()})
+        assert packed == Counter(lengths)
+        assert sum(repeats for _, repeats in plan) == optimum(lengths, 100)
+
+
 def test_thousands_of_short_pieces_fill_sequences():
     places = packing.plan_sequences({1: 3000, 2: 1500, 700: 3}, 2048)
     assert sum(end - first for _, first, end, *_ in places) == 4503
