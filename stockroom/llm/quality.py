@@ -29,7 +29,7 @@ from stockroom.llm.common import free_name, materialized, table
 from stockroom.llm.token_ids import Memo
 
 #: Text that the model is fitted on, for trusted and for rejected documents each. A short text counts as SHORT_BYTES.
-SAMPLE_BYTES, SHORT_BYTES = 12 << 20, 256
+SAMPLE_BYTES, SHORT_BYTES = 8 << 20, 256
 #: Documents are scored by the labelled documents of all folds but their own.
 FOLDS = 4
 #: Share of a language's trusted documents that pass its limit of perplexity.
@@ -38,8 +38,8 @@ QUANTILE = 0.998
 COMMON_TRUSTED, COMMON_TOXIC = 50, 5
 #: A document's perplexity counts so many words of average text, so short ones vary less.
 PRIOR_WORDS = 20
-#: Documents whose words are looked up together.
-SCORED_DOCS = 512
+#: Documents whose words are looked up together, and words whose hashes a task remembers.
+SCORED_DOCS, KNOWN_WORDS = 512, 100_000
 #: In place of words: the begin and the end of a text.
 START, END = 0, 1
 
@@ -81,7 +81,7 @@ def bigram_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     outside each fold. Words are hashes."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = Memo(word_hash)
+        hashes = Memo(word_hash, KNOWN_WORDS)
         for batch in batches:
             for (trusted, part), texts in batch.groupby(["trusted", "fold"])["text"]:
                 rows = [[START, *map(hashes.__getitem__, text.lower().split()), END] for text in texts]
@@ -204,7 +204,7 @@ def scored(docs: DataFrame, words: DataFrame, pairs: DataFrame, unknown: list[fl
         look_up_table(pairs, ["a", "b"], [f"s{k}" for k in range(FOLDS)])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Memo(word_hash)
+        hashes = Memo(word_hash, KNOWN_WORDS)
         (word_keys, word_values), (pair_keys, pair_values) = model.value
         for batch in (whole.slice(at, SCORED_DOCS) for whole in batches for at in range(0, whole.num_rows, SCORED_DOCS)):
             texts = [np.array([START, *map(hashes.__getitem__, (text.as_py() or "").lower().split()), END], "i8")

@@ -36,14 +36,14 @@ BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 class Memo(dict):
     """Computes a missing value; starts anew when full, so memory is bounded."""
 
-    def __init__(self, compute: Callable[[str], object]):
+    def __init__(self, compute: Callable[[str], object], size: int = MEMO_SIZE):
         super().__init__()
-        self.compute = compute
+        self.compute, self.size = compute, size
 
     def __missing__(self, piece: str):
         value = self.compute(piece)
         if len(piece) <= MEMO_CHARS:
-            if len(self) >= MEMO_SIZE:
+            if len(self) >= self.size:
                 self.clear()
             self[piece] = value
         return value
