@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import free_name, materialized, table
-from stockroom.llm.token_ids import Memo
+from stockroom.llm.token_ids import Memo, encoder
 
 #: Text that the model is fitted on, for trusted and for rejected documents each. A short text counts as SHORT_BYTES.
 SAMPLE_BYTES, SHORT_BYTES = 8 << 20, 256
@@ -81,6 +81,7 @@ def bigram_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     outside each fold. Words are hashes."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder.cache_clear()  # a reused worker may still remember tokens of an earlier job
         hashes = Memo(word_hash, KNOWN_WORDS)
         for batch in batches:
             for (trusted, part), texts in batch.groupby(["trusted", "fold"])["text"]:
@@ -204,6 +205,7 @@ def scored(docs: DataFrame, words: DataFrame, pairs: DataFrame, unknown: list[fl
         look_up_table(pairs, ["a", "b"], [f"s{k}" for k in range(FOLDS)])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # a reused worker may still remember tokens of an earlier job
         hashes = Memo(word_hash, KNOWN_WORDS)
         (word_keys, word_values), (pair_keys, pair_values) = model.value
         for batch in (whole.slice(at, SCORED_DOCS) for whole in batches for at in range(0, whole.num_rows, SCORED_DOCS)):
