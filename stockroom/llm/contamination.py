@@ -19,8 +19,8 @@ from stockroom.llm.common import free_name, materialized, table
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Rows of benchmark windows up to which they are sent to every task; more are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Size of benchmark windows, as JSON, up to which they are sent to every task; more are joined by shuffle.
+BROADCAST_BYTES = 64 << 20
 
 
 def words_of(text: str | Column) -> Column:
@@ -34,20 +34,22 @@ def lowered(word: str | Column) -> Column:
 
 
 def small(df: DataFrame) -> DataFrame:
-    """``df`` (stored) marked for broadcast if it is known to be small, else as it is."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+    """``df`` (stored) marked for broadcast if its rows take few bytes, else as it is."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
-def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
+def benchmark_windows(items: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Distinct windows (window, words) of ``size`` words, and of all words of shorter items,
-    with the items that hold them."""
+    and the items that hold them (window, item_id)."""
     words = F.filter(words_of(lowered(F.coalesce("text", F.lit("")))), lambda w: w != "")
     last = F.greatest(F.size("words") - size, F.lit(0))
-    return (items.select("item_id", words.alias("words")).filter(F.size("words") > 0)
+    held = (items.select("item_id", words.alias("words")).filter(F.size("words") > 0)
             .select("item_id", "words", F.explode(F.sequence(F.lit(0), last)).alias("at"))
             .select("item_id", F.slice("words", F.col("at") + 1, size).alias("words"))
-            .groupBy("words").agg(F.collect_set("item_id").alias("items"))
             .withColumn("window", F.xxhash64("words")))
+    return (materialized(held.select("window", "words").distinct()),
+            held.filter("item_id is not null").select("window", "item_id").distinct())
 
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -88,15 +90,15 @@ def places_near(rarest: DataFrame, index: DataFrame, slack: int = 0) -> DataFram
 
 
 def exact_matches(docs: DataFrame, windows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Those of ``candidates`` (doc, window, start) whose words are the window's: doc, start,
-    size and items. A document's candidates are checked beside its words, read once. One that
+    """Those of ``candidates`` (doc, window, start) whose words are the window's: doc, window,
+    start and size. A document's candidates are checked beside its words, read once. One that
     would start before the text cannot be whole."""
-    wanted = (candidates.filter("start >= 0").join(small(materialized(windows)), "window")
-              .groupBy("doc").agg(F.collect_list(F.struct("start", "words", "items")).alias("wanted")))
+    wanted = (candidates.filter("start >= 0").join(small(windows), "window")
+              .groupBy("doc").agg(F.collect_list(F.struct("window", "start", "words")).alias("wanted")))
     found = F.filter("wanted", lambda w: F.slice(F.col("found"), w["start"] + 1, F.size(w["words"])) == w["words"])
     return (docs.join(wanted, "doc").withColumn("found", words_of(lowered("text")))
             .select("doc", F.explode(found).alias("hit"))
-            .select("doc", "hit.start", F.size("hit.words").alias("size"), "hit.items"))
+            .select("doc", "hit.window", "hit.start", F.size("hit.words").alias("size")))
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
@@ -116,7 +118,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     words. Other columns are ignored.
     """
     texts = with_keys(docs)
-    windows = materialized(benchmark_windows(items, size))
+    windows, holders = benchmark_windows(items, size)
     rarest, index = index_benchmark(texts, windows)
     candidates = places_near(rarest, index).select("doc", "window", "start").distinct()
     hits = materialized(exact_matches(texts, windows, candidates).distinct())
@@ -126,15 +128,16 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     covered = F.greatest(end - F.greatest("start", F.coalesce(F.max(end).over(earlier), F.lit(0))), F.lit(0))
     n_hit = (hits.select("doc", "start", "size").distinct().select("doc", covered.alias("words"))
              .groupBy("doc").agg(F.sum("words").alias("n_hit")))
-    found = (hits.select("doc", F.explode("items").alias("item")).distinct()
-             .groupBy("doc").agg(F.sort_array(F.collect_list(F.col("item").cast("string"))).alias("items")))
+    found = (hits.select("doc", "window").distinct().join(small(materialized(holders)), "window")
+             .select("doc", F.col("item_id").cast("string").alias("item")).distinct()
+             .groupBy("doc").agg(F.sort_array(F.collect_list("item")).alias("items")))
 
     words = words_of("text")
     n_words = F.size(words) - (F.get(words, F.lit(0)) == "").cast("int") - (
         (F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")
     rows = docs.select("doc_id", row_key().alias("doc"), F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"))
     items_found = F.coalesce("items", F.array().cast("array<string>"))
-    return rows.join(n_hit.join(found, "doc"), "doc", "left").select(
+    return rows.join(n_hit.join(found, "doc", "left"), "doc", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.size(items_found).cast("long").alias("n_items"),
         F.sha2(F.array_join(items_found, ",").cast("binary"), 256).alias("items_sha256"),
@@ -145,17 +148,17 @@ def proximity_matches(docs: DataFrame, items: DataFrame, size: int = 10, slack:
     """(doc_id, item_id, start, off): where the two rarest words of a benchmark window lie up
     to ``slack`` positions off their distance in it; ``off`` is 0 where they fit exactly."""
     texts = with_keys(docs)
-    windows = materialized(benchmark_windows(items, size))
+    windows, holders = benchmark_windows(items, size)
     rarest, index = index_benchmark(texts, windows)
     ids = docs.select("doc_id", row_key().alias("doc")).distinct()
-    return (places_near(rarest, index, slack).join(windows.select("window", F.explode("items").alias("item_id")), "window")
+    return (places_near(rarest, index, slack).join(holders, "window")
             .join(ids, "doc").select("doc_id", "item_id", "start", "off").distinct())
 
 
 def without_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` without those that hold a window of a benchmark item; columns stay."""
     texts = with_keys(docs)
-    windows = materialized(benchmark_windows(items, size))
+    windows, _ = benchmark_windows(items, size)
     rarest, index = index_benchmark(texts, windows)
     candidates = places_near(rarest, index).select("doc", "window", "start").distinct()
     name = free_name(docs, "hit")

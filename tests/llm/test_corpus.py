@@ -123,7 +123,7 @@ def test_other_columns_and_repeated_rows_are_harmless(spark):
     items = spark.createDataFrame([("a", passage)], "item_id string, text string")
     found = contamination.contamination(docs, items).groupBy("doc_id", "n_hit").count().collect()
     assert {tuple(r) for r in found} == {(1, 12, 40), (2, 0, 1)}
-    _, index = contamination.index_benchmark(contamination.with_keys(docs), contamination.benchmark_windows(items, 10))
+    _, index = contamination.index_benchmark(contamination.with_keys(docs), contamination.benchmark_windows(items, 10)[0])
     assert index.count() <= 12
     for kept, ids in ((contamination.without_contamination(docs, items), [2]), (minhash_dedup.without_near_duplicates(docs), [1, 2])):
         assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == ids
