@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.operators.components import connected_components
+
 # Positions per bucket when numbering rows in order.
 BUCKET_SIZE = 1 << 16
 
@@ -55,3 +57,28 @@ def new_symbols(feed: DataFrame, registry: DataFrame, run_time: dt.datetime) ->
         "symbol",
         F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("load_date"),
     )
+
+
+def company_groups(registry: DataFrame, profiles: DataFrame, statements: list[DataFrame]) -> DataFrame:
+    """One row per registered id: ``id, symbol, company_id, members``.
+
+    Ids that share a symbol, a CIK (of the profile or any statement, without leading zeros) or an
+    ISIN are one company, also through others. Its ``company_id`` is the smallest of its ``members``
+    ids. Null and empty identifiers, and CIKs of zeros alone, link nothing.
+    """
+    def identifiers(df: DataFrame, id_col: str, name: str) -> DataFrame:
+        value = F.regexp_replace(name, "^0+", "") if name == "cik" else F.col(name)
+        return df.select(F.col(id_col).alias("id"), F.lit(name).alias("name"), value.alias("value")).distinct()
+
+    held = identifiers(registry, "id", "symbol")
+    for part in (identifiers(profiles, "id", "cik"), identifiers(profiles, "id", "isin"),
+                 *[identifiers(s, "symbol_id", "cik") for s in statements]):
+        held = held.union(part.join(registry.select("id"), "id", "left_semi"))
+    held = held.filter("value <> ''")
+    # Each id hangs under the smallest that shares an identifier, so pairs of ids are never listed.
+    least = held.groupBy("name", "value").agg(F.min("id").alias("least"))
+    groups = connected_components(held.join(least, ["name", "value"]).select(F.col("id").alias("a"), F.col("least").alias("b")))
+    company = F.coalesce("component", "id")
+    grouped = registry.select("id", "symbol").join(groups, F.col("id") == F.col("node"), "left").select("id", "symbol", company.alias("company_id"))
+    return grouped.join(grouped.groupBy("company_id").agg(F.count("*").alias("members")), "company_id").select(
+        "id", "symbol", "company_id", "members")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom import schemas
-from stockroom.operators import as_of, history, price_series
+from stockroom.operators import as_of, history, price_series, registry
 from stockroom.plans.common import batch_status, open_warehouse
 from stockroom.sources.landing import current_records
 
@@ -53,6 +53,13 @@ def profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.replace("profile_history", intervals)
 
 
+def company_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The company behind every registered id, as several ids may stand for one after a ticker change."""
+    wh = open_warehouse(spark, source_dir)
+    return registry.company_groups(wh.read("all_symbols"), wh.read("dim_stock_profile"),
+                                   [wh.read(kind.table) for kind in schemas.STATEMENT_KINDS])
+
+
 def sector_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean monthly price return of each sector's registered companies."""
     wh = open_warehouse(spark, source_dir)
@@ -194,3 +201,24 @@ WITH m AS (
 SELECT month, bucket, count(*) AS companies, avg(signal) AS mean_signal, avg(next_return) AS mean_next_return
 FROM b GROUP BY month, bucket
 """
+
+# Ids reachable through shared identifiers, found by walking from every id.
+COMPANY_GROUPS_SQL = """
+WITH RECURSIVE held AS (
+  SELECT id, 'symbol' AS name, symbol AS value FROM all_symbols WHERE symbol <> ''
+  UNION SELECT id, 'isin', isin FROM dim_stock_profile WHERE isin <> '' AND id IN (SELECT id FROM all_symbols)
+  UNION SELECT id, 'cik', ltrim(cik, '0') FROM (
+    SELECT id, cik FROM dim_stock_profile
+    UNION SELECT symbol_id, cik FROM fact_income_statement
+    UNION SELECT symbol_id, cik FROM fact_balance_sheet
+    UNION SELECT symbol_id, cik FROM fact_cash_flow_statement
+  ) WHERE ltrim(cik, '0') <> '' AND id IN (SELECT id FROM all_symbols)
+), links AS (
+  SELECT DISTINCT a.id, b.id AS other FROM held a JOIN held b USING (name, value)
+), reached AS (
+  SELECT id, id AS other FROM all_symbols
+  UNION SELECT r.id, l.other FROM reached r JOIN links l ON l.id = r.other
+)
+SELECT s.id, s.symbol, min(r.other) AS company_id, count(*) AS members
+FROM all_symbols s JOIN reached r USING (id) GROUP BY s.id, s.symbol
+"""

@@ -8,6 +8,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from stockroom import schemas
+from stockroom.operators import registry
 from stockroom.plans import research
 from stockroom.plans.common import open_warehouse
 from stockroom.streaming import overdue
@@ -75,3 +76,15 @@ def test_overdue_requests_in_any_order_and_after_a_restart(spark, data_root, scr
             found = overdue.OverdueWatcher(wh).run(overdue.landing_stream(spark, inbox, None), os.path.join(scratch, f"checkpoint{n}"))
         got = [(r.batch_id, r.endpoint, r.symbol_id) for r in found.collect()]
         assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_company_groups_follow_chains_of_identifiers(spark):
+    registry_rows = spark.createDataFrame(
+        [(5, "NEW"), (3, "OLD"), (9, "OLD"), (4, "ALONE"), (6, ""), (7, ""), (8, None), (2, "PART")], "id long, symbol string")
+    profiles = spark.createDataFrame(
+        [(9, "0012", "X1"), (4, "000", ""), (6, "0", None), (7, None, "12"), (2, "77", "X2"), (1, "12", "X2")],
+        "id long, cik string, isin string")
+    statements = spark.createDataFrame([(5, "12"), (5, "012"), (5, "77"), (1, "77")], "symbol_id long, cik string")
+    found = registry.company_groups(registry_rows, profiles, [statements, statements.limit(0)])
+    assert {r.id: (r.company_id, r.members) for r in found.collect()} == {
+        2: (2, 4), 3: (2, 4), 5: (2, 4), 9: (2, 4), 4: (4, 1), 6: (6, 1), 7: (7, 1), 8: (8, 1)}

@@ -80,6 +80,7 @@ CASES = {
     "trading_calendar": (research.trading_calendar, research.TRADING_CALENDAR_SQL),
     "sector_performance": (research.sector_performance, research.SECTOR_PERFORMANCE_SQL),
     "point_in_time_fundamentals": (research.point_in_time_fundamentals, research.POINT_IN_TIME_FUNDAMENTALS_SQL),
+    "company_groups": (research.company_groups, research.COMPANY_GROUPS_SQL),
     "yearly_risk": (research.yearly_risk, research.YEARLY_RISK_SQL),
     "value_backtest": (research.value_backtest, research.VALUE_BACKTEST_SQL),
 }
