@@ -21,6 +21,13 @@ def open_warehouse(spark: SparkSession, source_dir: str, purpose: str = "warehou
     return Warehouse(spark, scratch_root(spark, purpose), seed=source_dir)
 
 
+def stored_once(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written as table ``name`` and read back, so that plans which use it several
+    times do not classify or parse the landing table again."""
+    wh.tables[name] = df.schema
+    return wh.replace(name, df)
+
+
 def batch_date(batch: str) -> dt.date:
     """The as-of date of a batch: its id read as yyyymmdd."""
     return dt.datetime.strptime(batch, "%Y%m%d").date()

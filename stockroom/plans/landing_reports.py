@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockroom import schemas
 from stockroom.functions.naming import snake_case_col
 from stockroom.functions.payload import is_json_object, record_date
-from stockroom.plans.common import open_warehouse
+from stockroom.plans.common import open_warehouse, stored_once
 from stockroom.sources.landing import (
     ATTEMPT_KEY, REQUEST_KEY, compact, current_records, response_status,
 )
@@ -298,8 +298,9 @@ def feed_members(landed: DataFrame, status: DataFrame) -> DataFrame:
     ).filter(F.col("symbol").isNotNull()).distinct()
 
 
-def membership_changes(landed: DataFrame, status: DataFrame) -> DataFrame:
+def membership_changes(status: DataFrame, members: DataFrame) -> DataFrame:
     """Symbols added to or removed from the feed since the nearest earlier batch with an ok feed.
+    ``members`` are the symbols of each such batch.
 
     Batches are few (one per run), so ordering them is a window over a small table.
     """
@@ -309,7 +310,6 @@ def membership_changes(landed: DataFrame, status: DataFrame) -> DataFrame:
     pairs = ok_batches.withColumn(
         "prev", F.lag("batch_id").over(Window.orderBy("batch_id"))
     ).filter(F.col("prev").isNotNull())
-    members = feed_members(landed, status)
     now = members.join(pairs, "batch_id")
     before = members.select(F.col("batch_id").alias("prev"), "symbol").join(pairs, "prev")
     added = now.join(before, ["batch_id", "prev", "symbol"], "left_anti").select(
@@ -322,8 +322,9 @@ def membership_changes(landed: DataFrame, status: DataFrame) -> DataFrame:
 def feed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Symbols entering or leaving the constituent feed between consecutive ok feeds."""
     wh = open_warehouse(spark, source_dir)
-    landed = _landed(wh)
-    return membership_changes(landed, response_status(landed))
+    landed = _landed(wh).filter(F.col("endpoint") == schemas.FEED_ENDPOINT)
+    status = stored_once(wh, "feed_status", response_status(landed))
+    return membership_changes(status, stored_once(wh, "feed_members", feed_members(landed, status)))
 
 
 # ---------------------------------------------------------------- restatements
@@ -350,13 +351,12 @@ def restated_filings(spark: SparkSession, source_dir: str) -> DataFrame:
     return restatements(landed, response_status(landed))
 
 
-def restatement_conflicts(landed: DataFrame, status: DataFrame,
-                          stored: dict[str, DataFrame]) -> DataFrame:
-    """Landed versions of stored periods whose figures differ from the stored row."""
+def restatement_conflicts(records: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """Versions in ``records`` of stored periods whose figures differ from the stored row."""
     out = None
     for kind in schemas.STATEMENT_KINDS:
-        records = current_records(landed, status, kind.endpoint).select("symbol_id", "record").distinct()
-        parsed = parse_statements(records, kind)
+        versions = records.filter(F.col("endpoint") == kind.endpoint).select("symbol_id", "record").distinct()
+        parsed = parse_statements(versions, kind)
         names = kind.measure_names
         facts = stored[kind.table].select(
             "symbol_id", "date_id", *[F.col(m).alias(f"s__{m}") for m in names]
@@ -378,9 +378,9 @@ def restatement_conflicts(landed: DataFrame, status: DataFrame,
 def stored_restatement_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed versions of stored periods whose figures differ from the stored row."""
     wh = open_warehouse(spark, source_dir)
-    landed = _landed(wh)
-    stored = {k.table: wh.read(k.table) for k in schemas.STATEMENT_KINDS}
-    return restatement_conflicts(landed, response_status(landed), stored)
+    landed = _landed(wh).filter(F.col("endpoint").isin(*STATEMENT_ENDPOINTS))
+    records = stored_once(wh, "statement_records", current_records(landed, response_status(landed), STATEMENT_ENDPOINTS))
+    return restatement_conflicts(records, {k.table: wh.read(k.table) for k in schemas.STATEMENT_KINDS})
 
 
 # ---------------------------------------------------------------- sketches

@@ -19,7 +19,7 @@ from stockroom.operators.incremental import (
     bars_by_symbol, price_delta, statement_delta, statement_heads,
 )
 from stockroom.operators.registry import new_symbols
-from stockroom.plans.common import batch_date, batch_status
+from stockroom.plans.common import batch_date, batch_status, stored_once
 from stockroom.sources.landing import current_records
 from stockroom.sources.payloads import drop_empty_profiles, parse_constituents, parse_profiles
 from stockroom.sources.warehouse import Warehouse
@@ -171,19 +171,12 @@ def stage_current_records(wh: Warehouse, endpoints: list[str], name: str,
     return wh.replace(name, records)
 
 
-def _scratch(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
-    """Write an intermediate result once and read it back (cuts the lineage, so the
-    plans after it do not parse the landing table again)."""
-    wh.tables[name] = df.schema
-    return wh.replace(name, df)
-
-
 def price_rows(wh: Warehouse, batch: str, as_of: dt.date, status: DataFrame | None = None,
                first_load: bool = False, records: DataFrame | None = None) -> DataFrame:
     """The rows a price load of ``batch`` would append (lazy after the batch's typed
     bars are staged as ``batch_price_bars``)."""
     records = batch_records(wh, schemas.PRICE_ENDPOINT, batch, status, records)
-    bars = _scratch(wh, "batch_price_bars", bars_by_symbol(records, ["symbol_id"]))
+    bars = stored_once(wh, "batch_price_bars", bars_by_symbol(records, ["symbol_id"]))
     latest = None if first_load else wh.latest_by_symbol("fact_price_history")
     return price_delta(wh.read("all_symbols"), wh.read("fact_price_history"), bars,
                        as_of, first_load=first_load, latest=latest)
@@ -212,7 +205,7 @@ def statement_rows(wh: Warehouse, kind: schemas.StatementKind, batch: str, as_of
     """The rows a statement load of one kind would append (lazy after the batch's
     statement headers are staged as ``batch_statement_heads``)."""
     records = batch_records(wh, kind.endpoint, batch, status, records)
-    heads = _scratch(wh, "batch_statement_heads", statement_heads(records))
+    heads = stored_once(wh, "batch_statement_heads", statement_heads(records))
     return statement_delta(wh.read("all_symbols"), wh.read(kind.table), heads, kind, as_of)
 
 

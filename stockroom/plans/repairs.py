@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from stockroom import schemas
 from stockroom.functions.naming import camel_case
 from stockroom.operators import corrections
-from stockroom.plans.common import open_warehouse
-from stockroom.plans.loaders import _scratch, stage_current_records
+from stockroom.plans.common import open_warehouse, stored_once
+from stockroom.plans.loaders import stage_current_records
 from stockroom.sources.landing import RESPONSE_STATUS_CTES
 from stockroom.sources.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def correct_prices(wh: Warehouse) -> DataFrame:
     """Merge corrected and missing older bars into ``fact_price_history``; returns the bars that changed."""
     records = stage_current_records(wh, [schemas.PRICE_ENDPOINT], "delivered_prices")
     stored = wh.read("fact_price_history")
-    changes = _scratch(wh, "price_corrections", corrections.corrected_bars(
+    changes = stored_once(wh, "price_corrections", corrections.corrected_bars(
         stored, wh.latest_by_symbol("fact_price_history"), _registered(records, wh.read("all_symbols"))))
     if not changes.isEmpty():
         wh.replace("fact_price_history", corrections.with_changes(stored, changes))
@@ -48,7 +48,7 @@ def restate_statements(wh: Warehouse) -> DataFrame:
     for kind in schemas.STATEMENT_KINDS:
         stored = wh.read(kind.table)
         delivered = records.filter(F.col("endpoint") == kind.endpoint)
-        changes = _scratch(wh, f"restated_{kind.table}", corrections.restated_periods(_registered(stored, registry), delivered, kind))
+        changes = stored_once(wh, f"restated_{kind.table}", corrections.restated_periods(_registered(stored, registry), delivered, kind))
         if not changes.isEmpty():
             wh.replace(kind.table, corrections.with_changes(stored, changes))
         part = changes.select(
@@ -75,7 +75,7 @@ def merge_table(wh: Warehouse, table: str, retired: DataFrame) -> DataFrame:
     counts = merged.groupBy(F.col(column).alias("retired_id")).agg(
         F.count_if("survives").alias("moved"), F.count_if(~F.col("survives")).alias("dropped"))
     name, registry_version = f"merged_{table}", wh.version("all_symbols")
-    report = _scratch(wh, f"{name}_now", retired.join(counts, "retired_id", "left").select(
+    report = stored_once(wh, f"{name}_now", retired.join(counts, "retired_id", "left").select(
         F.lit(table).alias("table_name"), "retired_id", "kept_id", "symbol",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("moved", "dropped")],
         F.lit(registry_version).alias("registry_version")))
@@ -97,7 +97,7 @@ def merge_companies(wh: Warehouse) -> DataFrame:
     the same ids again, and goes on with the tables that still have their rows.
     """
     registry = wh.read("all_symbols")
-    retired = _scratch(wh, "retired_ids", corrections.retired_ids(registry))
+    retired = stored_once(wh, "retired_ids", corrections.retired_ids(registry))
     out = None
     for table in ID_COLUMNS:
         part = merge_table(wh, table, retired).drop("registry_version")

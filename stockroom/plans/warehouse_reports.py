@@ -12,7 +12,7 @@ from stockroom import schemas
 from stockroom.functions.dates import CALENDAR_END, CALENDAR_START
 from stockroom.operators import checks, planning, watermarks
 from stockroom.plans import loaders
-from stockroom.plans.common import DEFAULT_AS_OF, batch_date, batch_status, latest_batch, open_warehouse
+from stockroom.plans.common import DEFAULT_AS_OF, batch_date, batch_status, latest_batch, open_warehouse, stored_once
 from stockroom.functions.payload import record_date
 from stockroom.sources.landing import current_records
 from stockroom.sources.payloads import parse_constituents
@@ -124,17 +124,17 @@ def price_outcomes(wh: Warehouse, batch: str) -> DataFrame:
     as_of = batch_date(batch)
     registry = wh.read("all_symbols")
     landed = wh.read("landed_records")
-    status = batch_status(landed, batch, [schemas.PRICE_ENDPOINT])
+    status = stored_once(wh, "batch_status", batch_status(landed, batch, [schemas.PRICE_ENDPOINT]))
     marks = watermarks.price_watermarks(registry, wh.read("fact_price_history"))
     resp = status.filter(F.col("symbol_id").isNotNull()).groupBy(F.col("symbol_id").alias("id")).agg(
         F.min_by("status", "key").alias("status")
     )
-    records = current_records(landed, status, schemas.PRICE_ENDPOINT, batch=batch)
+    records = stored_once(wh, "batch_records", current_records(landed, status, schemas.PRICE_ENDPOINT, batch=batch))
     dates = records.select(F.col("symbol_id").alias("id"), record_date(F.col("record")).alias("d"))
     in_range = dates.join(marks.select("id", "last_price_date"), "id") \
         .filter((F.col("d") > F.col("last_price_date")) & (F.col("d") <= F.lit(as_of))) \
         .select("id").distinct().withColumn("has_new", F.lit(True))
-    added = loaders.price_rows(wh, batch, as_of, status).groupBy(F.col("symbol_id").alias("id")).agg(
+    added = loaders.price_rows(wh, batch, as_of, records=records).groupBy(F.col("symbol_id").alias("id")).agg(
         F.count(F.lit(1)).alias("rows_added")
     )
     j = marks.join(resp, "id", "left").join(in_range, "id", "left").join(added, "id", "left")
@@ -165,7 +165,9 @@ def statement_outcomes(wh: Warehouse, batch: str) -> DataFrame:
     as_of = batch_date(batch)
     registry = wh.read("all_symbols")
     landed = wh.read("landed_records")
-    status = batch_status(landed, batch, [k.endpoint for k in schemas.STATEMENT_KINDS])
+    endpoints = [k.endpoint for k in schemas.STATEMENT_KINDS]
+    status = stored_once(wh, "batch_status", batch_status(landed, batch, endpoints))
+    records = stored_once(wh, "batch_records", current_records(landed, status, endpoints, batch=batch))
     out = None
     for kind in schemas.STATEMENT_KINDS:
         facts = wh.read(kind.table)
@@ -174,7 +176,7 @@ def statement_outcomes(wh: Warehouse, batch: str) -> DataFrame:
         resp = status.filter(
             (F.col("endpoint") == kind.endpoint) & F.col("symbol_id").isNotNull()
         ).groupBy("symbol_id").agg(F.min_by("status", "key").alias("status"))
-        added = loaders.statement_rows(wh, kind, batch, as_of, status).groupBy("symbol_id").agg(
+        added = loaders.statement_rows(wh, kind, batch, as_of, records=records).groupBy("symbol_id").agg(
             F.count(F.lit(1)).alias("rows_added"))
         j = registry.select(F.col("id").alias("symbol_id"), "symbol") \
             .join(plan, "symbol_id", "left").join(resp, "symbol_id", "left") \
