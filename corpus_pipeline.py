@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.llm import contamination, minhash_dedup, packing, personal_data, quality
 from stockroom.llm.common import table
+from stockroom.operators.components import shared_folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to ``documents``; their outputs stay in the checkpoint folder."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    folder = os.path.join(folder, f"corpus-{uuid.uuid4().hex}")
+    folder = os.path.join(shared_folder(spark), f"corpus-{uuid.uuid4().hex}")
     docs = table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}"

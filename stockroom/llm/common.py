@@ -1,8 +1,7 @@
-"""Shared steps: reading tables, reliable checkpoints, anchor automata."""
+"""Shared steps: reading tables, names of columns, anchor automata."""
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterable
 
 import ahocorasick
@@ -13,19 +12,6 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the checkpoint folder that all executors share.
-
-    The folder is the session's ``spark.checkpoint.dir``; only where none is set (a
-    local session) a temporary one is made.
-    """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp())
-    return df.checkpoint()
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it, whatever the case."""
     taken = {c.lower() for c in df.columns}

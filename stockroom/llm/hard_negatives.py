@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import materialized
+from stockroom.operators.components import materialized
 
 #: Steps of an inner product: components are whole 256ths.
 SCALE = 256

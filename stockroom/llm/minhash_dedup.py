@@ -28,9 +28,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import free_name, materialized, table
-from stockroom.llm.components import connected_components
+from stockroom.llm.common import free_name, table
 from stockroom.llm.token_ids import Memo
+from stockroom.operators.components import connected_components, materialized
 
 CHUNKS, WIDTH, ERRORS = 8, 5, 1
 KEPT_SYMBOLS = list(itertools.combinations(range(WIDTH), WIDTH - ERRORS))

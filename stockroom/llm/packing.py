@@ -25,8 +25,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import materialized, table
+from stockroom.llm.common import table
 from stockroom.llm.token_ids import encoder, tokenizer_definition
+from stockroom.operators.components import materialized
 
 END_ID = 0
 #: Pieces of one length are ranked in so many shards, as one length may hold most of them.

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import materialized, table
+from stockroom.llm.common import table
+from stockroom.operators.components import materialized
 
 #: Elements whose content is never text of the page.
 RAW = frozenset("script style noscript template textarea title iframe svg".split())

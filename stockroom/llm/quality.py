@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import free_name, materialized, table
+from stockroom.llm.common import free_name, table
 from stockroom.llm.token_ids import Memo, encoder
+from stockroom.operators.components import materialized
 
 #: Text that the model is fitted on, for trusted and for rejected documents each. A short text counts as SHORT_BYTES.
 SAMPLE_BYTES, SHORT_BYTES = 8 << 20, 256

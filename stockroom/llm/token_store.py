@@ -17,8 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import materialized, table
+from stockroom.llm.common import table
 from stockroom.llm.token_ids import encoder, tokenizer_definition
+from stockroom.operators.components import materialized, shared_folder
 
 END_ID = b"\0\0\0\0"
 
@@ -87,8 +88,6 @@ def token_digests(stored: DataFrame, id_col: str = "doc_id") -> DataFrame:
 def stored_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encodes every whole text of ``documents``, stores the ids and reads them back."""
     docs = table(spark, source_dir, "documents")
-    folder = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(
-        spark.conf.get("spark.sql.warehouse.dir"), "tokens")
-    path = f"{folder}/tokens-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
     write_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
     return token_digests(read_tokens(spark, path))

@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import materialized, table
-from stockroom.llm.components import connected_components
+from stockroom.llm.common import table
+from stockroom.operators.components import connected_components, materialized
 
 #: Principal axes that make the grid. They steer the search only and never change results,
 #: so they are fitted on a bounded sample of vectors.

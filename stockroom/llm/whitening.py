@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import materialized, table
+from stockroom.llm.common import table
+from stockroom.operators.components import materialized
 
 #: Steps of a component: entries are counted in 256ths.
 SCALE = 256
