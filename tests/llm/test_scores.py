@@ -55,6 +55,18 @@ def test_counts_equal_a_plain_version_and_contexts_help(spark, monkeypatch):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
 
+def test_contexts_of_all_segments_count(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(made_up_texts(600))), "doc_id long, text string")
+
+    def held_out_scores(segment_bytes):
+        monkeypatch.setattr(context_mixing, "SEGMENT_BYTES", segment_bytes)
+        return {r.doc_id: r.score for r in context_mixing.text_scores(docs).filter("held_out").collect()}
+
+    whole, parted = held_out_scores(1 << 20), held_out_scores(10_000)
+    assert len(whole) > 50 and whole.keys() == parted.keys()
+    assert all(math.isclose(parted[i], whole[i], rel_tol=0.02) for i in whole)
+
+
 def test_scores_without_texts_to_learn_from(spark):
     docs = spark.createDataFrame([(i, "one two") for i in range(40) if zlib.crc32(str(i).encode()) % 7 == 2], "doc_id long, text string")
     rows = context_mixing.text_scores(docs).collect()
